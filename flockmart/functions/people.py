@@ -16,6 +16,12 @@ NOT_A_KID = "Not a Kid"
 # What the source's forms write when a field is left blank.
 BLANKS = ("", "Null")
 
+# Every text that stands for "no value".
+SENTINELS = (*BLANKS, NOT_AVAILABLE)
+
+# Up to this age a family member counts as a child.
+OLDEST_CHILD = 16
+
 
 class AgeBand(NamedTuple):
     """A range of ages with both ends included, and the KPI that counts it."""

@@ -21,10 +21,15 @@ def any_null(keys: list[str]) -> Column:
     return F.expr(" OR ".join(f"{quoted(key)} IS NULL" for key in keys))
 
 
+def key_faults(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row of ``batch_rows``, ``null_key_rows`` and the number of filled ``repeated_keys``."""
+    size = named(batch_rows="coalesce(sum(_rows), 0)")
+    return _rows_per_key(rows, keys).agg(*size, *_fault_counts(keys))
+
+
 def require_unique_keys(rows: DataFrame, keys: list[str]) -> None:
     """Raise :class:`KeyViolationError` unless every row has a filled key of its own."""
-    faults = _rows_per_key(rows, keys).agg(*_fault_counts(keys)).first()
-    _raise_on_faults(keys, faults.asDict())
+    _raise_on_faults(keys, key_faults(rows, keys).first().asDict())
 
 
 def number_rows(
@@ -112,5 +117,5 @@ def _fault_counts(keys: list[str]) -> list[Column]:
 
 
 def _raise_on_faults(keys: list[str], faults: dict[str, int]) -> None:
-    if any(faults.values()):
-        raise KeyViolationError(keys, **faults)
+    if faults["null_key_rows"] or faults["repeated_keys"]:
+        raise KeyViolationError(keys, faults["null_key_rows"], faults["repeated_keys"])

@@ -87,18 +87,20 @@ def with_user_type(person: DataFrame, user_type: DataFrame) -> DataFrame:
     return lookup(person, names, "user_type_id", spread_by="id")
 
 
-def person_dim(
-    person: DataFrame, user_type: DataFrame, families: DataFrame, load_date: date
-) -> DataFrame:
-    """Cleaned people with their age and flags; those of unknown type or family are left out.
+def loadable_people(person: DataFrame, user_type: DataFrame, families: DataFrame) -> DataFrame:
+    """The people of a known type and a known family.
 
     Args:
         families: One row per known ``fam_id``. Its other columns, such as ``fam_key``, are added
             to each member.
     """
     typed = with_user_type(person, user_type)
-    known = lookup(typed, families, "fam_id", spread_by="id", sample_from=person)
-    cleaned = known.withColumnsRenamed(PERSON_RENAMES).withColumns(
+    return lookup(typed, families, "fam_id", spread_by="id", sample_from=person)
+
+
+def cleaned_people(loadable: DataFrame, load_date: date) -> DataFrame:
+    """People under their warehouse names, with defaults, flags and their age on ``load_date``."""
+    cleaned = loadable.withColumnsRenamed(PERSON_RENAMES).withColumns(
         {
             "fullname": full_name("first_name", "last_name"),
             "member_status": member_status("member_status"),
@@ -121,6 +123,13 @@ def person_dim(
     )
 
 
+def person_dim(
+    person: DataFrame, user_type: DataFrame, families: DataFrame, load_date: date
+) -> DataFrame:
+    """One cleaned row per loadable person."""
+    return cleaned_people(loadable_people(person, user_type, families), load_date)
+
+
 def assigned_pairs(task_assignee: DataFrame) -> DataFrame:
     """One row per task and person, with the smallest of the roles that the pair was given."""
     filled = task_assignee.where("task_id IS NOT NULL AND followup_user IS NOT NULL")

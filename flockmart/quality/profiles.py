@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 
 from flockmart.functions.columns import named
 from flockmart.functions.dates import TYPED_DATE_FORMATS, DateFormat, parse_date
-from flockmart.functions.people import BLANKS, NOT_AVAILABLE
+from flockmart.functions.people import BLANKS, SENTINELS
 from flockmart.functions.text import normalised
 from flockmart.operators.conform import union_by_name
 from flockmart.operators.joins import join_groups
 
-# Texts that people type when they mean "no value".
-SENTINELS = (*BLANKS, NOT_AVAILABLE)
-
 
 def text_column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per text column: nulls, stand-ins for null, padding, lengths and commonest value.

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from flockmart.functions.columns import named
 from flockmart.functions.dates import completed_years, recurrences
+from flockmart.functions.people import OLDEST_CHILD
 from flockmart.plans.facts import distinct_activities
 from flockmart.plans.kpis import HEAD_COUNTS, with_retention
 
-OLDEST_CHILD = 16
-
 # The lowest number of points for each level of maturity, highest level first.
 MATURITY_LEVELS = {"Matured": 7, "Established": 5, "Growing": 2, "New": 0}
 
