@@ -19,7 +19,7 @@ _MONTH_NAMES = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 
 def iso_date(text: Column) -> Column:
     """The date that a text starts with as ``yyyy-MM-dd``, or null if there is no valid one."""
-    return F.when(text.rlike(f"^{_ISO_DATE}"), F.substring(text, 1, 10).try_cast("date"))
+    return F.when(text.rlike(f"^{_ISO_DATE}"), F.substring(text, 1, 10)).try_cast("date")
 
 
 @dataclass(frozen=True)
@@ -38,12 +38,12 @@ class DateFormat:
     def parse(self, text: Column) -> Column:
         """The date, or null if the text has another shape or names no real day."""
         whole = rf"(?s)\A{self.shape}\z"
-        year, month, day = (
-            F.regexp_extract(text, whole, self.parts.index(part) + 1) for part in "ymd"
-        )
-        by_name = F.array_position(F.lit(_MONTH_NAMES.split("|")), month)
-        month = F.when(by_name > 0, by_name.cast("string")).otherwise(month)
-        return F.when(text.rlike(whole), F.concat_ws("-", year, month, day).try_cast("date"))
+        groups = "-".join(f"${self.parts.index(part) + 1}" for part in "ymd")
+        reordered = F.when(text.rlike(whole), F.regexp_replace(text, whole, groups))
+        for number, name in enumerate(_MONTH_NAMES.split("|"), start=1):
+            if name in self.shape:
+                reordered = F.replace(reordered, F.lit(name), F.lit(str(number)))
+        return reordered.try_cast("date")
 
 
 TYPED_DATE_FORMATS = (

@@ -12,11 +12,12 @@ def full_name(first_name: Column | str, last_name: Column | str) -> Column:
 def title_case(text: Column | str) -> Column:
     """Lower case with every run of letters capitalised: ``non-BINARY`` gives ``Non-Binary``.
 
-    ``initcap`` starts a word only after a space, so one is put behind every non-letter and taken
-    out again afterwards.
+    ``initcap`` starts a word only after a space. So unless the text is a single word, a space is
+    put behind every non-letter and taken out again afterwards.
     """
     spaced = F.regexp_replace(text, r"(\P{L})", "$1 ")
-    return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
+    by_runs = F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
+    return F.when(F.rlike(text, F.lit(r"\P{L}")), by_runs).otherwise(F.initcap(text))
 
 
 def normalised(text: Column | str) -> Column:

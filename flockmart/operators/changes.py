@@ -30,11 +30,14 @@ def without_deletions(changes: DataFrame) -> DataFrame:
     return changes.where("NOT is_deleted")
 
 
-def overlay(base: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
-    """``base`` after its changes: the newest change replaces all rows of its key or removes them."""
-    untouched = base.join(changes.select(*keys).distinct(), keys, "left_anti")
-    winners = without_deletions(newest_per_key(changes, keys))
-    return winners.select(*base.columns).unionByName(untouched)
+def overlay(base: DataFrame, changes: DataFrame, keys: list[str], *prefer: Column) -> DataFrame:
+    """``base`` after its changes: the newest change of a key replaces its row or removes it.
+
+    The result has one row per key. If ``base`` repeats a key, ``prefer`` orders its rows.
+    """
+    versions = base.unionByName(changes, allowMissingColumns=True)
+    winners = first_per_key(versions, keys, F.desc_nulls_last("change_id"), *prefer)
+    return winners.where("is_deleted IS NOT TRUE").select(*base.columns)
 
 
 def differences(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:

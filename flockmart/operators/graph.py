@@ -106,7 +106,7 @@ def member_rank(ties: DataFrame, scratch: Scratch, iterations: int, damping: flo
     members, member_count = scratch.save_and_count(_numbered_nodes(ties, "member"))
     hubs = scratch.save(_numbered_nodes(ties, "hub"))
     numbered = lookup(ties, members, "member", spread_by="hub")
-    numbered = lookup(numbered, hubs, "hub", spread_by="member", sample_from=ties)
+    numbered = lookup(numbered, hubs, "hub", spread_by="member")
     numbered = scratch.save(numbered.drop("member", "hub"))
     from_members, from_hubs = _outgoing(numbered, "member", "hub"), _outgoing(numbered, "hub", "member")
 

@@ -27,23 +27,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jconf.numShufflePartitions()
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The commonest values of ``key``, null included, that are too frequent for one task."""
+def hot_keys(rows: DataFrame, key: str, spread_by: str) -> list:
+    """The commonest values of ``key``, null included, that are too frequent for one task.
+
+    The sample is drawn by hashing ``spread_by``, a column that varies within a key. Spark pushes
+    that test below earlier shuffles, so looking costs little more than a scan.
+    """
     if is_small(rows):
         return []
-    counts = rows.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy(key).count()
-    frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
+    sample = rows.where(F.hash(spread_by) < int((SAMPLE_FRACTION - 0.5) * 2**32))
+    frequent = sample.groupBy(key).count().where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
     return [row[key] for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    key: str,
-    how: str = "inner",
-    *,
-    spread_by: str,
-    sample_from: DataFrame | None = None,
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, spread_by: str
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has one row per ``key``.
 
@@ -54,11 +52,10 @@ def lookup(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         spread_by: A column of ``rows`` that varies within a key. Hashing it, unlike a random
             salt, sends a row to the same place when a lost task is run again.
-        sample_from: Where to look for hot keys, if that is cheaper than computing ``rows``.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), key, how)
-    hot = hot_keys(rows if sample_from is None else sample_from, key)
+    hot = hot_keys(rows, key, spread_by)
     if not hot:
         return rows.join(table, key, how)
 

@@ -14,18 +14,17 @@ def one_edit_pairs(texts: DataFrame, group: str, text: str) -> DataFrame:
     variant of the other, or if dropping the same position from both makes them equal. Only texts
     that extend the same variant by one character meet, so the size of the group does not matter.
     """
-    # Position 0 stands for the text itself.
+    # Position 0 stands for the text itself. One number as the key keeps the join's sort cheap.
     dropped = F.explode(F.sequence(F.lit(0), F.length(text)))
-    variants = texts.select(group, *named(text=F.col(text), dropped=dropped)).withColumn(
-        "variant", F.expr("xxhash64(left(text, dropped - 1) || substr(text, dropped + 1))")
-    )
-    left = variants.withColumnsRenamed({"text": "text_a", "dropped": "dropped_a"})
-    right = variants.withColumnsRenamed({"text": "text_b", "dropped": "dropped_b"})
+    variant = F.expr("xxhash64(part, left(text, dropped - 1) || substr(text, dropped + 1))")
+    variants = texts.select(*named(part=F.col(group), text=F.col(text), dropped=dropped))
+    variants = variants.withColumn("variant", variant)
     # Spark's size estimate ignores the explosion, so it must not choose a broadcast.
     return (
-        left.join(right.hint("merge"), [group, "variant"])
-        .where("text_a < text_b AND (dropped_a = dropped_b OR least(dropped_a, dropped_b) = 0)")
-        .where("levenshtein(text_a, text_b, 1) = 1")
-        .select(group, "text_a", "text_b")
+        variants.alias("a")
+        .join(variants.alias("b").hint("merge"), "variant")
+        .where("a.text < b.text AND (a.dropped = b.dropped OR least(a.dropped, b.dropped) = 0)")
+        .where("NOT (a.part < b.part OR a.part > b.part) AND levenshtein(a.text, b.text, 1) = 1")
+        .select(F.col("a.part").alias(group), *named(text_a="a.text", text_b="b.text"))
         .distinct()
     )

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from flockmart.operators.joins import hot_keys
 from flockmart.scratch import checkpoint
 
 _BLOCK = "_block"
@@ -24,9 +23,8 @@ class Timeline:
     key: str
     order: str
 
-    def split(self, rows: DataFrame, sample_from: DataFrame) -> DataFrame:
-        """Prepare ``rows`` for the other methods, looking for hot keys in ``sample_from``."""
-        hot = [key for key in hot_keys(sample_from, self.key) if key is not None]
+    def split(self, rows: DataFrame, hot: list) -> DataFrame:
+        """Prepare ``rows`` for the other methods by cutting those of the ``hot`` keys into blocks."""
         if not hot:
             return rows
         is_hot = F.col(self.key).isin(hot)

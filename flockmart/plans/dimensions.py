@@ -94,8 +94,7 @@ def loadable_people(person: DataFrame, user_type: DataFrame, families: DataFrame
         families: One row per known ``fam_id``. Its other columns, such as ``fam_key``, are added
             to each member.
     """
-    typed = with_user_type(person, user_type)
-    return lookup(typed, families, "fam_id", spread_by="id", sample_from=person)
+    return lookup(with_user_type(person, user_type), families, "fam_id", spread_by="id")
 
 
 def cleaned_people(loadable: DataFrame, load_date: date) -> DataFrame:
@@ -149,13 +148,8 @@ def process_tasks(process: DataFrame, task: DataFrame) -> DataFrame:
 
 def assignments(process: DataFrame, task: DataFrame, task_assignee: DataFrame) -> DataFrame:
     """One row per task and assignee; unassigned tasks and empty processes do not appear."""
-    return lookup(
-        assigned_pairs(task_assignee),
-        process_tasks(process, task),
-        "task_id",
-        spread_by="followup_user",
-        sample_from=task_assignee,
-    )
+    tasks = process_tasks(process, task)
+    return lookup(assigned_pairs(task_assignee), tasks, "task_id", spread_by="followup_user")
 
 
 def process_task_dim(

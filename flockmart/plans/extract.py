@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from flockmart.errors import SchemaError
 from flockmart.operators.changes import overlay
 from flockmart.operators.conform import project
-from flockmart.plans.dimensions import assigned_pairs
 from flockmart.schemas import ASSIGNMENT_KEY, SOURCE_SCHEMAS
 from flockmart.scratch import Scratch
 from flockmart.sources.base import Source
@@ -69,6 +68,6 @@ class _CurrentExtract(Extract):
         if self._through is not None:
             changes = changes.where(F.col("extract_date") <= self._through)
         if table == "task_assignee":
-            # This key can repeat any number of times, so copies are merged before the join.
-            return overlay(assigned_pairs(rows), changes, ASSIGNMENT_KEY)
+            # Of a pair that was entered several times, the loads want the smallest role.
+            return overlay(rows, changes, ASSIGNMENT_KEY, F.asc_nulls_last("followup_user_role"))
         return overlay(rows, changes, ["id"])

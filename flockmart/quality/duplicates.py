@@ -33,7 +33,7 @@ def duplicate_pairs(person: DataFrame) -> DataFrame:
     exact = spellings.where("copies > 1").selectExpr("spelling AS a", "spelling AS b")
     pairs = _near_spellings(spellings).unionByName(exact)
 
-    hot = hot_keys(records, "spelling")
+    hot = hot_keys(records, "spelling", spread_by="id")
 
     def slices(spelling: str) -> Column:
         is_hot = F.col(spelling).isin(hot)

@@ -14,6 +14,7 @@ from flockmart.functions.dates import anniversary, date_key, recurrences
 from flockmart.functions.people import AGE_BANDS, member_status
 from flockmart.operators.changes import newest_per_key
 from flockmart.operators.conform import union_by_name
+from flockmart.operators.joins import hot_keys
 from flockmart.operators.timeline import Timeline
 from flockmart.plans.calendar import date_spine
 from flockmart.plans.facts import distinct_activities
@@ -128,8 +129,8 @@ def status_periods(person: DataFrame, person_changes: DataFrame) -> DataFrame:
         person_changes.select("id", "change_id", "changed_at", changed_to.alias("status")).distinct(),
     )
     timeline = Timeline("id", "change_id")
-    versions = timeline.previous(timeline.split(versions, person_changes), "status", "status_before")
-    periods = versions.where("NOT status <=> status_before")
+    versions = timeline.split(versions, hot_keys(person_changes, "id", spread_by="change_id"))
+    periods = timeline.previous(versions, "status", "before").where("NOT status <=> before")
     periods = timeline.running_total(periods, F.lit(1), "period_no")
     return timeline.following(periods, "changed_at", "valid_to").selectExpr(
         "id",

@@ -127,8 +127,7 @@ def assignee_workload(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def assignee_peak_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find how many tasks each assignee had under way at once, and their busy time."""
-    source = Extract.from_folder(spark, sf_dir)
-    return tasks.peak_overlap(views.assignments(source), source["task_assignee"])
+    return tasks.peak_overlap(views.assignments(Extract.from_folder(spark, sf_dir)))
 
 
 def process_progress(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flockmart.functions.columns import named
 from flockmart.functions.dates import MICROS_PER_HOUR, days_between, hours_between, micros_between
 from flockmart.operators.conform import union_by_name
-from flockmart.operators.joins import lookup
+from flockmart.operators.joins import hot_keys, lookup
 from flockmart.operators.quantiles import aggregate_with_quantiles
 from flockmart.operators.timeline import Timeline
 from flockmart.plans.dimensions import assigned_pairs
@@ -64,11 +64,10 @@ def assignee_workload(assignments: DataFrame, labels: TaskLabels = DEFAULT_LABEL
     return workloads.join(F.broadcast(ranks), "open_tasks").drop("open_tasks")
 
 
-def peak_overlap(assignments: DataFrame, task_assignee: DataFrame) -> DataFrame:
+def peak_overlap(assignments: DataFrame) -> DataFrame:
     """The most tasks that each assignee had under way at once, and their busy hours.
 
-    Starts count one up and ends one down, so the running total is the number under way. The
-    source table ``task_assignee`` serves only to spot shared accounts cheaply.
+    Starts count one up and ends one down, so the running total is the number under way.
     """
     timed = assignments.where("task_actual_enddate > task_actual_startdate")
     steps = "stack(2, task_actual_startdate, 1, task_actual_enddate, -1) AS (instant, step)"
@@ -78,7 +77,8 @@ def peak_overlap(assignments: DataFrame, task_assignee: DataFrame) -> DataFrame:
         .agg(*named(change="sum(step)", started="count_if(step = 1)"))
     )
     timeline = Timeline("followup_user", "instant")
-    levels = timeline.running_total(timeline.split(instants, task_assignee), F.col("change"), "level")
+    instants = timeline.split(instants, hot_keys(assignments, "followup_user", spread_by="task_id"))
+    levels = timeline.running_total(instants, F.col("change"), "level")
     # Busy time is the sum of the instants at which work stops, less those at which it resumes.
     clock = micros_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), "instant").cast("decimal(20, 0)")
     busy = F.sum(clock * F.expr("int(level = 0) - int(level = change)")).cast("double")
@@ -109,7 +109,7 @@ def process_progress(
     )
     pairs, parents = assigned_pairs(task_assignee), task.selectExpr("id AS task_id", "process_id")
     staffing = (
-        lookup(pairs, parents, "task_id", spread_by="followup_user", sample_from=task_assignee)
+        lookup(pairs, parents, "task_id", spread_by="followup_user")
         .groupBy("process_id")
         .agg(*named(staffed="count(DISTINCT task_id)", people="count(DISTINCT followup_user)"))
     )
