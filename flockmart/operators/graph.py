@@ -84,6 +84,9 @@ def nearest_sources(ties: DataFrame, sources: DataFrame, scratch: Scratch) -> Da
         if not found:
             break
         at_hubs = _smallest_source(ties, layer, "member", "hub")
+        if not is_small(ties):
+            # Saved, the hubs of a thin layer are seen to be small, and the ties need no shuffle.
+            at_hubs = scratch.save(at_hubs)
         reached = _smallest_source(ties, at_hubs, "hub", "member")
         new = reached.join(union_by_name(*layers[-2:]), "member", "left_anti")
         layer, found = scratch.save_and_count(new.withColumn("hops", F.lit(hops)))

@@ -1,6 +1,5 @@
 """Natural keys that are checked, and surrogate keys that are dense and never change."""
 
-from collections.abc import Callable
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -8,9 +7,7 @@ from pyspark.sql import functions as F
 
 from flockmart.errors import KeyViolationError
 from flockmart.functions.columns import named, quoted
-from flockmart.scratch import checkpoint
-
-Save = Callable[[DataFrame], DataFrame]
+from flockmart.scratch import Save, checkpoint
 
 # ``monotonically_increasing_id`` holds the partition above this many bits of row number.
 _ROW_BITS = 33

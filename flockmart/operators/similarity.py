@@ -1,12 +1,15 @@
 """Finding texts that are one edit apart, without comparing all pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flockmart.functions.columns import named
+from flockmart.scratch import Save, checkpoint
 
 
-def one_edit_pairs(texts: DataFrame, group: str, text: str) -> DataFrame:
+def one_edit_pairs(
+    texts: DataFrame, group: str, text: str, *, save: Save = checkpoint
+) -> DataFrame:
     """All pairs ``text_a < text_b`` of a group that one insertion, deletion or change separates.
 
     ``texts`` must hold each text once per group. Every text is filed under itself and under each
@@ -14,17 +17,20 @@ def one_edit_pairs(texts: DataFrame, group: str, text: str) -> DataFrame:
     variant of the other, or if dropping the same position from both makes them equal. Only texts
     that extend the same variant by one character meet, so the size of the group does not matter.
     """
-    # Position 0 stands for the text itself. One number as the key keeps the join's sort cheap.
+    # Position 0 stands for the text itself. One number as the key keeps the sort cheap.
     dropped = F.explode(F.sequence(F.lit(0), F.length(text)))
-    variant = F.expr("xxhash64(part, left(text, dropped - 1) || substr(text, dropped + 1))")
-    variants = texts.select(*named(part=F.col(group), text=F.col(text), dropped=dropped))
-    variants = variants.withColumn("variant", variant)
-    # Spark's size estimate ignores the explosion, so it must not choose a broadcast.
+    variant = F.xxhash64(group, F.expr("left(text, dropped - 1) || substr(text, dropped + 1)"))
+    shared = save(
+        texts.select(group, *named(text=F.col(text), dropped=dropped))
+        .withColumn("variant", variant)
+        .withColumn("sharers", F.count("*").over(Window.partitionBy("variant")))
+        .where("sharers > 1")
+    )
     return (
-        variants.alias("a")
-        .join(variants.alias("b").hint("merge"), "variant")
+        shared.alias("a")
+        .join(shared.alias("b").hint("merge"), ["variant", group])
         .where("a.text < b.text AND (a.dropped = b.dropped OR least(a.dropped, b.dropped) = 0)")
-        .where("NOT (a.part < b.part OR a.part > b.part) AND levenshtein(a.text, b.text, 1) = 1")
-        .select(F.col("a.part").alias(group), *named(text_a="a.text", text_b="b.text"))
+        .where("levenshtein(a.text, b.text, 1) = 1")
+        .select(group, *named(text_a="a.text", text_b="b.text"))
         .distinct()
     )

@@ -16,7 +16,7 @@ from flockmart.functions.text import full_name, normalised
 from flockmart.operators.graph import connected_components
 from flockmart.operators.joins import hot_keys, lookup, shuffle_partitions
 from flockmart.operators.similarity import one_edit_pairs
-from flockmart.scratch import Scratch, checkpoint
+from flockmart.scratch import Save, Scratch, checkpoint
 
 # The birth date that is entered when the real one is not known.
 PLACEHOLDER_BIRTH_DATE = date(1900, 1, 1)
@@ -28,10 +28,10 @@ def duplicate_pairs(person: DataFrame) -> DataFrame:
     This list grows with the square of a person's copies, so the copies of a hot spelling are
     paired up slice by slice. :func:`duplicate_clusters` says the same in one row per record.
     """
-    records = _with_spelling(person).where("spelling IS NOT NULL")
+    records = checkpoint(_with_spelling(person).drop("fam_id")).where("spelling IS NOT NULL")
     spellings = records.groupBy("spelling").agg(*named(copies="count(*)"))
     exact = spellings.where("copies > 1").selectExpr("spelling AS a", "spelling AS b")
-    pairs = _near_spellings(spellings).unionByName(exact)
+    pairs = _near_spellings(spellings, checkpoint).unionByName(exact)
 
     hot = hot_keys(records, "spelling", spread_by="id")
 
@@ -57,7 +57,7 @@ def duplicate_clusters(person: DataFrame) -> DataFrame:
     with Scratch(person.sparkSession) as scratch:
         records = scratch.save(_with_spelling(person))
         spellings = records.select("spelling").where("spelling IS NOT NULL").distinct()
-        components = connected_components(_near_spellings(spellings), scratch)
+        components = connected_components(_near_spellings(spellings, scratch.save), scratch)
         components = components.withColumnRenamed("node", "spelling")
         linked = lookup(records, components, "spelling", "left", spread_by="id")
         clustered = linked.selectExpr("id", "fam_id", "coalesce(component, spelling) AS cluster")
@@ -81,8 +81,8 @@ def _with_spelling(person: DataFrame) -> DataFrame:
     return person.select("id", "fam_id", spelling.alias("spelling"))
 
 
-def _near_spellings(spellings: DataFrame) -> DataFrame:
+def _near_spellings(spellings: DataFrame, save: Save) -> DataFrame:
     """The pairs ``a``, ``b`` of different spellings that match."""
     names = spellings.selectExpr("left(spelling, 10) AS born", "substr(spelling, 11) AS name")
-    pairs = one_edit_pairs(names, "born", "name")
+    pairs = one_edit_pairs(names, "born", "name", save=save)
     return pairs.selectExpr("born || text_a AS a", "born || text_b AS b")

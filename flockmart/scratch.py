@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 from flockmart.errors import FlockmartError
 from flockmart.folders import Folder, OwnFolder
 
+# A way to compute rows once and read them back: ``checkpoint`` or ``Scratch.save``.
+Save = Callable[[DataFrame], DataFrame]
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
