@@ -32,6 +32,6 @@ class KeyViolationError(FlockmartError):
 class LoadError(FlockmartError):
     """A load stopped at one table. Earlier tables are stored and later ones untouched."""
 
-    def __init__(self, table: str):
-        super().__init__(f"the load stopped at {table}; run it again to finish")
+    def __init__(self, table: str, cause: Exception):
+        super().__init__(f"the load stopped at {table}: {cause}")
         self.table = table

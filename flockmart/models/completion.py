@@ -63,5 +63,6 @@ def completion_time(
     median = training.agg(F.percentile_approx("label", 0.5)).scalar()
     errors = (F.sum(F.abs(F.col("label") - guess)) for guess in (F.col("prediction"), median))
     quality = scored.agg(F.try_divide(*errors)).first()[0]
-    predictions = scored.selectExpr("task_id", "actual_hours", "expm1(prediction) AS predicted_hours")
+    predicted_hours = F.expm1("prediction").alias("predicted_hours")
+    predictions = scored.select("task_id", "actual_hours", predicted_hours)
     return reported(predictions, "error relative to the median for recent tasks", quality)

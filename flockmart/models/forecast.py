@@ -12,7 +12,7 @@ from flockmart.scratch import checkpoint
 # A year of whole weeks, so that every weekday occurs equally often in it.
 _YEAR = 364
 
-# How many years shape the weekly and the seasonal pattern, and over how many days joins are smoothed.
+# The years that shape the weekly and seasonal patterns, and the days that smooth the latter.
 _PATTERN_YEARS = 4
 _SEASON_DAYS = 28
 

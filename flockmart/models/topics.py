@@ -1,7 +1,9 @@
 """What people's notes on their spiritual challenges are about."""
 
+import math
+
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +14,11 @@ from flockmart.functions.text import words
 from flockmart.models.training import ModelFolder, Outcome, reported, with_prior
 from flockmart.scratch import checkpoint
 
-_MEASURE = "share of notes with a theme"
-
 # A theme is a phrase of at most this many words that makes up at least this share of all notes.
 _LONGEST_THEME = 5
 _SMALLEST_THEME_SHARE = 0.01
 
-_WORD_SLOTS = 16_384
-_LEAST_CONFIDENCE = 0.5
+_VOCABULARY = 50_000
 
 
 def need_topics(person: DataFrame, folder: ModelFolder, max_themes: int = 20) -> Outcome:
@@ -33,34 +32,25 @@ def need_topics(person: DataFrame, folder: ModelFolder, max_themes: int = 20) ->
     share of the note's mentions, or the classifier's probability.
     """
     text = F.col("spiritual_challenge")
-    note = F.when(~F.trim(text).isin(*SENTINELS), text)
-    notes = person.select("id", F.coalesce(note, F.lit("")).alias("note"))
+    note = F.when(~F.trim(text).isin(*SENTINELS), text).otherwise("")
+    notes = person.select("id", note.alias("note"))
     themes = find_themes(notes, max_themes)
 
     notes = notes.select("id", words("note").alias("words")).withColumn("votes", _mentions(themes))
-    notes = checkpoint(notes.withColumn("is_named", F.expr("exists(votes, n -> n > 0)")))
-    guessed = notes.withColumn("chances", F.col("votes"))
-    if len(themes) > 1:
-        _learn_wording(notes.where("is_named"), len(themes), folder)
-        guessed = folder.score(notes).withColumn("chances", vector_to_array("probability"))
-
-    basis = f"""CASE WHEN size(words) = 0 THEN 'no_note' WHEN is_named THEN 'named'
-                     WHEN share > {_LEAST_CONFIDENCE} THEN 'inferred' ELSE 'unclear' END"""
-    has_theme = F.col("basis").isin("named", "inferred")
-    theme = F.get(F.lit(themes).cast("array<string>"), _strongest("weights"))
-    predictions = (
-        guessed.withColumn("weights", F.expr("if(is_named, votes, chances)"))
-        .withColumn("share", F.expr("try_divide(array_max(weights), aggregate(weights, 0D, (a, b) -> a + b))"))
-        .withColumn("basis", F.expr(basis))
-        .select(
-            "id",
-            F.when(has_theme, theme).alias("spiritual_need"),
-            "basis",
-            F.when(has_theme, F.col("share")).alias("confidence"),
-        )
+    notes = checkpoint(notes.withColumn("mentions", F.expr("reduce(votes, 0, (a, b) -> a + b)")))
+    guessed = _with_guess(notes, len(themes), folder)
+
+    weights = "if(mentions > 0, transform(votes, n -> n / mentions), chances)"
+    columns = named(
+        spiritual_need=F.get(F.lit(themes).cast("array<string>"), _strongest("weights")),
+        basis="""CASE WHEN size(words) = 0 THEN 'no_note' WHEN mentions > 0 THEN 'named'
+                      WHEN weights IS NULL THEN 'unclear' ELSE 'inferred' END""",
+        confidence="array_max(weights)",
     )
+    predictions = guessed.withColumn("weights", F.expr(weights)).select("id", *columns)
     coverage = "try_divide(count(spiritual_need), count_if(basis <> 'no_note'))"
-    return reported(predictions, _MEASURE, predictions.selectExpr(coverage).first()[0])
+    quality = predictions.selectExpr(coverage).first()[0]
+    return reported(predictions, "share of notes with a theme", quality)
 
 
 def find_themes(notes: DataFrame, max_themes: int) -> list[str]:
@@ -74,7 +64,8 @@ def find_themes(notes: DataFrame, max_themes: int) -> list[str]:
     written = notes.where("note <> ''")
     support = (
         written.select(F.array_distinct(F.array_remove(phrases, "")).alias("phrases"))
-        .selectExpr("explode(phrases) AS phrase", "1 / size(phrases) AS vote")
+        .withColumn("vote", F.try_divide(F.lit(1), F.size("phrases")))
+        .selectExpr("explode(phrases) AS phrase", "vote")
         .where(F.size(F.split("phrase", " ")) <= _LONGEST_THEME)
         .groupBy("phrase")
         .agg(*named(votes="sum(vote)", notes="count(*)"))
@@ -88,7 +79,7 @@ def _mentions(themes: list[str]) -> Column:
     """How often a note's words spell each theme."""
     text = F.array_join("words", " ")
     counts = [F.regexp_count(text, F.lit(rf"(?<!\S){theme}(?!\S)")) for theme in themes]
-    return F.array(*counts).cast("array<double>")
+    return F.array(*counts).cast("array<int>")
 
 
 def _strongest(weights: str) -> Column:
@@ -96,11 +87,21 @@ def _strongest(weights: str) -> Column:
     return F.expr(f"int(array_position({weights}, array_max({weights}))) - 1")
 
 
-def _learn_wording(named_notes: DataFrame, themes: int, folder: ModelFolder) -> None:
-    examples = named_notes.select("words", _strongest("votes").cast("double").alias("label"))
+def _with_guess(notes: DataFrame, themes: int, folder: ModelFolder) -> DataFrame:
+    """Add the ``chances`` of each theme by a note's wording; null unless they are clear."""
+    if themes < 2:
+        return notes.withColumn("chances", F.lit(None).cast("array<double>"))
+    examples = notes.where("mentions > 0").select("words", _strongest("votes").alias("label"))
     training = with_prior(examples, range(themes))
     stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS, binary=True),
-        NaiveBayes(smoothing=0.01),
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY, binary=True),
+        NaiveBayes(smoothing=0.1),
     ]
     folder.fit(stages, training.withColumn("words", F.coalesce("words", F.array())))
+
+    # Without any known word a note gets the themes' overall shares, which says nothing about it.
+    model = folder.load()
+    clear = (1 + math.exp(max(model.stages[-1].pi))) / 2
+    chances = vector_to_array("probability")
+    clear_chances = F.when(F.array_max(chances) > clear, chances)
+    return model.transform(notes).withColumn("chances", clear_chances)

@@ -32,12 +32,8 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     merges = []
     edges, remaining = scratch.save_and_count(_both_ways(links.toDF("node", "other")))
     while remaining:
-        merged = scratch.save(_first_within_two_links(edges, seed=len(merges)))
-        merges.append(merged)
-        half = _relabel(edges.where("node < other"), merged).selectExpr("other AS node", "component")
-        whole = _relabel(half.withColumnRenamed("component", "other").distinct(), merged)
-        links = whole.selectExpr("component AS node", "other")
-        edges, remaining = scratch.save_and_count(_both_ways(links))
+        merges.append(scratch.save(_first_within_two_links(edges, seed=len(merges))))
+        edges, remaining = scratch.save_and_count(_contracted(edges, merges[-1]))
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
@@ -57,6 +53,14 @@ def _relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return lookup(edges, labels, "node", spread_by="other")
 
 
+def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
+    """The edges that remain between the merged nodes."""
+    one_end = _relabel(edges.where("node < other"), merged)
+    turned = one_end.selectExpr("other AS node", "node AS other", "component AS first_end")
+    both_ends = _relabel(turned, merged)
+    return _both_ways(both_ends.selectExpr("component AS node", "first_end AS other"))
+
+
 def _first_within_two_links(edges: DataFrame, seed: int) -> DataFrame:
     def shuffled(column: str) -> Column:
         return F.struct(*named(place=F.xxhash64(column, F.lit(seed)), name=column))
@@ -111,7 +115,8 @@ def member_rank(ties: DataFrame, scratch: Scratch, iterations: int, damping: flo
     numbered = lookup(ties, members, "member", spread_by="hub")
     numbered = lookup(numbered, hubs, "hub", spread_by="member")
     numbered = scratch.save(numbered.drop("member", "hub"))
-    from_members, from_hubs = _outgoing(numbered, "member", "hub"), _outgoing(numbered, "hub", "member")
+    from_members = _outgoing(numbered, "member", "hub")
+    from_hubs = _outgoing(numbered, "hub", "member")
 
     share = 1 / max(member_count, 1)
     scores = members.select(*named(node="member_id", degree="member_degree", score=F.lit(share)))

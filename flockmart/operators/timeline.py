@@ -24,7 +24,7 @@ class Timeline:
     order: str
 
     def split(self, rows: DataFrame, hot: list) -> DataFrame:
-        """Prepare ``rows`` for the other methods by cutting those of the ``hot`` keys into blocks."""
+        """Cut the rows of the ``hot`` keys into blocks, in preparation for the other methods."""
         if not hot:
             return rows
         is_hot = F.col(self.key).isin(hot)

@@ -113,8 +113,8 @@ def _run(load: Load, names: Collection[str], write: KeyedWrite) -> list[WriteRep
         try:
             reports.append(_load_table(load, table, write))
         except Exception as error:
-            log.error("%s: failed for %s: %s", table.name, load.day, error)
-            raise LoadError(table.name) from error
+            log.error("%s: failed; no later table is loaded for %s", table.name, load.day)
+            raise LoadError(table.name, error) from error
     return reports
 
 

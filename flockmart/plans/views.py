@@ -1,15 +1,17 @@
-"""The rows that a load would store, computed straight from a source.
+"""The inputs of reports and models.
 
-Reports and models take these when there is no stored warehouse to read. They lack only the
-surrogate keys, and Spark reads no column that the report does not use.
+Most are the rows that a load would store, computed straight from a source and so without the
+surrogate keys. Spark reads no column of them that the report does not use.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from flockmart.operators.joins import lookup
 from flockmart.plans import dimensions
 from flockmart.plans.extract import Extract
+from flockmart.sources.base import Store
 
 
 def people(source: Extract, as_of: date) -> DataFrame:
@@ -18,6 +20,12 @@ def people(source: Extract, as_of: date) -> DataFrame:
     return dimensions.person_dim(source["person"], source["user_type"], known_families, as_of)
 
 
+def stored_people(warehouse: Store) -> DataFrame:
+    """The stored person dimension with ``fam_id``, for reporting on a loaded warehouse."""
+    fam_ids = warehouse.read("fam_dim").select("fam_key", "fam_id")
+    return lookup(warehouse.read("person_dim"), fam_ids, "fam_key", spread_by="id")
+
+
 def families(source: Extract, as_of: date) -> DataFrame:
     """The rows of the family dimension."""
     return dimensions.fam_dim(source["fam"], source["person"], as_of)

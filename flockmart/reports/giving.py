@@ -49,7 +49,8 @@ def top_pledging_families(
         .join(families.select("fam_id", *state), "fam_id")
     )
     # Spark keeps only each partition's leaders before this window's shuffle.
-    rank = F.row_number().over(Window.partitionBy(*state).orderBy(F.desc("amount_pledged"), "fam_id"))
+    most_first = Window.partitionBy(*state).orderBy(F.desc("amount_pledged"), "fam_id")
+    rank = F.row_number().over(most_first)
     leaders = per_family.withColumn("state_rank", rank).where(F.col("state_rank") <= places)
     totals = per_family.groupBy(*state).agg(*named(state_total="sum(amount_pledged)"))
     return leaders.join(totals, state).selectExpr(

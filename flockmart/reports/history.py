@@ -79,13 +79,14 @@ def kpi_history(people: DataFrame, first_day: date, last_day: date) -> DataFrame
     cohorts = people.groupBy(
         "dob", *named(start=counted_from, is_new=F.col("per_join_date") >= first_day)
     ).agg(*named(people="count(*)"))
+    events = cohorts.select("people", F.inline(_kpi_events(first_day, last_day)))
 
     levels = ["total_population", *[band.kpi for band in AGE_BANDS]]
     occasions = ["no_of_birthdays", "no_of_new_members"]
     every_day = date_spine(people.sparkSession, first_day, (last_day - first_day).days + 1)
     changes = {name: f"sum(if(kpi = '{name}', step * people, 0))" for name in levels + occasions}
     days = (
-        union_by_name(cohorts.select("people", F.inline(_kpi_events(first_day, last_day))), every_day)
+        union_by_name(events, every_day)
         .where(F.col("date_actual") <= last_day)
         .groupBy(date_key("date_actual").alias("date_key"))
         .agg(*named(**changes))
@@ -124,10 +125,8 @@ def status_periods(person: DataFrame, person_changes: DataFrame) -> DataFrame:
     """
     status = member_status("member_status")
     changed_to = F.when(F.col("is_deleted"), "Removed").otherwise(status)
-    versions = union_by_name(
-        person.select("id", status.alias("status")),
-        person_changes.select("id", "change_id", "changed_at", changed_to.alias("status")).distinct(),
-    )
+    changes = person_changes.select("id", "change_id", "changed_at", changed_to.alias("status"))
+    versions = union_by_name(person.select("id", status.alias("status")), changes.distinct())
     timeline = Timeline("id", "change_id")
     versions = timeline.split(versions, hot_keys(person_changes, "id", spread_by="change_id"))
     periods = timeline.previous(versions, "status", "before").where("NOT status <=> before")

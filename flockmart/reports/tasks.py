@@ -21,7 +21,7 @@ from flockmart.scratch import checkpoint
 
 
 def followup_times(tasks: DataFrame, labels: TaskLabels = DEFAULT_LABELS) -> DataFrame:
-    """Hours of work and hours until completion of the completed follow-ups, by type and priority."""
+    """How long completed follow-ups were worked on and open, by process type and priority."""
     group = ["process_type", "task_priority"]
     completion = hours_between("task_date_created", "task_date_completed")
     followups = tasks.where(labels.is_completed_followup())

@@ -18,7 +18,7 @@ _CONVERSION_RATE = "count(conversion_date) / count(*)"
 
 def conversion_cohorts(people: DataFrame) -> DataFrame:
     """How often and how fast visitors converted, by the month in which and the way they came."""
-    wait = F.expr("if(conversion_date >= per_join_date, datediff(conversion_date, per_join_date), NULL)")
+    wait = F.datediff("conversion_date", "per_join_date")
     figures = named(
         **_CONVERSIONS,
         conversion_rate=_CONVERSION_RATE,
@@ -29,7 +29,7 @@ def conversion_cohorts(people: DataFrame) -> DataFrame:
     )
     return (
         people.where(IS_VISITOR)
-        .withColumn("wait", wait)
+        .withColumn("wait", F.when(wait >= 0, wait))
         .groupBy(*named(join_month="trunc(per_join_date, 'month')"), "how_join")
         .agg(*figures)
     )

@@ -63,8 +63,8 @@ class AssignmentMatcher(StreamJob):
         """Store the waiting tasks that no assignment has followed so far."""
         taken = self.store.read(self.pairs).select("task_change_id").distinct()
         waiting = _waiting(self.store.read(self.events))
-        untaken = waiting.join(taken, "task_change_id", "left_anti")
-        self.store.replace(self.untaken, untaken.select("task_change_id", "task_id", "waiting_since"))
+        waiting = waiting.select("task_change_id", "task_id", "waiting_since")
+        self.store.replace(self.untaken, waiting.join(taken, "task_change_id", "left_anti"))
 
     def result(self) -> DataFrame:
         return union_by_name(*stored_tables(self.store, self.pairs, self.untaken))
@@ -95,7 +95,6 @@ def _pairs(events: DataFrame) -> DataFrame:
         waiting.join(assigned, ["task_id", "day"])
         .withColumn("wait", micros_between("waiting_since", "assigned_at"))
         .where(f"wait BETWEEN 0 AND {_LONGEST_WAIT} AND (is_new OR is_new_assignment)")
-        .selectExpr(
-            *_PAIR_KEY, "task_id", "waiting_since", "followup_user", "wait div 1000000 AS wait_seconds"
-        )
+        .withColumn("wait_seconds", F.expr("wait div 1000000"))
+        .select(*_PAIR_KEY, "task_id", "waiting_since", "followup_user", "wait_seconds")
     )

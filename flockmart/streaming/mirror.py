@@ -65,7 +65,8 @@ class Mirror(StreamJob):
         """The changes of a batch that would win, each with the row it replaces as ``before``."""
         versions = union_by_name(*stored_tables(self.store, self.table, self._recent))
         touched = versions.join(batch.select(*self.keys).distinct(), self.keys, "left_semi")
-        before = newest_per_key(touched, self.keys).select(*self.keys, F.struct("*").alias("before"))
+        current = newest_per_key(touched, self.keys)
+        before = current.select(*self.keys, F.struct("*").alias("before"))
         paired = newest_per_key(batch, self.keys).join(before, self.keys, "left")
         return paired.where("before.change_id IS NULL OR before.change_id < change_id")
 

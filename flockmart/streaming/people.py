@@ -46,7 +46,8 @@ class PersonDimUpdater(StreamJob):
             newer = applied.effective(loadable).drop("before")
             rows = scratch.save(dimensions.cleaned_people(newer, self.load_date))
             keyed = stable_keys(rows, ["id"], "person_key", stored, save=scratch.save)
-            self.warehouse.upsert("person_dim", project(keyed, PERSON_DIM), ["id"], keys_checked=True)
+            updates = project(keyed, PERSON_DIM)
+            self.warehouse.upsert("person_dim", updates, ["id"], keys_checked=True)
             applied.apply(rows, batch_name)
 
     def result(self) -> DataFrame:
@@ -111,7 +112,9 @@ class MemberCounts(_LiveCounts):
 
     def _counted(self, traits: DataFrame) -> DataFrame:
         return dimensions.with_user_type(traits, self._user_type).selectExpr(
-            "*", "if(is_baptised, people, 0) AS baptised", "if(is_converted, people, 0) AS converted"
+            "*",
+            "if(is_baptised, people, 0) AS baptised",
+            "if(is_converted, people, 0) AS converted",
         )
 
 

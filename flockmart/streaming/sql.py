@@ -9,7 +9,8 @@ def _mirrored(table: str, where: str) -> str:
     return f"""
         SELECT *, NULL::BIGINT AS change_id FROM {table} ANTI JOIN {newest} USING (id)
         UNION ALL BY NAME
-        SELECT * EXCLUDE (extract_date, changed_at, is_deleted) FROM {newest} WHERE NOT is_deleted"""
+        SELECT * EXCLUDE (extract_date, changed_at, is_deleted)
+        FROM {newest} WHERE NOT is_deleted"""
 
 
 MIRRORED_PEOPLE = _mirrored("person", "NOT is_deleted")

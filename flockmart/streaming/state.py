@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockmart.functions.columns import named
@@ -52,18 +52,17 @@ class RunningTotals:
             *stored_tables(self.store, self.table),
             arriving.withColumn("last_batch", F.lit(None).cast("string")),
         )
-        last_batch = F.col("last_batch")
-        is_replay = F.max(last_batch) == batch_name
-        sums = {
-            name: F.when(is_replay, F.sum(F.when(last_batch.isNotNull(), F.col(name))))
-            .otherwise(F.coalesce(F.sum(name), F.lit(0)))
-            for name in self.sums
-        }
+        is_stored, last_batch = F.col("last_batch").isNotNull(), F.max("last_batch")
+
+        def total(name: str) -> Column:
+            as_stored = F.sum(F.when(is_stored, F.col(name)))
+            return F.coalesce(F.when(last_batch == batch_name, as_stored), F.sum(name), F.lit(0))
+
         figures = named(
-            **sums,
+            **{name: total(name) for name in self.sums},
             **{name: F.max(name) for name in self.maxima},
-            last_batch=F.when(F.bool_or(last_batch.isNull()), batch_name).otherwise(F.max(last_batch)),
-            _is_stored=F.bool_or(last_batch.isNotNull()),
+            last_batch=F.when(F.bool_and(is_stored), last_batch).otherwise(batch_name),
+            _is_stored=F.bool_or(is_stored),
         )
         return rows.groupBy(*self.keys).agg(*figures)
 

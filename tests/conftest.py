@@ -37,6 +37,12 @@ def sample_folder() -> str:
     return data_folder("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_folder() -> str:
+    """The sample source with 30,000 people."""
+    return data_folder("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_folder(tmp_path_factory) -> str:
     """A small source in which nearly every value is awkward."""

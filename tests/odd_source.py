@@ -11,6 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField
 
 from flockmart import schemas
 
@@ -115,15 +116,15 @@ def _row(dice: random.Random, table: str) -> dict:
         schemas.BOOLEAN: lambda: dice.choice([None, True, False]),
         schemas.TIMESTAMP: lambda: None if dice.random() < 0.1 else moment(),
     }
-    row = {}
-    for column in schemas.SOURCE_SCHEMAS[table]:
+
+    def value(column: StructField) -> object:
         if column.name in _CHOICES:
-            row[column.name] = dice.choice(_CHOICES[column.name])
-        elif column.name in _POINTERS:
-            row[column.name] = None if dice.random() < 0.05 else _skewed(dice, _POINTERS[column.name])
-        else:
-            row[column.name] = moment() if column.name == "recorded_at" else by_type[column.dataType]()
-    return row
+            return dice.choice(_CHOICES[column.name])
+        if column.name in _POINTERS:
+            return None if dice.random() < 0.05 else _skewed(dice, _POINTERS[column.name])
+        return moment() if column.name == "recorded_at" else by_type[column.dataType]()
+
+    return {column.name: value(column) for column in schemas.SOURCE_SCHEMAS[table]}
 
 
 def _skewed(dice: random.Random, keys: list[str]) -> str:
@@ -140,7 +141,8 @@ def _changes(dice: random.Random, edits: list[dict], key: list[str]) -> list[dic
             "changed_at": changed_at + timedelta(seconds=dice.randrange(2)),
             "is_deleted": dice.random() < 0.2,
         }
-        changes.append(header | ({name: row[name] for name in key} if header["is_deleted"] else row))
+        carried = key if header["is_deleted"] else row
+        changes.append(header | {name: row[name] for name in carried})
     return _with_copies(dice, changes)
 
 

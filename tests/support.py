@@ -50,16 +50,20 @@ def assert_same_rows(found: list[tuple], expected: Iterable[tuple]) -> None:
         assert row == wanted or all(map(_same_value, row, wanted)), f"{row} instead of {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """Compare names, types and rows with a DuckDB query over the source tables in ``folder``."""
+def sql_rows(sql: str, folder: str) -> list[tuple]:
+    """The result of a DuckDB query over the source tables in ``folder``."""
     with duckdb.connect() as database:
         for table in SOURCE_SCHEMAS:
             database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
-        described = database.sql(f"DESCRIBE FROM ({sql})").fetchall()
-        expected = database.sql(sql).fetchall()
+        return database.sql(sql).fetchall()
+
+
+def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
+    """Compare the names, types and rows of a result with those of a DuckDB query."""
+    described = sql_rows(f"DESCRIBE FROM ({sql})", folder)
     columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind, *_ in described]
     assert result.dtypes == columns, f"{result.dtypes} instead of {columns}"
-    assert_same_rows(rows_of(result), expected)
+    assert_same_rows(rows_of(result), sql_rows(sql, folder))
 
 
 def plan_of(result: DataFrame) -> str:
