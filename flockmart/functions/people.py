@@ -32,6 +32,7 @@ class AgeBand(NamedTuple):
     oldest: int | None
 
 
+# The age bands of the person dimension, youngest first.
 AGE_BANDS = (
     AgeBand("1 - 12", "no_of_kids", 1, 12),
     AgeBand("13 - 16", "no_of_teenagers", 13, 16),

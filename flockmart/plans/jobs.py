@@ -21,10 +21,12 @@ from flockmart.scratch import new_folder
 from flockmart.sources.base import Store, WriteReport
 from flockmart.sources.parquet import ParquetSource, ParquetStore, trial_store
 
+_CONCURRENT = LoadOptions(concurrent=True)
+
 
 def initial_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the whole star schema and return the control totals of its six tables."""
-    return control_totals(_loaded(spark, sf_dir, STAR))
+    return control_totals(_loaded(spark, sf_dir, STAR, _CONCURRENT))
 
 
 def fam_dim_load(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -77,15 +79,16 @@ def church_fact_extended(
     spark: SparkSession, sf_dir: str, labels: kpis.TaskLabels = kpis.DEFAULT_LABELS
 ) -> DataFrame:
     """Store the extended snapshot and return its KPIs on families, volunteers and tasks."""
-    options = LoadOptions(extended_kpis=True, labels=labels)
+    options = LoadOptions(extended_kpis=True, labels=labels, concurrent=True)
     warehouse = _loaded(spark, sf_dir, [*MEMBERSHIP, "process_task_dim"], options)
     return warehouse.read("church_fact").select("date_key", *kpis.EXTENDED_COLUMNS)
 
 
 def daily_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bring a loaded warehouse up to date; return its control totals and what each merge did."""
-    warehouse = _loaded(spark, sf_dir, STAR)
-    reports = loads.daily_load(ParquetSource(spark, sf_dir), warehouse, "", LAST_EXTRACT_DATE)
+    warehouse = _loaded(spark, sf_dir, STAR, _CONCURRENT)
+    source = ParquetSource(spark, sf_dir)
+    reports = loads.daily_load(source, warehouse, "", LAST_EXTRACT_DATE, options=_CONCURRENT)
     reports.append(WriteReport("date_dim", kept=warehouse.row_count("date_dim")))
     return control_totals(
         warehouse,
@@ -110,6 +113,11 @@ def process_task_dim_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _refreshed(spark, sf_dir, ["process_task_dim"]).read("process_task_dim")
 
 
+def geography_dim_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge the states of the current addresses into the stored ones, which keep their keys."""
+    return _refreshed(spark, sf_dir, ["geography_dim"]).read("geography_dim")
+
+
 def person_fact_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replace each person's fact row with the new day's, and add rows for new people."""
     return _refreshed(spark, sf_dir, ["fam_dim", "person_dim", "person_fact"]).read("person_fact")
@@ -133,7 +141,7 @@ def daily_load_catch_up(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def warehouse_integrity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Check that every foreign key of a loaded warehouse resolves in its dimension."""
-    return foreign_key_report(_loaded(spark, sf_dir, STAR))
+    return foreign_key_report(_loaded(spark, sf_dir, STAR, _CONCURRENT))
 
 
 def stable_keys_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -154,7 +162,7 @@ def initial_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
 def daily_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Recovery drill: stop a daily load when the merged people are staged, then run it again."""
     source, root = ParquetSource(spark, sf_dir), new_folder(spark, "warehouse").path
-    loads.initial_load(source, ParquetStore(spark, root), "", BASE_DATE)
+    loads.initial_load(source, ParquetStore(spark, root), "", BASE_DATE, options=_CONCURRENT)
     return _stop_and_restart(loads.daily_load, source, root, LAST_EXTRACT_DATE)
 
 

@@ -1,22 +1,34 @@
 """The loads that build the warehouse and keep it current.
 
-Tables are written one after the other, and each write takes effect wholly or not at all. Rows
-are matched on their natural keys, so a load that stopped is finished by running it again, and
-running a finished one again changes nothing.
+Dimensions are written before facts, and each write takes effect wholly or not at all. Rows are
+matched on their natural keys, so a load that stopped is finished by running it again, and running
+a finished one again changes nothing.
 """
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
+from threading import Event
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockmart.errors import FlockmartError, LoadError
 from flockmart.operators.conform import project, union_by_name
 from flockmart.operators.keys import stable_keys
 from flockmart.plans.extract import Extract
-from flockmart.plans.tables import DAILY, STAR, TABLES, Load, LoadOptions, Table
+from flockmart.plans.tables import (
+    DAILY,
+    DIMENSION_CHAINS,
+    FACTS,
+    STAR,
+    TABLE_NAMES,
+    Load,
+    LoadOptions,
+    Table,
+)
 from flockmart.scratch import Scratch
 from flockmart.sources.base import Source, Store, WriteReport
 
@@ -105,17 +117,38 @@ def missed_days(warehouse: Store, through: date) -> list[date]:
 
 
 def _run(load: Load, names: Collection[str], write: KeyedWrite) -> list[WriteReport]:
-    unknown = set(names) - {table.name for table in TABLES}
+    unknown = set(names) - set(TABLE_NAMES)
     if unknown:
         raise ValueError(f"unknown warehouse tables: {', '.join(sorted(unknown))}")
-    reports = []
-    for table in (table for table in TABLES if table.name in names):
-        try:
-            reports.append(_load_table(load, table, write))
-        except Exception as error:
-            log.error("%s: failed; no later table is loaded for %s", table.name, load.day)
-            raise LoadError(table.name, error) from error
-    return reports
+    reports, failed = {}, Event()
+
+    def load_in_order(tables: Sequence[Table]) -> None:
+        for table in tables:
+            if table.name not in names or failed.is_set():
+                continue
+            try:
+                reports[table.name] = _load_table(load, table, write)
+            except Exception as error:
+                failed.set()
+                log.error("%s: failed; no further table is started for %s", table.name, load.day)
+                raise LoadError(table.name, error) from error
+
+    if load.options.concurrent:
+        _concurrently(load.warehouse.spark, load_in_order, DIMENSION_CHAINS)
+    else:
+        for chain in DIMENSION_CHAINS:
+            load_in_order(chain)
+    load_in_order(FACTS)
+    return [reports[name] for name in TABLE_NAMES if name in reports]
+
+
+def _concurrently(spark: SparkSession, work: Callable, items: Sequence) -> None:
+    """Do ``work`` on each item in a thread of its own, wait for all, and raise the first error."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        # Each thread needs its own copy of Spark's job properties, so each gets its own wrapper.
+        runs = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    for run in runs:
+        run.result()
 
 
 def _load_table(load: Load, table: Table, write: KeyedWrite) -> WriteReport:

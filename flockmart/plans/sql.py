@@ -67,6 +67,18 @@ def family_rows(day: date, fam: str = "fam", person: str = "person") -> str:
         FROM {fam} f"""
 
 
+def state_rows(day: date, fam: str = "fam", person: str = "person") -> str:
+    """The geography dimension of a day, without surrogate keys."""
+    return f"""
+        SELECT DISTINCT ON (state) state AS state_province, zip AS zipcode,
+            coalesce(country_code, 'NA') AS country_code, coalesce(country, 'NA') AS country_name,
+            DATE '{day}' AS load_date
+        FROM (
+            SELECT 1 AS origin, id, state, zip, country_code, country FROM {person}
+            UNION ALL SELECT 2, id, fam_state, fam_zip, NULL, fam_country FROM {fam})
+        WHERE state IS NOT NULL ORDER BY state, origin, id"""
+
+
 def person_rows(day: date, fam_dim: str, person: str = "person") -> str:
     """The person dimension of a day, without surrogate keys."""
     return rf"""
@@ -230,15 +242,7 @@ PROCESS_TASK_DIM = numbered(
     "task_id, followup_user",
 )
 
-GEOGRAPHY_DIM = f"""
-    SELECT row_number() OVER (ORDER BY state) AS geography_key, state AS state_province,
-        zip AS zipcode, coalesce(country_code, 'NA') AS country_code,
-        coalesce(country, 'NA') AS country_name, DATE '{BASE_DATE}' AS load_date
-    FROM (
-        SELECT DISTINCT ON (state) * FROM (
-            SELECT 1 AS origin, id, state, zip, country_code, country FROM person
-            UNION ALL SELECT 2, id, fam_state, fam_zip, NULL, fam_country FROM fam)
-        WHERE state IS NOT NULL ORDER BY state, origin, id)"""
+GEOGRAPHY_DIM = numbered(state_rows(BASE_DATE), "geography_key", "state_province")
 
 FAM_GEOGRAPHY_DIM = f"""
     SELECT fam_id, fam_name, no_fam_members, geography_key, d.fam_city, d.fam_wedding_date,
@@ -307,6 +311,13 @@ REFRESHED_PROCESS_TASK_DIM = merged(
     "task_id, followup_user",
 )
 
+REFRESHED_GEOGRAPHY_DIM = merged(
+    GEOGRAPHY_DIM,
+    state_rows(LAST_EXTRACT_DATE, current("fam"), current("person")),
+    "geography_key",
+    "state_province",
+)
+
 REFRESHED_PERSON_FACT = person_fact(
     LAST_EXTRACT_DATE, REFRESHED_PERSON_DIM, recorded_measures(LAST_EXTRACT_DATE)
 )

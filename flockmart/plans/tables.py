@@ -12,23 +12,27 @@ from pyspark.sql.types import StructType
 from flockmart import schemas
 from flockmart.plans import calendar, dimensions, facts, kpis
 from flockmart.plans.extract import Extract
+from flockmart.schemas import ASSIGNMENT_KEY
 from flockmart.sources.base import Store
 
 
 @dataclass(frozen=True)
 class LoadOptions:
-    """Choices about the content of the facts.
+    """Choices about what a load stores and how it runs.
 
     Attributes:
         extended_kpis: Store the twelve extended KPIs with the day's snapshot.
         labels: The task type and statuses that the extended KPIs look for.
         measures_seed: Fill the person fact with placeholders drawn from this seed, for a source
             that has no ``person_activity`` table.
+        concurrent: Load dimensions that do not depend on each other at the same time, which keeps
+            the cluster busy while one of them waits for its last tasks.
     """
 
     extended_kpis: bool = False
     labels: kpis.TaskLabels = kpis.DEFAULT_LABELS
     measures_seed: int | None = None
+    concurrent: bool = False
 
 
 @dataclass(frozen=True)
@@ -105,25 +109,30 @@ def _church_fact(load: Load) -> DataFrame:
     return kpis.extended_church_fact(people, families, tasks, load.day, load.options.labels)
 
 
-# In load order: every table comes after the stored tables that it reads.
-TABLES = (
-    Table("date_dim", ["date_key"], _date_dim),
-    Table(
-        "geography_dim", ["state_province"], _geography_dim, schemas.GEOGRAPHY_DIM, "geography_key"
-    ),
-    Table("fam_geography_dim", ["fam_id"], _fam_geography_dim, schemas.FAM_GEOGRAPHY_DIM),
-    Table("fam_dim", ["fam_id"], _fam_dim, schemas.FAM_DIM, "fam_key"),
-    Table("person_dim", ["id"], _person_dim, schemas.PERSON_DIM, "person_key"),
-    Table(
-        "process_task_dim",
-        schemas.ASSIGNMENT_KEY,
-        _process_task_dim,
-        schemas.PROCESS_TASK_DIM,
-        "process_key",
-    ),
-    Table("person_fact", ["person_key"], _person_fact, schemas.PERSON_FACT),
-    Table("church_fact", ["date_key"], _church_fact),
+DATE_DIM = Table("date_dim", ["date_key"], _date_dim)
+GEOGRAPHY_DIM = Table(
+    "geography_dim", ["state_province"], _geography_dim, schemas.GEOGRAPHY_DIM, "geography_key"
 )
+FAM_GEOGRAPHY_DIM = Table(
+    "fam_geography_dim", ["fam_id"], _fam_geography_dim, schemas.FAM_GEOGRAPHY_DIM
+)
+FAM_DIM = Table("fam_dim", ["fam_id"], _fam_dim, schemas.FAM_DIM, "fam_key")
+PERSON_DIM = Table("person_dim", ["id"], _person_dim, schemas.PERSON_DIM, "person_key")
+PROCESS_TASK_DIM = Table(
+    "process_task_dim", ASSIGNMENT_KEY, _process_task_dim, schemas.PROCESS_TASK_DIM, "process_key"
+)
+PERSON_FACT = Table("person_fact", ["person_key"], _person_fact, schemas.PERSON_FACT)
+CHURCH_FACT = Table("church_fact", ["date_key"], _church_fact)
+
+# The load order. Within a chain each dimension reads the one before it, and facts follow them all.
+DIMENSION_CHAINS = (
+    (DATE_DIM,),
+    (GEOGRAPHY_DIM, FAM_GEOGRAPHY_DIM),
+    (FAM_DIM, PERSON_DIM),
+    (PROCESS_TASK_DIM,),
+)
+FACTS = (PERSON_FACT, CHURCH_FACT)
+TABLE_NAMES = tuple(table.name for chain in (*DIMENSION_CHAINS, FACTS) for table in chain)
 
 # The usual selections: the whole star, what changes from day to day, and the snapshot alone.
 STAR = ("date_dim", "fam_dim", "person_dim", "process_task_dim", "person_fact", "church_fact")

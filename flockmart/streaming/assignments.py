@@ -57,7 +57,8 @@ class AssignmentMatcher(StreamJob):
 
     def run(self, stream: DataFrame, progress_folder: str) -> None:
         super().run(stream, progress_folder)
-        self.list_untaken()
+        if self.store.exists(self.events):
+            self.list_untaken()
 
     def list_untaken(self) -> None:
         """Store the waiting tasks that no assignment has followed so far."""
@@ -67,7 +68,7 @@ class AssignmentMatcher(StreamJob):
         self.store.replace(self.untaken, waiting.join(taken, "task_change_id", "left_anti"))
 
     def result(self) -> DataFrame:
-        return union_by_name(*stored_tables(self.store, self.pairs, self.untaken))
+        return union_by_name(self.store.read(self.pairs), *stored_tables(self.store, self.untaken))
 
 
 def _within_a_day(events: DataFrame, new: DataFrame) -> DataFrame:

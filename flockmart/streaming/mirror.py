@@ -1,7 +1,5 @@
 """A stored copy of a source table that follows the table's changes."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,6 @@ from flockmart.streaming.runner import StreamJob
 from flockmart.streaming.state import stored_tables
 
 
-@dataclass(frozen=True)
 class Mirror(StreamJob):
     """Holds, for every key, the row with the highest ``change_id`` seen so far.
 
@@ -22,40 +19,48 @@ class Mirror(StreamJob):
     merged into the small table ``<table>_recent``, which :meth:`result` lays over the main one, and
     that is folded into the main table once it has grown to ``fold_share`` of its size.
 
-    Attributes:
+    Args:
         keys: The key columns, which must not be null.
         follows_deletions: If false, deletions are ignored and the last saved row stays.
         fold_share: With 0, the main table alone is current after every batch.
     """
 
-    store: Store
-    table: str
-    keys: list[str]
-    follows_deletions: bool = True
-    fold_share: float = 0.25
-
-    @property
-    def _recent(self) -> str:
-        return f"{self.table}_recent"
+    def __init__(
+        self,
+        store: Store,
+        table: str,
+        keys: list[str],
+        *,
+        follows_deletions: bool = True,
+        fold_share: float = 0.25,
+    ):
+        self.store = store
+        self.table = table
+        self.keys = keys
+        self._follows_deletions = follows_deletions
+        self._fold_share = fold_share
+        self._recent = f"{table}_recent"
+        self._main_rows = 0
 
     def start_from(self, base: DataFrame) -> None:
         """Store the rows that are older than any change, unless the mirror exists already."""
         rows = base.selectExpr("*", "bigint(NULL) AS change_id", "false AS is_deleted")
-        self.store.create_if_absent(self.table, rows)
+        self._main_rows = self.store.create_if_absent(self.table, rows).inserted
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream if self.follows_deletions else without_deletions(stream)
+        return stream if self._follows_deletions else without_deletions(stream)
 
     def apply(self, batch: DataFrame, batch_name: str) -> None:
         changes = project(batch, self.store.schema(self.table))
         versions = union_by_name(*stored_tables(self.store, self._recent), changes)
         recent_rows = self.store.replace(self._recent, newest_per_key(versions, self.keys)).inserted
-        if recent_rows > self.fold_share * self.store.row_count(self.table):
+        self._main_rows = self._main_rows or self.store.row_count(self.table)
+        if recent_rows > self._fold_share * self._main_rows:
             self.fold()
 
     def fold(self) -> None:
         """Move the recent changes into the main table. Stopping halfway loses nothing."""
-        self.store.replace(self.table, self._winners())
+        self._main_rows = self.store.replace(self.table, self._winners()).inserted
         self.store.replace(self._recent, self.store.read(self.table).limit(0))
 
     def result(self) -> DataFrame:

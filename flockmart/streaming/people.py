@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from flockmart.functions.columns import named
 from flockmart.functions.people import baptism_flag, member_status
-from flockmart.operators.changes import without_deletions
-from flockmart.operators.conform import project
+from flockmart.operators.changes import newest_per_key, without_deletions
+from flockmart.operators.conform import project, union_by_name
 from flockmart.operators.keys import stable_keys
 from flockmart.plans import dimensions
 from flockmart.schemas import PERSON_DIM
@@ -18,7 +18,7 @@ from flockmart.scratch import Scratch
 from flockmart.sources.base import Store
 from flockmart.streaming.mirror import Mirror
 from flockmart.streaming.runner import StreamJob
-from flockmart.streaming.state import RunningTotals
+from flockmart.streaming.state import RunningTotals, stored_tables
 
 
 @dataclass(frozen=True)
@@ -33,22 +33,25 @@ class PersonDimUpdater(StreamJob):
     user_type: DataFrame
     load_date: date
 
+    applied = "person_dim_changes"
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return without_deletions(stream)
 
     def apply(self, batch: DataFrame, batch_name: str) -> None:
-        stored = self.result()
-        applied = Mirror(self.warehouse, "person_dim_changes", ["id"])
-        applied.start_from(stored.select("id"))
         fam_keys = self.warehouse.read("fam_dim").select("fam_id", "fam_key")
         loadable = dimensions.loadable_people(batch, self.user_type, fam_keys)
+        # An applied change competes as a row without a family, and so is dropped where it wins.
+        rivals = union_by_name(loadable, *stored_tables(self.warehouse, self.applied))
+        newer = newest_per_key(rivals, ["id"]).where("fam_key IS NOT NULL")
         with Scratch(self.warehouse.spark) as scratch:
-            newer = applied.effective(loadable).drop("before")
-            rows = scratch.save(dimensions.cleaned_people(newer, self.load_date))
-            keyed = stable_keys(rows, ["id"], "person_key", stored, save=scratch.save)
-            updates = project(keyed, PERSON_DIM)
+            rows, size = scratch.save_and_count(dimensions.cleaned_people(newer, self.load_date))
+            if size == 0:
+                return
+            keyed = stable_keys(rows, ["id"], "person_key", self.result(), save=scratch.save)
+            updates, versions = project(keyed, PERSON_DIM), rows.select("id", "change_id")
             self.warehouse.upsert("person_dim", updates, ["id"], keys_checked=True)
-            applied.apply(rows, batch_name)
+            self.warehouse.upsert(self.applied, versions, ["id"], keys_checked=True)
 
     def result(self) -> DataFrame:
         return self.warehouse.read("person_dim")

@@ -98,11 +98,12 @@ def test_catching_up_runs_each_missed_day_once(source, store):
     assert rows_of(snapshots) == [(20240115, 2, 1), (20240116, 2, 0), (20240117, 3, 0)]
 
 
-def test_a_missing_source_column_stops_the_load(source, store, tmp_path):
-    path = tmp_path / "source" / "user_type.parquet"
+@pytest.mark.parametrize("concurrent", [False, True])
+def test_a_missing_source_column_stops_the_load(source, store, tmp_path, concurrent):
+    path, options = tmp_path / "source" / "user_type.parquet", LoadOptions(concurrent=concurrent)
     pq.write_table(pq.read_table(path).drop_columns("name"), path)
     with pytest.raises(LoadError, match="person_dim.*user_type: missing columns: name"):
-        loads.initial_load(source, store, "", FIRST_DAY, tables=MEMBERSHIP)
+        loads.initial_load(source, store, "", FIRST_DAY, tables=MEMBERSHIP, options=options)
     assert [store.exists(table) for table in MEMBERSHIP] == [True, False, False]
 
 

@@ -132,6 +132,18 @@ def test_a_merge_that_the_database_rejects_has_no_effect(spark, database, jdbc,
     assert database_tables(jdbc) == [("t",)]
 
 
+def test_rows_that_a_retried_task_wrote_twice_are_stored_once(jdbc, pairs, monkeypatch):
+    fill = jdbc._fill
+
+    def fill_twice(name, rows, keys):
+        monkeypatch.undo()
+        fill(name, rows.union(rows), keys)
+
+    monkeypatch.setattr(jdbc, "_fill", fill_twice)
+    jdbc.append("t", pairs(("1", "a")))
+    assert rows_of(jdbc.read("t")) == [("1", "a")]
+
+
 @pytest.mark.parametrize("column", ["id", "label", "day", "moment", "nothing"])
 def test_a_parallel_read_gives_every_row_once(spark, jdbc, column):
     labels = [None, "", "a", "a ", "it's", "Ж"]
