@@ -1,13 +1,21 @@
-"""Joins that hold up when one key has a large share of the rows."""
+"""Joins that hold up when one key has a large share of the rows.
 
-from pyspark.sql import DataFrame, SparkSession
+The rows of a hot key are dealt over all tasks by the hash of a ``spread_by`` column, which must
+vary within a key, and their partners on the other side are repeated to meet them. Unlike a random
+salt, a hash sends a row to the same place when a lost task is run again.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Hot keys are spotted in a sample. A key that is missed costs time and never rows.
 SAMPLE_FRACTION = 0.01
-HOT_KEY_ROWS = 5_000
+MIN_SAMPLED_ROWS = 3
 MAX_HOT_KEYS = 1_000
 
+# Where both sides repeat a key, the work grows with the square, so far fewer rows make it hot.
+HOT_ROWS_IN_PAIRING = 2_000
+
 _SALT = "_salt"
 
 
@@ -27,16 +35,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jconf.numShufflePartitions()
 
 
-def hot_keys(rows: DataFrame, key: str, spread_by: str) -> list:
+def hot_keys(rows: DataFrame, key: str, spread_by: str, min_rows: int | None = None) -> list:
     """The commonest values of ``key``, null included, that are too frequent for one task.
 
-    The sample is drawn by hashing ``spread_by``, a column that varies within a key. Spark pushes
-    that test below earlier shuffles, so looking costs little more than a scan.
+    These have about ``min_rows`` rows or more; by default, half of a task's fair share. The sample
+    is drawn by hashing ``spread_by``. Spark pushes that test below earlier shuffles, so looking
+    costs little more than a scan.
     """
     if is_small(rows):
         return []
     sample = rows.where(F.hash(spread_by) < int((SAMPLE_FRACTION - 0.5) * 2**32))
-    frequent = sample.groupBy(key).count().where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
+    counts = sample.groupBy(key).count()
+    if min_rows is None:
+        limit = counts.agg(F.sum("count")).scalar() / (2 * shuffle_partitions(rows.sparkSession))
+    else:
+        limit = F.lit(min_rows * SAMPLE_FRACTION)
+    frequent = counts.where(F.col("count") >= F.greatest(limit, F.lit(MIN_SAMPLED_ROWS)))
     return [row[key] for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
@@ -45,30 +59,40 @@ def lookup(
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has one row per ``key``.
 
-    A small table is broadcast. Otherwise the rows of each hot key are dealt over all tasks by
-    their ``spread_by`` column, and only the table rows of those keys are repeated to meet them.
-
-    Args:
-        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-        spread_by: A column of ``rows`` that varies within a key. Hashing it, unlike a random
-            salt, sends a row to the same place when a lost task is run again.
+    A small table is broadcast; otherwise the hot keys of ``rows`` are salted. ``how`` is
+    ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), key, how)
     hot = hot_keys(rows, key, spread_by)
     if not hot:
         return rows.join(table, key, how)
+    dealt, repeated = _salted(rows, key, spread_by, hot, []), _salted(table, key, key, [], hot)
+    return dealt.join(repeated, [key, _SALT], how).drop(_SALT)
+
+
+def pair_up(
+    left: DataFrame, right: DataFrame, key: str, *, spread_by: tuple[str, str]
+) -> DataFrame:
+    """An inner join in which a key may be hot on either side or on both."""
+    hot_left = hot_keys(left, key, spread_by[0], HOT_ROWS_IN_PAIRING)
+    hot_right = hot_keys(right, key, spread_by[1], HOT_ROWS_IN_PAIRING)
+    hot_right = [value for value in hot_right if value not in hot_left]
+    if not hot_left and not hot_right:
+        return left.join(right, key)
+    left = _salted(left, key, spread_by[0], hot_left, hot_right)
+    right = _salted(right, key, spread_by[1], hot_right, hot_left)
+    return left.join(right, [key, _SALT]).drop(_SALT)
+
+
+def _salted(rows: DataFrame, key: str, spread_by: str, deal: list, repeat: list) -> DataFrame:
+    """Give the rows of the ``deal`` keys one salt each, and those of the ``repeat`` keys all."""
+
+    def among(values: list) -> Column:
+        return F.coalesce(F.col(key).isin(values), F.col(key).isNull() & (None in values))
 
     salts = shuffle_partitions(rows.sparkSession)
-    is_hot = F.col(key).isNull() | F.col(key).isin(hot)
-    own_salt = F.when(is_hot, F.pmod(F.xxhash64(spread_by), salts).cast("int")).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn(_SALT, own_salt)
-    return salted.join(table.withColumn(_SALT, every_salt), [key, _SALT], how).drop(_SALT)
-
-
-def join_groups(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
-    """Join two grouped results on ``keys``, where null is a group like any other."""
-    twins = {key: f"_right_{key}" for key in keys}
-    same_group = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return left.join(right.withColumnsRenamed(twins), same_group, how).drop(*twins.values())
+    salt = F.when(among(deal), F.pmod(F.xxhash64(spread_by), salts)).otherwise(0)
+    if repeat:
+        salt = F.explode(F.sequence(salt, F.when(among(repeat), salts - 1).otherwise(salt)))
+    return rows.withColumn(_SALT, salt)

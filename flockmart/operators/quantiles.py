@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockmart.functions.columns import named
-from flockmart.operators.joins import join_groups
 from flockmart.operators.keys import number_rows
 
 
@@ -20,7 +19,8 @@ def aggregate_with_quantiles(
     """``rows.groupBy(keys).agg(aggregates)`` together with exact quantiles of ``value``.
 
     Spark's own ``percentile`` gathers all values of a group in one task. Here all rows are sorted
-    and numbered across the cluster, and each group picks the two rows around each quantile.
+    and numbered across the cluster, and each group fetches by number the two rows around each
+    quantile.
 
     Args:
         quantiles: For each result column, its fraction ``q``. The quantile is interpolated at
@@ -28,15 +28,25 @@ def aggregate_with_quantiles(
         row_id: A column that tells rows apart, so that a long run of equal values can be split.
     """
     ordered = number_rows(rows, [*keys, value, row_id], "_number")
-    spans = ordered.where(F.col(value).isNotNull()).groupBy(*keys)
-    spans = spans.agg(*named(_first="min(_number)", _values="count(*)"))
-    position = F.col("_number") - F.col("_first")
-
-    def quantile(fraction: float) -> Column:
-        wanted = fraction * (F.col("_values") - 1)
-        below = F.max(F.when(position == F.floor(wanted), F.col(value))).cast("double")
-        above = F.max(F.when(position == F.ceil(wanted), F.col(value))).cast("double")
-        return below + (above - below) * F.max(wanted - F.floor(wanted))
-
-    picked = [quantile(fraction).alias(name) for name, fraction in quantiles.items()]
-    return join_groups(ordered, spans, keys).groupBy(*keys).agg(*aggregates, *picked)
+    # Nulls sort first, so a group's values are its last rows. Without any, it fetches a null.
+    steps = F.greatest(F.count(value) - 1, F.lit(0))
+    groups = ordered.groupBy(*keys).agg(
+        *named(_figures=F.struct(*aggregates), _steps=steps, _first=F.max("_number") - steps)
+    )
+
+    wanted, results = [], {}
+    for name, fraction in quantiles.items():
+        position = fraction * F.col("_steps")
+        around = [F.col("_first") + F.floor(position), F.col("_first") + F.ceil(position)]
+        below, above = (F.max(F.when(F.col("_number") == row, F.col("_value"))) for row in around)
+        results[name] = below + (above - below) * F.max(position - F.floor(position))
+        wanted += around
+
+    values = ordered.select("_number", F.col(value).cast("double").alias("_value"))
+    return (
+        groups.withColumn("_number", F.explode(F.array(*wanted)))
+        .join(values, "_number")
+        .groupBy(*keys)
+        .agg(*named(_figures=F.first("_figures"), **results))
+        .select(*keys, "_figures.*", *quantiles)
+    )

@@ -7,14 +7,14 @@ are compared, so any number of exact copies costs one comparison.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockmart.functions.columns import named
 from flockmart.functions.dates import iso_date
 from flockmart.functions.text import full_name, normalised
 from flockmart.operators.graph import connected_components
-from flockmart.operators.joins import hot_keys, lookup, shuffle_partitions
+from flockmart.operators.joins import lookup, pair_up
 from flockmart.operators.similarity import one_edit_pairs
 from flockmart.scratch import Save, Scratch, checkpoint
 
@@ -26,24 +26,14 @@ def duplicate_pairs(person: DataFrame) -> DataFrame:
     """Every pair ``id_a < id_b`` of matching records, with the edit ``distance`` of their names.
 
     This list grows with the square of a person's copies, so the copies of a hot spelling are
-    paired up slice by slice. :func:`duplicate_clusters` says the same in one row per record.
+    paired up by many tasks. :func:`duplicate_clusters` says the same in one row per record.
     """
     records = checkpoint(_with_spelling(person).drop("fam_id")).where("spelling IS NOT NULL")
     spellings = records.groupBy("spelling").agg(*named(copies="count(*)"))
     exact = spellings.where("copies > 1").selectExpr("spelling AS a", "spelling AS b")
-    pairs = _near_spellings(spellings, checkpoint).unionByName(exact)
-
-    hot = hot_keys(records, "spelling", spread_by="id")
-
-    def slices(spelling: str) -> Column:
-        is_hot = F.col(spelling).isin(hot)
-        return F.when(is_hot, shuffle_partitions(person.sparkSession)).otherwise(1)
-
-    sliced = records.select("spelling", F.pmod(F.hash("id"), slices("spelling")), "id")
-    for side in ("a", "b"):
-        every_slice = F.explode(F.sequence(F.lit(0), slices(side) - 1))
-        members = sliced.toDF(side, "slice", f"id_{side}")
-        pairs = pairs.withColumn("slice", every_slice).join(members, [side, "slice"])
+    matches = _near_spellings(spellings, checkpoint).unionByName(exact)
+    firsts = pair_up(records.toDF("id_a", "a"), matches, "a", spread_by=("id_a", "b"))
+    pairs = pair_up(firsts, records.toDF("id_b", "b"), "b", spread_by=("id_a", "id_b"))
     return pairs.where("a <> b OR id_a < id_b").selectExpr(
         "least(id_a, id_b) AS id_a",
         "greatest(id_a, id_b) AS id_b",

@@ -10,7 +10,6 @@ from flockmart.functions.dates import TYPED_DATE_FORMATS, DateFormat, parse_date
 from flockmart.functions.people import BLANKS, SENTINELS
 from flockmart.functions.text import normalised
 from flockmart.operators.conform import union_by_name
-from flockmart.operators.joins import join_groups
 
 
 def text_column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -74,21 +73,21 @@ def geography_conflicts(addresses: DataFrame) -> DataFrame:
         .agg(*named(uses="count(*)"))
         .withColumns({"state_name": state, "country": F.when(~country.isin(stand_ins), country)})
     )
-    per_state = places.groupBy("state_name").agg(
-        *named(addresses="sum(uses)", spellings="count(DISTINCT state_province)")
-    )
-    per_country = places.groupBy("state_name", "country").agg(
-        *named(uses="sum(if(country IS NULL, 0, uses))")
-    )
-    countries = per_country.groupBy("state_name").agg(
-        *named(
-            countries="count(country)",
-            main_country="min_by(country, struct(-uses, country))",
-            other_country_addresses="sum(uses) - max(uses)",
-        )
+    # Each state gets one row per spelling and, apart from those, one row per country.
+    by_spelling, by_country = ["state_name", "state_province"], ["state_name", "country"]
+    tallies = places.groupingSets([by_spelling, by_country], *by_spelling, "country")
+    figures = named(
+        addresses="sum(uses) FILTER (WHERE state_province IS NOT NULL)",
+        spellings="count(state_province)",
+        countries="count(country)",
+        main_country="min_by(country, struct(-in_country, country))",
+        other_country_addresses="sum(in_country) - max(in_country)",
     )
     return (
-        join_groups(per_state, countries, ["state_name"], "inner")
-        .where("spellings > 1 OR countries > 1")
+        tallies.agg(*named(uses="sum(uses)"))
+        .withColumn("in_country", F.expr("if(country IS NULL, 0, uses)"))
         .where(~F.col("state_name").isin(stand_ins))
+        .groupBy("state_name")
+        .agg(*figures)
+        .where("spellings > 1 OR countries > 1")
     )

@@ -10,6 +10,7 @@ from flockmart.functions.dates import completed_years, recurrences
 from flockmart.functions.people import OLDEST_CHILD
 from flockmart.plans.facts import distinct_activities
 from flockmart.plans.kpis import HEAD_COUNTS, with_retention
+from flockmart.scratch import checkpoint
 
 # The lowest number of points for each level of maturity, highest level first.
 MATURITY_LEVELS = {"Matured": 7, "Established": 5, "Growing": 2, "New": 0}
@@ -43,15 +44,14 @@ def demographic_cube(people: DataFrame) -> DataFrame:
     A column that is totalled over is null, and adds 4, 2 or 1 to ``totalled`` in that order.
     """
     axes = ["per_age_interval", "gender", "member_status"]
-    cells = people.groupBy(*axes).agg(
-        *named(
-            people="count(*)",
-            baptised="count_if(baptism_status)",
-            volunteers="count_if(volunteer_status)",
-            years="sum(per_age)",
-            known_ages="count(per_age)",
-        )
+    sums = named(
+        people="count(*)",
+        baptised="count_if(baptism_status)",
+        volunteers="count_if(volunteer_status)",
+        years="sum(per_age)",
+        known_ages="count(per_age)",
     )
+    cells = checkpoint(people.groupBy(*axes).agg(*sums))
     cube = cells.cube(*axes).agg(
         *named(
             totalled="int(grouping_id())",
@@ -61,7 +61,7 @@ def demographic_cube(people: DataFrame) -> DataFrame:
             avg_age="try_divide(sum(years), sum(known_ages))",
         )
     )
-    share = F.col("people") / people.agg(F.count("*")).scalar()
+    share = F.col("people") / cells.agg(F.sum("people")).scalar()
     figures = ["people", "baptised", "volunteers", "avg_age", share.alias("population_share")]
     return cube.select("totalled", *axes, *figures)
 

@@ -5,9 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flockmart.functions.columns import named
 from flockmart.functions.dates import MICROS_PER_HOUR, micros_between
 from flockmart.operators.changes import without_deletions
 from flockmart.operators.conform import union_by_name
+from flockmart.operators.joins import pair_up
 from flockmart.plans.kpis import DEFAULT_LABELS, TaskLabels
 from flockmart.scratch import Scratch
 from flockmart.sources.base import Store
@@ -83,17 +85,17 @@ def _waiting(events: DataFrame) -> DataFrame:
 
 def _pairs(events: DataFrame) -> DataFrame:
     """The pairs with at least one new event. A task meets only its own day and the next."""
+    slot = F.concat("day", "task_id")
     waiting = _waiting(events).withColumn("day", F.expr("explode(array(day, day + 1))"))
-    assigned = events.where("NOT is_task").selectExpr(
-        "task_id",
-        "day",
-        "change_id AS assignee_change_id",
-        "changed_at AS assigned_at",
-        "followup_user",
-        "is_new AS is_new_assignment",
+    assignment = named(
+        slot=slot,
+        assignee_change_id="change_id",
+        assigned_at="changed_at",
+        is_new_assignment="is_new",
     )
+    assigned = events.where("NOT is_task").select("followup_user", *assignment)
     return (
-        waiting.join(assigned, ["task_id", "day"])
+        pair_up(waiting.withColumn("slot", slot), assigned, "slot", spread_by=tuple(_PAIR_KEY))
         .withColumn("wait", micros_between("waiting_since", "assigned_at"))
         .where(f"wait BETWEEN 0 AND {_LONGEST_WAIT} AND (is_new OR is_new_assignment)")
         .withColumn("wait_seconds", F.expr("wait div 1000000"))

@@ -64,7 +64,7 @@ def store(spark, tmp_path) -> ParquetStore:
 def as_if_large(spark, monkeypatch) -> Iterator[None]:
     """Makes a few rows take the paths of huge tables: no broadcasts, hot keys and many ranges."""
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
+    monkeypatch.setattr(joins, "HOT_ROWS_IN_PAIRING", 3)
     monkeypatch.setattr(graph, "TIES_PER_TASK", 4)
     large = {
         "spark.sql.autoBroadcastJoinThreshold": -1,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flockmart.errors import KeyViolationError, SchemaError
 from flockmart.operators.changes import differences, overlay
 from flockmart.operators.conform import project, side_by_side
-from flockmart.operators.joins import hot_keys, is_small, lookup
+from flockmart.operators.joins import hot_keys, is_small, lookup, pair_up
 from flockmart.operators.keys import number_rows, require_unique_keys, stable_keys
 from flockmart.operators.merge import upsert
 from flockmart.operators.quantiles import aggregate_with_quantiles
@@ -118,6 +118,19 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, skewed):
     assert max(sizes) < 200
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_pairing_equals_a_plain_join_whichever_side_is_hot(spark):
+    def side(name, **rows_per_key):
+        rows = [(key, number) for key, rows in rows_per_key.items() for number in range(rows)]
+        return spark.createDataFrame(rows + [(None, -1)] * 5, f"key string, {name} int")
+
+    left = side("a", both=20, left=20, right=2, neither=2)
+    right = side("b", both=20, left=2, right=20, neither=1)
+    paired = pair_up(left, right, "key", spread_by=("a", "b"))
+    assert "_salt" in plan_of(paired)
+    assert rows_of(paired) == rows_of(left.join(right, "key"))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_split_timeline_equals_plain_windows(skewed):
     rows, timeline = skewed.dropna(subset=["key"]), Timeline("key", "id")
