@@ -6,8 +6,6 @@ of a million members costs a million rows. Intermediate results go to ``scratch`
 lineage and lets a lost executor's work be redone from storage.
 """
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from flockmart.operators.joins import is_small, lookup
 from flockmart.scratch import Scratch
 
 # A node with more ties than this has them dealt over several tasks.
-TIES_PER_TASK = 100_000
+TIES_PER_SLICE = 1_000
 _ITERATIONS_PER_SAVE = 4
 
 
@@ -84,16 +82,14 @@ def nearest_sources(ties: DataFrame, sources: DataFrame, scratch: Scratch) -> Da
     start = sources.toDF("member").selectExpr("member", "member AS source", "0 AS hops")
     layer, found = scratch.save_and_count(start)
     layers = [layer]
-    for hops in count(1):
-        if not found:
-            break
+    while found:
         at_hubs = _smallest_source(ties, layer, "member", "hub")
         if not is_small(ties):
             # Saved, the hubs of a thin layer are seen to be small, and the ties need no shuffle.
             at_hubs = scratch.save(at_hubs)
         reached = _smallest_source(ties, at_hubs, "hub", "member")
         new = reached.join(union_by_name(*layers[-2:]), "member", "left_anti")
-        layer, found = scratch.save_and_count(new.withColumn("hops", F.lit(hops)))
+        layer, found = scratch.save_and_count(new.withColumn("hops", F.lit(len(layers))))
         layers.append(layer)
     return union_by_name(*layers)
 
@@ -139,7 +135,7 @@ def _numbered_nodes(ties: DataFrame, side: str) -> DataFrame:
 
 
 def _slices(degree: str) -> str:
-    return f"(({degree} - 1) div {TIES_PER_TASK} + 1)"
+    return f"(({degree} - 1) div {TIES_PER_SLICE} + 1)"
 
 
 def _outgoing(ties: DataFrame, start: str, end: str) -> DataFrame:

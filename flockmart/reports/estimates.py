@@ -20,8 +20,12 @@ _HLL_REGISTER_BITS = 14
 # Quantiles are off by at most one in this many ranks.
 _QUANTILE_ACCURACY = 2_000
 
-# Tracking this many values keeps every frequency within 0.05% of the column's size.
+# Tracking this many values keeps every frequency within this share of the column's size.
 _TRACKED_VALUES = 6_000
+_FREQUENCY_ERROR = 0.0005
+
+# The sketches of the input partitions are merged in this many lanes first, not all by one task.
+_LANE = "spark_partition_id() % 256"
 
 
 def _distinct_sketch(column: str) -> Column:
@@ -37,7 +41,7 @@ def population_by_country(person_rows: DataFrame) -> DataFrame:
     """
     countries = (
         person_rows.fillna({"country": NOT_AVAILABLE})
-        .groupBy("country")
+        .groupBy("country", *named(lane=_LANE))
         .agg(*named(rows="count(*)", ids=_distinct_sketch("id"), fams=_distinct_sketch("fam_id")))
     )
     figures = named(
@@ -110,25 +114,22 @@ def frequent_values(columns: Mapping[str, DataFrame], share: float = 0.005) -> D
     Args:
         columns: One-column DataFrames of text, by the name to report them under.
     """
-    lowest_share = share - 0.0005
-    if lowest_share < 0.001:
-        raise ValueError("shares below 0.15% are finer than the sketch can tell")
-    candidates = int(1 / (lowest_share - 0.0005)) + 1
-    sketches = [
-        values.toDF("value")
-        .dropna()
-        .agg(
-            *named(
-                column_name=F.lit(name),
-                column_total="count(*)",
-                top=f"approx_top_k(value, {candidates}, {_TRACKED_VALUES})",
-            )
-        )
-        for name, values in columns.items()
+    if share <= 2 * _FREQUENCY_ERROR:
+        raise ValueError("shares of 0.1% or less are finer than the sketch can tell")
+    candidates = min(int(1 / (share - 2 * _FREQUENCY_ERROR)) + 1, _TRACKED_VALUES)
+    cells = [
+        rows.toDF("value").withColumn("column_name", F.lit(name)) for name, rows in columns.items()
     ]
-    top_values = "inline(top) AS (frequent_value, estimated_count)"
+    per_lane = named(size="count(*)", sketch=f"approx_top_k_accumulate(value, {_TRACKED_VALUES})")
+    merged = named(size="sum(size)", sketch=f"approx_top_k_combine(sketch, {_TRACKED_VALUES})")
     return (
-        union_by_name(*sketches)
-        .selectExpr("column_name", top_values, "column_total")
-        .where(F.col("estimated_count") >= lowest_share * F.col("column_total"))
+        union_by_name(*cells)
+        .dropna()
+        .groupBy("column_name", *named(lane=_LANE))
+        .agg(*per_lane)
+        .groupBy("column_name")
+        .agg(*merged)
+        .selectExpr("column_name", f"inline(approx_top_k_estimate(sketch, {candidates}))", "size")
+        .toDF("column_name", "frequent_value", "estimated_count", "column_total")
+        .where(F.col("estimated_count") >= (share - _FREQUENCY_ERROR) * F.col("column_total"))
     )

@@ -40,7 +40,9 @@ class PersonDimUpdater(StreamJob):
 
     def apply(self, batch: DataFrame, batch_name: str) -> None:
         fam_keys = self.warehouse.read("fam_dim").select("fam_id", "fam_key")
-        loadable = dimensions.loadable_people(batch, self.user_type, fam_keys)
+        # Type and family decide whether a row loads, so of rows that share both only one can win.
+        candidates = newest_per_key(batch, ["id", "user_type_id", "fam_id"])
+        loadable = dimensions.loadable_people(candidates, self.user_type, fam_keys)
         # An applied change competes as a row without a family, and so is dropped where it wins.
         rivals = union_by_name(loadable, *stored_tables(self.warehouse, self.applied))
         newer = newest_per_key(rivals, ["id"]).where("fam_key IS NOT NULL")

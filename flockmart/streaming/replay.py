@@ -3,6 +3,7 @@
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flockmart.operators.joins import is_small, shuffle_partitions
 from flockmart.scratch import new_folder
@@ -20,8 +21,10 @@ class Replay:
         """Add ``rows`` as files, and return a stream that takes them in order of ``arrival``."""
         spark, earlier = self._inbox.spark, set(self._inbox.names())
         files_per_batch = 1 if is_small(rows) else shuffle_partitions(spark)
-        in_order = rows.repartitionByRange(batches * files_per_batch, *arrival)
-        in_order.write.mode("append").parquet(self._inbox.path)
+        # The input partition breaks ties, so that any number of copies of a row can be divided.
+        tagged = rows.withColumn("_origin", F.spark_partition_id())
+        in_order = tagged.repartitionByRange(batches * files_per_batch, *arrival, "_origin")
+        in_order.drop("_origin").write.mode("append").parquet(self._inbox.path)
 
         # A file stream goes by modification time, while one write finishes its files in any order.
         delivered = sorted(set(self._inbox.names()) - earlier)

@@ -65,7 +65,7 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
     """Makes a few rows take the paths of huge tables: no broadcasts, hot keys and many ranges."""
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(joins, "HOT_ROWS_IN_PAIRING", 3)
-    monkeypatch.setattr(graph, "TIES_PER_TASK", 4)
+    monkeypatch.setattr(graph, "TIES_PER_SLICE", 4)
     large = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": False,

@@ -67,6 +67,15 @@ def test_task_time_quantiles(spark, folder):
             assert lowest <= estimate <= highest
 
 
+def test_frequent_values_are_found_among_many_rare_ones_in_many_partitions(spark):
+    # One value has 0.51% of the rows and another 0.39%; all others occur once.
+    value = "if(id % 10000 < 51, 'over', if(id % 10000 < 90, 'under', hex(id)))"
+    column = spark.range(1_000_000, numPartitions=20).selectExpr(value)
+    ((_, value, estimate, total),) = rows_of(estimates.frequent_values({"made up": column}))
+    assert (value, total) == ("over", 1_000_000)
+    assert abs(estimate - 5_100) <= 500
+
+
 def test_frequent_values(spark, folder):
     found = rows_of(jobs.approx_frequent_values(spark, folder))
     examined = ["person.fam_id", "person.city", "person.state", "task.process_id"]
