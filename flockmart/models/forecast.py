@@ -35,6 +35,7 @@ def new_member_forecast(people: DataFrame, first_day: date, days: int = 56) -> O
     joins = checkpoint(joins.agg(*named(actual="count(*)")))
     past = joins.where("ahead < 0")
 
+    # One total per day of the last five years is all that the two factors need.
     recent = past.where(F.col("ahead") >= -(_PATTERN_YEARS + 1) * _YEAR)
     totals = dict(recent.groupBy("ahead").sum("actual").collect())
     factors = [_weekday_factor(totals, day) * _season_factor(totals, day) for day in range(days)]

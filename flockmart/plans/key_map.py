@@ -36,5 +36,6 @@ class KeyMap:
 
     def register_extracts(self, changes: DataFrame) -> list[WriteReport]:
         """Register a change log one ``extract_date`` at a time, oldest first."""
+        # Only the list of days is collected, which grows with the calendar and not with the rows.
         days = sorted(day for (day,) in changes.select("extract_date").distinct().collect())
         return [self.register(changes.where(F.col("extract_date") == day), day) for day in days]

@@ -50,7 +50,8 @@ class ParquetStore(Store):
         self._root = Folder(spark, root)
         self._audit = audit
         self._folders: dict[str, VersionedFolder] = {}
-        self._schemas: dict[str, StructType] = {}
+        # Reading a schema takes a Spark job, so the last one of each table is kept with its path.
+        self._schemas: dict[str, tuple[str, StructType]] = {}
 
     def folder(self, table: str) -> VersionedFolder:
         """The folder of a table, which tells other tools where its current files are."""
@@ -64,15 +65,17 @@ class ParquetStore(Store):
 
     def read(self, table: str) -> DataFrame:
         paths = self.folder(table).current()
-        return self.spark.read.schema(self._schema_at(paths[0])).parquet(*paths)
+        return self.spark.read.schema(self._schema_at(table, paths[0])).parquet(*paths)
 
     def schema(self, table: str) -> StructType:
-        return self._schema_at(self.folder(table).current()[0])
+        return self._schema_at(table, self.folder(table).current()[0])
 
-    def _schema_at(self, path: str) -> StructType:
-        if path not in self._schemas:
-            self._schemas[path] = self.spark.read.parquet(path).schema
-        return self._schemas[path]
+    def _schema_at(self, table: str, path: str) -> StructType:
+        known_path, schema = self._schemas.get(table, (None, None))
+        if known_path != path:
+            schema = self.spark.read.parquet(path).schema
+            self._schemas[table] = path, schema
+        return schema
 
     def _create(self, table: str, rows: DataFrame, keys: list[str]) -> WriteReport:
         counts = Observation()
@@ -113,7 +116,7 @@ class ParquetStore(Store):
             if report.inserted or not adds:
                 folder.publish(version)
             if not adds:
-                self._schemas[version.path] = rows.schema
+                self._schemas[table] = version.path, rows.schema
         return report
 
 

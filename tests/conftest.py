@@ -5,11 +5,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from flockmart.operators import graph, joins
 from flockmart.session import build_session
 from flockmart.sources.parquet import ParquetStore
 from tests import odd_source
-from tests.support import data_folder, settings
+from tests.support import data_folder, like_a_huge_source
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +16,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "2",
             "spark.ui.showConsoleProgress": "false",
@@ -61,15 +60,6 @@ def store(spark, tmp_path) -> ParquetStore:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch) -> Iterator[None]:
-    """Makes a few rows take the paths of huge tables: no broadcasts, hot keys and many ranges."""
-    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(joins, "HOT_ROWS_IN_PAIRING", 3)
-    monkeypatch.setattr(graph, "TIES_PER_SLICE", 4)
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-        "spark.sql.shuffle.partitions": 4,
-    }
-    with settings(spark, large):
+def as_if_large(spark) -> Iterator[None]:
+    with like_a_huge_source(spark):
         yield

@@ -5,10 +5,12 @@ import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from flockmart.operators import graph, joins
 from flockmart.schemas import SOURCE_SCHEMAS
 
 _SPARK_TYPES = {
@@ -87,6 +89,22 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def like_a_huge_source(spark: SparkSession) -> Iterator[None]:
+    """Make a few rows take the paths of huge tables: no broadcasts, hot keys and many ranges."""
+    shuffle_everything = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.shuffle.partitions": 4,
+    }
+    with (
+        settings(spark, shuffle_everything),
+        patch.multiple(joins, SAMPLE_FRACTION=1.0, HOT_ROWS_IN_PAIRING=3),
+        patch.multiple(graph, TIES_PER_SLICE=4),
+    ):
+        yield
+
+
 def _same_value(found: object, expected: object) -> bool:
     if isinstance(found, float) and isinstance(expected, float):
         return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-12)
