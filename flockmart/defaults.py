@@ -1,4 +1,4 @@
-"""Dates that the ready-made jobs use when given none. No job reads the clock."""
+"""Dates that the ready-made jobs use when given none. No result depends on the clock."""
 
 from datetime import date
 

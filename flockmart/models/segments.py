@@ -34,17 +34,22 @@ def family_segments(
     """
     families = checkpoint(people.groupBy("fam_id").agg(*named(members="count(*)", **_SHARES)))
     points = families.withColumn("log_members", F.log("members"))
-    assembler = VectorAssembler(inputCols=_AXES, outputCol="features")
-    profiles = checkpoint(assembler.transform(points.groupBy(*_AXES).count()))
-
-    spread = " + ".join(f"var_pop({axis})" for axis in _AXES)
-    total_spread = points.selectExpr(f"({spread}) * count(*)").first()[0]
+    spread = f"count(*) * ({' + '.join(f'var_pop({axis})' for axis in _AXES)})"
+    total_spread = points.selectExpr(spread).first()[0]
     if total_spread is None:
         return reported(families.withColumn("segment", F.lit(0)), _MEASURE, None)
 
+    if folder.needs_fit():
+        folder.save(_best_fit(points, segments, attempts))
+    placed = folder.score(points)
+    per_segment = placed.groupBy("segment").agg(*named(spread=spread))
+    quality = per_segment.agg(F.try_divide(F.sum("spread"), F.lit(total_spread))).first()[0]
+    return reported(placed.select(*families.columns, "segment"), _MEASURE, quality)
+
+
+def _best_fit(points: DataFrame, segments: int, attempts: int) -> PipelineModel:
+    assembler = VectorAssembler(inputCols=_AXES, outputCol="features")
+    profiles = checkpoint(assembler.transform(points.groupBy(*_AXES).count()))
     means = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=30, tol=1e-3)
     fits = [means.setSeed(seed).fit(profiles) for seed in range(attempts)]
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    folder.save(PipelineModel([assembler, best]))
-    quality = best.summary.trainingCost / total_spread if total_spread else None
-    return reported(folder.score(points).select(*families.columns, "segment"), _MEASURE, quality)
+    return PipelineModel([assembler, min(fits, key=lambda fit: fit.summary.trainingCost)])

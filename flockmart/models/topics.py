@@ -2,6 +2,7 @@
 
 import math
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
@@ -97,7 +98,9 @@ def _with_guess(notes: DataFrame, themes: int, folder: ModelFolder) -> DataFrame
         CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY, binary=True),
         NaiveBayes(smoothing=0.1),
     ]
-    folder.fit(stages, training.withColumn("words", F.coalesce("words", F.array())))
+    # The labels are positions in today's list of themes, so an earlier model is never reused.
+    training = training.withColumn("words", F.coalesce("words", F.array()))
+    folder.save(Pipeline(stages=stages).fit(training))
 
     # Without any known word a note gets the themes' overall shares, which says nothing about it.
     model = folder.load()

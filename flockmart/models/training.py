@@ -40,14 +40,24 @@ def reported(predictions: DataFrame, measure: str, quality: float | None) -> Out
 
 
 class ModelFolder:
-    """Where the fitted versions of one model are kept. The newest one scores."""
+    """Where the fitted versions of one model are kept. The newest one scores.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Args:
+        refit: If false, a stored model is used as it is, so that scores can be refreshed often and
+            the model only now and then.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, *, refit: bool = True):
         self._versions = VersionedFolder(spark, path)
+        self._refit = refit
+
+    def needs_fit(self) -> bool:
+        return self._refit or not self._versions.exists()
 
     def fit(self, stages: Sequence[Estimator | Transformer], training: DataFrame) -> None:
-        """Fit a pipeline and store it."""
-        self.save(Pipeline(stages=list(stages)).fit(training))
+        """Fit a pipeline and store it, unless a stored one is to be used."""
+        if self.needs_fit():
+            self.save(Pipeline(stages=list(stages)).fit(training))
 
     def save(self, model: PipelineModel) -> None:
         with self._versions.staging() as version:

@@ -16,7 +16,7 @@ from flockmart.scratch import Scratch
 
 # A node with more ties than this has them dealt over several tasks.
 TIES_PER_SLICE = 1_000
-_ITERATIONS_PER_SAVE = 4
+_ITERATIONS_PER_SAVE = 5
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:

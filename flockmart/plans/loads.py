@@ -169,5 +169,7 @@ def _load_table(load: Load, table: Table, write: KeyedWrite) -> WriteReport:
 
 def _make_room(warehouse: Store, name: str, stored: DataFrame, rows: DataFrame) -> None:
     """Add the columns that a stored table lacks, as when the extended KPIs are switched on."""
-    if not set(rows.columns) <= set(stored.columns):
+    added = [column for column in rows.columns if column not in stored.columns]
+    if added:
+        log.info("%s: rewriting to add %s", name, ", ".join(added))
         warehouse.replace(name, union_by_name(stored, rows.limit(0)))

@@ -39,7 +39,8 @@ class AssignmentMatcher(StreamJob):
 
     It takes the stream of :func:`assignment_events`. A pair is stored as soon as the later of its
     two events has arrived. That nobody took a task is never final, as an assignment may still come
-    days late, so those rows are worked out afresh at the end of each run.
+    days late, so those rows are worked out afresh at the end of each :meth:`run`. While following
+    a stream with :meth:`start`, call :meth:`list_untaken` whenever they are wanted.
     """
 
     store: Store

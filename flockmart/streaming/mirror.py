@@ -79,7 +79,9 @@ class Mirror(StreamJob):
         main = self.store.read(self.table)
         if not self.store.exists(self._recent):
             return main
-        recent = self.store.read(self._recent)
-        rivals = main.where("change_id IS NOT NULL").join(recent, self.keys, "left_semi")
-        winners = newest_per_key(recent.unionByName(rivals), self.keys)
-        return winners.unionByName(main.join(recent, self.keys, "left_anti"))
+        main, recent = main.alias("main"), self.store.read(self._recent).alias("recent")
+        same_key = [F.col(f"main.{key}") == F.col(f"recent.{key}") for key in self.keys]
+        main_wins = F.expr("main.change_id >= recent.change_id")
+        recent_wins = F.expr("main.change_id IS NULL OR main.change_id < recent.change_id")
+        kept = main.join(recent, [*same_key, recent_wins], "left_anti")
+        return kept.unionByName(recent.join(main, [*same_key, main_wins], "left_anti"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flockmart.functions.columns import named
 from flockmart.functions.people import baptism_flag, member_status
-from flockmart.operators.changes import newest_per_key, without_deletions
+from flockmart.operators.changes import first_per_key, newest_per_key, without_deletions
 from flockmart.operators.conform import project, union_by_name
 from flockmart.operators.keys import stable_keys
 from flockmart.plans import dimensions
@@ -45,7 +45,8 @@ class PersonDimUpdater(StreamJob):
         loadable = dimensions.loadable_people(candidates, self.user_type, fam_keys)
         # An applied change competes as a row without a family, and so is dropped where it wins.
         rivals = union_by_name(loadable, *stored_tables(self.warehouse, self.applied))
-        newer = newest_per_key(rivals, ["id"]).where("fam_key IS NOT NULL")
+        winners = first_per_key(rivals, ["id"], F.desc("change_id"), F.asc_nulls_first("fam_key"))
+        newer = winners.where("fam_key IS NOT NULL")
         with Scratch(self.warehouse.spark) as scratch:
             rows, size = scratch.save_and_count(dimensions.cleaned_people(newer, self.load_date))
             if size == 0:

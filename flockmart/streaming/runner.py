@@ -5,13 +5,21 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from flockmart.folders import Folder
+from flockmart.operators.conform import project
 from flockmart.schemas import SOURCE_SCHEMAS
 
 
 def read_extracts(
     spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, with the declared schema of a source table."""
+    """The Parquet files that arrive in ``folder``, with the declared schema of a source table.
+
+    Spark reads a column that a file lacks as null, which a merge would take for an edit. So if
+    files are there already, one of them is checked first, and a missing column is an error.
+    """
+    if any(name[0] not in "._" for name in Folder(spark, folder).names()):
+        project(spark.read.parquet(folder), SOURCE_SCHEMAS[table])
     reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -15,7 +15,8 @@ from tests.support import data_folder, like_a_huge_source
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a task that fails is tried again.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "2",

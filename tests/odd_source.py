@@ -29,6 +29,7 @@ _TYPED_DATES = [
     *[None, "", "Null", " Null ", "1900-01-01", "0000-01-01", "2019", "2019-02-30", "2019-2-3"],
     *["2000-02-29", "2008-02-29 10:00", "2020-02-29T00", "2011-01-15", "2011-01-16x", "2023-01-16"],
     *["1959-01-15", "1983-01-20", "2007-03-14", "2024-01-16", "2031-01-15", " 1990-03-15"],
+    *["0001-01-15", "1582-10-10", "9999-12-31", "٢٠١٩-٠١-٠١"],
     *["03/04/2019", "13/04/2019", "30/02/2019", "5 Mar 2001", "05 mar 2001", "31 Apr 2001"],
 ]
 _DATES = [None, date(1900, 1, 1), date(2012, 2, 29), date(2018, 12, 31), date(2019, 1, 1)] + [

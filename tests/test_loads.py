@@ -150,5 +150,6 @@ def test_loading_between_databases_equals_loading_between_folders(spark, source,
         for table in CONGREGATION.keys() | {"person_activity"}:
             live.within("north").append(table, source.read(table))
         for load, day in ((loads.initial_load, FIRST_DAY), (loads.daily_load, THIRD_DAY)):
-            assert load(live, warehouse, "north", day) == load(source, store, "", day)
+            reports = load(live, warehouse, "north", day, options=LoadOptions(concurrent=True))
+            assert reports == load(source, store, "", day)
         assert contents(warehouse.within("north"), STAR) == contents(store, STAR)

@@ -139,10 +139,19 @@ def test_segments_explain_most_of_the_spread(spark, sample_folder, models):
     within = ((points - points.groupby(found.segment).transform("mean")) ** 2).to_numpy().sum()
     overall = ((points - points.mean()) ** 2).to_numpy().sum()
     assert within / overall <= 0.47
-    assert outcome.quality == pytest.approx(within / overall, abs=0.01)
+    assert outcome.quality == pytest.approx(within / overall)
     assert len(models.load().stages[-1].clusterCenters()) == 6
 
 
+def test_a_stored_model_can_score_without_being_fitted_again(spark, sample_folder, tmp_path):
+    people = views.people(Extract.from_folder(spark, sample_folder), BASE_DATE)
+    folder, day = ModelFolder(spark, tmp_path, refit=False), date(2023, 1, 1)
+    fitted = retention.visitor_conversion(people, day, folder)
+    nothing_to_learn_from = people.where(F.col("per_join_date") >= day)
+    reused = retention.visitor_conversion(nothing_to_learn_from, day, folder)
+    assert rows_of(reused.predictions) == rows_of(fitted.predictions)
+
+
 def test_the_reported_area_counts_ties_as_half(spark):
     rows = [(True, 0.9), (True, 0.5), (False, 0.5), (False, 0.1)]
     scored = spark.createDataFrame(rows, "label boolean, chance double")

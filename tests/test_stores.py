@@ -1,10 +1,12 @@
 """What every store promises, checked on Parquet and on a database, and what is special to each."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -122,6 +124,18 @@ def test_a_failed_write_leaves_the_table_and_no_staging_data(store, jdbc, pairs)
     assert database_tables(jdbc) == [("t",)]
 
 
+def test_tasks_that_fail_midway_and_are_retried_double_nothing(spark, any_store):
+    @F.udf("bigint", useArrow=False)
+    def flaky(number):
+        if number % 1000 == 999 and TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError("on purpose")
+        return number
+
+    rows = spark.range(2000, numPartitions=2).select(flaky("id").alias("id"))
+    assert any_store.append("t", rows) == WriteReport("t", inserted=2000)
+    assert rows_of(any_store.read("t")) == rows_of(spark.range(2000))
+
+
 def test_a_merge_that_the_database_rejects_has_no_effect(spark, database, jdbc, pairs):
     jdbc.upsert("t", pairs(("1", "a")), ["id"])
     with database.transaction(spark) as transaction:
@@ -156,13 +170,28 @@ def test_a_parallel_read_gives_every_row_once(spark, jdbc, column):
     assert (found.select(F.spark_partition_id()).distinct().count() > 1) == (column != "nothing")
 
 
+def test_timestamps_do_not_shift_with_the_time_zone_of_the_jvm(spark, jdbc, request):
+    zones = spark._jvm.java.util.TimeZone
+    request.addfinalizer(partial(zones.setDefault, zones.getDefault()))
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    # Every hour of the two days on which that zone changed its clocks.
+    days = datetime(2023, 3, 12, 0, 30), datetime(2023, 11, 5, 0, 0, 7, 120)
+    moments = [day + timedelta(hours=hour) for day in days for hour in range(24)] + [None]
+    for ordered in (moments, moments[::-1]):
+        rows = list(enumerate(ordered))
+        jdbc.upsert("t", spark.createDataFrame(rows, "id int, moment timestamp_ntz"), ["id"])
+        assert rows_of(jdbc.read("t")) == rows
+    dated = jdbc.read("t").dropna()
+    assert jdbc.insert_missing("t", dated, ["moment"]) == WriteReport("t", skipped=48)
+
+
 def test_postgres_merges_with_on_conflict():
-    postgres, key = dialect_of("jdbc:postgresql://host/db"), [schemas.USER_TYPE["id"]]
-    assert postgres.merge("target", "staged", ["id", "name"], key) == (
-        'INSERT INTO target ("id", "name") SELECT "id", "name" FROM staged s '
+    postgres, schema = dialect_of("jdbc:postgresql://host/db"), schemas.USER_TYPE
+    assert postgres.merge("target", "staged", schema, ["id"]) == (
+        'INSERT INTO target ("id", "name") SELECT s."id", s."name" FROM staged s '
         'ON CONFLICT ("id") DO UPDATE SET "name" = EXCLUDED."name"'
     )
-    assert postgres.merge("target", "staged", ["id"], key).endswith("DO NOTHING")
+    assert postgres.merge("target", "staged", schema, schema.names).endswith("DO NOTHING")
 
 
 def test_connection_properties_are_not_printed():

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from flockmart.defaults import BASE_DATE, LAST_EXTRACT_DATE
+from flockmart.errors import SchemaError
 from flockmart.plans import loads
 from flockmart.plans.extract import Extract
 from flockmart.plans.sql import PERSON_DIM
@@ -152,6 +153,13 @@ def test_assignment_matching(ordeal, odd_folder):
     assert_matches_sql(result, sql.WAITS_FOR_ASSIGNMENT, odd_folder)
 
 
+def test_extracts_that_lack_a_column_are_refused(spark, odd_folder, tmp_path):
+    changes = Extract.from_folder(spark, odd_folder)["task_changes"]
+    changes.drop("task_status").write.parquet(str(tmp_path / "inbox"))
+    with pytest.raises(SchemaError, match="task_status"):
+        read_extracts(spark, "task_changes", str(tmp_path / "inbox"))
+
+
 def test_a_replay_keeps_the_order_and_a_restart_reads_only_new_files(spark, odd_folder, tmp_path):
     changes = Extract.from_folder(spark, odd_folder)["task_changes"]
     replay, recorder = Replay(spark, "task_changes"), Recorder()
