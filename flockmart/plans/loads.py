@@ -133,7 +133,8 @@ def _run(load: Load, names: Collection[str], write: KeyedWrite) -> list[WriteRep
                 log.error("%s: failed; no further table is started for %s", table.name, load.day)
                 raise LoadError(table.name, error) from error
 
-    if load.options.concurrent:
+    ends = load.extract.source, load.warehouse
+    if load.options.concurrent and all(end.allows_concurrency for end in ends):
         _concurrently(load.warehouse.spark, load_in_order, DIMENSION_CHAINS)
     else:
         for chain in DIMENSION_CHAINS:

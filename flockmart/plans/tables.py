@@ -26,7 +26,8 @@ class LoadOptions:
         measures_seed: Fill the person fact with placeholders drawn from this seed, for a source
             that has no ``person_activity`` table.
         concurrent: Load dimensions that do not depend on each other at the same time, which keeps
-            the cluster busy while one of them waits for its last tasks.
+            the cluster busy while one of them waits for its last tasks. Loads from or into a
+            database ignore this.
     """
 
     extended_kpis: bool = False

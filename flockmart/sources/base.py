@@ -51,6 +51,8 @@ class Source(ABC):
 
     # Whether two reads of a table can differ because others keep writing to it.
     is_live = False
+    # Whether several threads may each work on a table of their own.
+    allows_concurrency = True
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
