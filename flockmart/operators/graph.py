@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flockmart.functions.columns import named
 from flockmart.operators.conform import union_by_name
-from flockmart.operators.joins import is_small, lookup
+from flockmart.operators.joins import hot_keys, is_small, lookup
 from flockmart.scratch import Scratch
 
 # A node with more ties than this has them dealt over several tasks.
@@ -79,26 +79,28 @@ def nearest_sources(ties: DataFrame, sources: DataFrame, scratch: Scratch) -> Da
     Args:
         sources: One column with the distinct members to start from.
     """
-    start = sources.toDF("member").selectExpr("member", "member AS source", "0 AS hops")
-    layer, found = scratch.save_and_count(start)
+    hot = {"member": hot_keys(ties, "member", "hub"), "hub": hot_keys(ties, "hub", "member")}
+
+    def step(reached: DataFrame, start: str, end: str) -> DataFrame:
+        known = reached.select(start, "source")
+        passed_on = lookup(ties, known, start, spread_by=end, hot=hot[start])
+        return passed_on.groupBy(end).agg(*named(source="min(source)"))
+
+    first = sources.toDF("member").selectExpr("member", "member AS source", "0 AS hops")
+    layer, found = scratch.save_and_count(first)
     layers = [layer]
     while found:
-        at_hubs = _smallest_source(ties, layer, "member", "hub")
+        at_hubs = step(layer, "member", "hub")
         if not is_small(ties):
             # Saved, the hubs of a thin layer are seen to be small, and the ties need no shuffle.
             at_hubs = scratch.save(at_hubs)
-        reached = _smallest_source(ties, at_hubs, "hub", "member")
-        new = reached.join(union_by_name(*layers[-2:]), "member", "left_anti")
+        met_before = union_by_name(*layers[-2:])
+        new = step(at_hubs, "hub", "member").join(met_before, "member", "left_anti")
         layer, found = scratch.save_and_count(new.withColumn("hops", F.lit(len(layers))))
         layers.append(layer)
     return union_by_name(*layers)
 
 
-def _smallest_source(ties: DataFrame, reached: DataFrame, start: str, end: str) -> DataFrame:
-    passed_on = lookup(ties, reached.select(start, "source"), start, spread_by=end)
-    return passed_on.groupBy(end).agg(*named(source="min(source)"))
-
-
 def member_rank(ties: DataFrame, scratch: Scratch, iterations: int, damping: float) -> DataFrame:
     """PageRank of each ``member``, with the number of ``hubs`` it has and its ``score``.
 

@@ -55,16 +55,24 @@ def hot_keys(rows: DataFrame, key: str, spread_by: str, min_rows: int | None = N
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, spread_by: str
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    spread_by: str,
+    hot: list | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has one row per ``key``.
 
     A small table is broadcast; otherwise the hot keys of ``rows`` are salted. ``how`` is
-    ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``inner``, ``left``, ``left_semi`` or ``left_anti``. A caller that joins the same rows many
+    times can find their ``hot`` keys once and pass them in.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), key, how)
-    hot = hot_keys(rows, key, spread_by)
+    if hot is None:
+        hot = hot_keys(rows, key, spread_by)
     if not hot:
         return rows.join(table, key, how)
     dealt, repeated = _salted(rows, key, spread_by, hot, []), _salted(table, key, key, [], hot)

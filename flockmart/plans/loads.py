@@ -157,6 +157,8 @@ def _load_table(load: Load, table: Table, write: KeyedWrite) -> WriteReport:
     stored = warehouse.read(table.name) if warehouse.exists(table.name) else None
     rows = table.build(load)
     with Scratch(warehouse.spark) as scratch:
+        if table.is_summary:
+            rows = scratch.save(rows)
         if table.surrogate_key:
             rows = stable_keys(
                 rows, table.natural_key, table.surrogate_key, stored, save=scratch.save

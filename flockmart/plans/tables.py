@@ -55,6 +55,8 @@ class Table:
         build: Computes the day's rows, without the surrogate key.
         schema: The stored columns, if ``build`` does not yield exactly those.
         surrogate_key: The dense key that is given out when a row is first stored, if any.
+        is_summary: The rows are few and costly to compute, so they are saved once before being
+            checked and written.
     """
 
     name: str
@@ -62,6 +64,7 @@ class Table:
     build: Callable[[Load], DataFrame]
     schema: StructType | None = None
     surrogate_key: str | None = None
+    is_summary: bool = False
 
 
 def _date_dim(load: Load) -> DataFrame:
@@ -112,7 +115,12 @@ def _church_fact(load: Load) -> DataFrame:
 
 DATE_DIM = Table("date_dim", ["date_key"], _date_dim)
 GEOGRAPHY_DIM = Table(
-    "geography_dim", ["state_province"], _geography_dim, schemas.GEOGRAPHY_DIM, "geography_key"
+    "geography_dim",
+    ["state_province"],
+    _geography_dim,
+    schemas.GEOGRAPHY_DIM,
+    "geography_key",
+    is_summary=True,
 )
 FAM_GEOGRAPHY_DIM = Table(
     "fam_geography_dim", ["fam_id"], _fam_geography_dim, schemas.FAM_GEOGRAPHY_DIM
@@ -123,7 +131,7 @@ PROCESS_TASK_DIM = Table(
     "process_task_dim", ASSIGNMENT_KEY, _process_task_dim, schemas.PROCESS_TASK_DIM, "process_key"
 )
 PERSON_FACT = Table("person_fact", ["person_key"], _person_fact, schemas.PERSON_FACT)
-CHURCH_FACT = Table("church_fact", ["date_key"], _church_fact)
+CHURCH_FACT = Table("church_fact", ["date_key"], _church_fact, is_summary=True)
 
 # The load order. Within a chain each dimension reads the one before it, and facts follow them all.
 DIMENSION_CHAINS = (
