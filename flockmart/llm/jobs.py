@@ -8,12 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockmart.functions.columns import named
-from flockmart.llm import mixing, packing, quality_rules, tokens, toxicity
+from flockmart.llm import (
+    language_id,
+    mixing,
+    packing,
+    quality_model,
+    quality_rules,
+    sharding,
+    tokens,
+    toxicity,
+    vector_search,
+)
 from flockmart.llm.labelled import in_fold
+from flockmart.llm.main_text import extract_main_text
 from flockmart.llm.near_duplicates import near_duplicates
+from flockmart.scratch import checkpoint
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+GOOD_FROM = 0.3
 TOXIC_FROM = 0.5
+NEIGHBOURS = 20
+QUERY_EVERY = 20
+SHARDS = 16
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -21,6 +37,27 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    extracted = extract_main_text(read_table(spark, sf_dir, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
+def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language and spans, learned without a held-out quarter of the documents."""
+    docs = read_table(spark, sf_dir, "documents").withColumn("held_out", in_fold(2, of=4))
+    model = language_id.fit_languages(docs.where("NOT held_out"))
+    identified = language_id.identify(docs, model)
+    return identified.select("doc_id", "held_out", "lang_pred", "score", *named(n_spans="size(spans)"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability of good quality, and whether it was held out from learning."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = quality_model.fit_quality(docs, _training_labels(spark, sf_dir))
+    return _predictions(quality_model.score_quality(docs, model), GOOD_FROM)
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's counts and distances, and whether the quality rules keep it."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "lang", "text")
@@ -29,8 +66,8 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, sf_dir: str) -> toxicity.ToxicityModel:
     """The toxicity classifier, fitted without the held-out fifth of the labels."""
-    labels = read_table(spark, sf_dir, "labels").where(~in_fold(0, of=5))
-    return toxicity.fit_toxicity(read_table(spark, sf_dir, "documents"), labels)
+    docs = read_table(spark, sf_dir, "documents")
+    return toxicity.fit_toxicity(docs, _training_labels(spark, sf_dir))
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -71,6 +108,32 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     return placed_pieces(read_table(spark, sf_dir, "documents"))
 
 
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's place in 16 shards of even bytes that keep equal texts together."""
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    measures = named(
+        size=F.length(content).cast("long") + 1,
+        text_crc32=F.crc32(content),
+        digest=F.unhex(F.md5(content)),
+    )
+    docs = checkpoint(read_table(spark, sf_dir, "documents").select("doc_id", *measures))
+    placement = sharding.assign_shards(docs, sharding.links_within_groups(docs, "digest"), SHARDS)
+    law, grown_shard = named(law="'bytes'", grown_shard="CAST(NULL AS INT)")
+    placed = docs.join(placement.drop("size"), "doc_id")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the highest inner product."""
+    vectors = checkpoint(vector_search.quantise(read_table(spark, sf_dir, "embeddings")))
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return vector_search.search(vector_search.build_index(vectors), queries, NEIGHBOURS)
+
+
+def _training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_table(spark, sf_dir, "labels").where(~in_fold(0, of=5))
+
+
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     held_out = in_fold(0, of=5)
