@@ -6,6 +6,8 @@ of a million members costs a million rows. Intermediate results go to ``scratch`
 lineage and lets a lost executor's work be redone from storage.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,20 +20,31 @@ from flockmart.scratch import Scratch
 TIES_PER_SLICE = 1_000
 _ITERATIONS_PER_SAVE = 5
 
+# So many edges fit into the memory of any task.
+FEW_EDGES = 500_000
+
 
-def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(
+    links: DataFrame, scratch: Scratch, finish: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """A ``component`` for each ``node`` that the two-column ``links`` tie to another node.
 
     Each pass shuffles the nodes by a hash, merges every node into the first one within two links
     of it, and goes on with the links between the merged nodes. A constant share of the nodes
     disappears each time, so even a long chain takes a logarithmic number of passes (local
     contraction; Łącki, Mirrokni and Włodarczyk, 2018). A component is named after one of its nodes.
+
+    Args:
+        finish: Gives ``node`` and ``component`` for at most ``FEW_EDGES`` edges in one step, which
+            saves the last passes.
     """
     merges = []
     edges, remaining = scratch.save_and_count(_both_ways(links.toDF("node", "other")))
-    while remaining:
+    while remaining > (FEW_EDGES if finish else 0):
         merges.append(scratch.save(_first_within_two_links(edges, seed=len(merges))))
         edges, remaining = scratch.save_and_count(_contracted(edges, merges[-1]))
+    if remaining:
+        merges.append(scratch.save(finish(edges)))
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
