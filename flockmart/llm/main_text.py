@@ -19,9 +19,9 @@ from flockmart.llm.html_blocks import HEADINGS, Block, Element, read_page
 from flockmart.llm.texts import as_text, over_texts
 
 # A block's score is this share of its own path's and the rest that of its surroundings.
-_OWN_SHARE = 0.3
+_OWN_SHARE = 0.25
 # What is left of a score that passes out of an element that only lays out the page.
-_DECAY = 0.3
+_DECAY = 0.25
 _LAYOUT_TAGS = {"div", "td", "center"}
 _PAGE_TAGS = {"", "html", "body"}
 _MAX_LINKED_SHARE = 0.7
@@ -52,14 +52,18 @@ def main_text(html: str, threshold: float = 0.55) -> str:
     fused = path_scores(blocks)
     around = _smoothed(elements, blocks, fused)
 
-    chosen, next_is_chosen = [], False
+    # A heading shares the fate of the chosen text or the links that it introduces.
+    chosen, before_text, before_links = [], False, False
     for block in reversed(blocks):
-        own, is_heading = fused[block.element.path], block.element.tag in HEADINGS
+        own, tag = fused[block.element.path], block.element.tag
+        is_links = own == 0 and block.linked_chars > 0
         score = _OWN_SHARE * own + (1 - _OWN_SHARE) * around[block.element]
-        next_is_chosen = (own > 0 and score >= threshold) or (is_heading and next_is_chosen)
-        if next_is_chosen:
+        is_text = score >= threshold and not is_links
+        if tag in HEADINGS:
+            is_text = before_text or is_text and (tag == "h1" or not before_links)
+        if is_text:
             chosen.append(block.text)
-            next_is_chosen = block.element.tag != "h1"
+        before_text, before_links = is_text and tag != "h1", is_links
     return "\n".join(reversed(chosen))
 
 
