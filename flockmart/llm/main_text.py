@@ -23,7 +23,7 @@ _OWN_SHARE = 0.25
 # What is left of a score that passes out of an element that only lays out the page.
 _DECAY = 0.25
 _LAYOUT_TAGS = {"div", "td", "center"}
-_PAGE_TAGS = {"", "html", "body"}
+_GRID_TAGS = {"", "html", "body", "tr"}
 _MAX_LINKED_SHARE = 0.7
 _PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？،؟।]")
 
@@ -133,9 +133,9 @@ def _smoothed(
         if element.tag == "article" or element.parent in in_story:
             in_story.add(element)
     for element in reversed(elements[1:]):
-        is_layout = element.tag in _LAYOUT_TAGS and element not in in_story
-        is_part = is_layout and (held[element] > 1 or element.parent.tag in _PAGE_TAGS)
-        fades = element.is_article and element.parent not in in_story or is_part
+        is_wrapper = held[element] == 1 and element.parent.tag not in _GRID_TAGS
+        is_part = element.is_article or element.tag in _LAYOUT_TAGS and not is_wrapper
+        fades = is_part and element.parent not in in_story
         gathered[element.parent] += gathered[element] * (_DECAY if fades else 1)
         held[element.parent] += held[element]
 
