@@ -88,15 +88,15 @@ def candidate_links(
     reach = forest.neighbours
 
     def scan_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head = tail = None
+        ends = None
         for batch in batches:
-            leaves = batch if tail is None else pa.concat_batches([tail, batch])
-            head = leaves[:reach] if head is None or len(head) < reach else head
-            tail = leaves[-reach:]
-            yield _neighbour_links(leaves, reach, least_agreeing)
-        for end in () if head is None else (head, tail):
-            end = end.append_column("other", pa.nulls(len(end), pa.int64()))
-            yield end.append_column("closeness", pa.nulls(len(end), pa.float64()))
+            ends = batch[:0] if ends is None else ends
+            yield _neighbour_links(pa.concat_batches([ends[-reach:], batch]), reach, least_agreeing)
+            seen = pa.concat_batches([ends, batch])
+            ends = pa.concat_batches([seen[:reach], seen[reach:][-reach:]])
+        if ends is not None:
+            ends = ends.append_column("other", pa.nulls(len(ends), pa.int64()))
+            yield ends.append_column("closeness", pa.nulls(len(ends), pa.float64()))
 
     def scan_ends(leaves: pa.Table) -> pa.Table:
         ordered = leaves.sort_by([(name, "ascending") for name in _LEAF_COLUMNS])
@@ -110,9 +110,9 @@ def candidate_links(
     ordered = leaves.select(_LEAF_COLUMNS).orderBy(_LEAF_COLUMNS)
     scanned = scratch.save(ordered.mapInArrow(scan_range, _SCAN_SCHEMA))
 
-    ends = scanned.where("other IS NULL").select(_LEAF_COLUMNS).distinct()
-    across = ends.groupBy(F.shiftright("root", 58)).applyInArrow(scan_ends, _SCAN_SCHEMA)
-    return scanned.where("other IS NOT NULL").union(scratch.save(across)).drop("root", "path")
+    ends = scanned.where("other IS NULL").select(_LEAF_COLUMNS)
+    across = ends.groupBy(F.shiftright("root", 60)).applyInArrow(scan_ends, _SCAN_SCHEMA)
+    return scanned.where("other IS NOT NULL").union(across).drop("root", "path")
 
 
 def _neighbour_links(leaves: pa.RecordBatch, reach: int, least_agreeing: float) -> pa.RecordBatch:

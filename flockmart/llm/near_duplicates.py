@@ -27,9 +27,9 @@ from flockmart.operators.graph import connected_components
 from flockmart.operators.joins import lookup, shuffle_partitions
 from flockmart.scratch import Scratch, checkpoint
 
-# A block aims at no more documents and shingles than this, which bounds a task's memory.
+# A block aims at no more documents and bytes than this, which bounds a task's memory.
 MAX_BLOCK_DOCS = 768
-MAX_BLOCK_SHINGLES = 750_000
+MAX_BLOCK_BYTES = 4 << 20
 
 # Smaller families are cut too, into a few blocks of this size, so that several tasks share them.
 MIN_BLOCK_DOCS = 64
@@ -68,12 +68,12 @@ def near_duplicates(
     with Scratch(docs.sparkSession) as scratch:
         signed = scratch.save(with_fields(texts, _signature(similarity, forest)).drop("text"))
         takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-        first = F.min(F.struct("doc_id", "n_shingles", "sketch", "roots")).alias("first")
+        first = F.min(F.struct("doc_id", "sketch", "roots")).alias("first")
         distinct = signed.where(takes_part).groupBy("digest").agg(first)
         distinct = scratch.save(distinct.select("digest", "first.*"))
 
         candidates = candidate_links(distinct, similarity.percent / 100, forest, scratch)
-        members = _family_members(texts, distinct, candidates, scratch)
+        members = _family_members(texts, candidates, scratch)
         linked = _exact_components(members, similarity, scratch)
 
         by_digest = distinct.join(linked, "doc_id", "left").select(
@@ -110,36 +110,39 @@ def _signature(similarity: Similarity, forest: Forest) -> Column:
     return over_texts(sign, "text", fields, slice_bytes=1 << 20)
 
 
-def _family_members(
-    texts: DataFrame, distinct: DataFrame, candidates: DataFrame, scratch: Scratch
-) -> DataFrame:
-    """The documents with a candidate: their ``family``, ``closeness``, size and text."""
-    families = connected_components(candidates.select("doc_id", "other"), scratch)
-    closeness = candidates.groupBy("doc_id").agg(*named(closeness="round(sum(closeness), 6)"))
-    suspects, _ = split_by_ids(texts, candidates)
-    return scratch.save(
-        one_per_id(suspects, F.xxhash64("text"))
-        .join(families.select(*named(doc_id="node", family="component")), "doc_id")
-        .join(closeness, "doc_id")
-        .join(distinct.groupBy("doc_id").agg(*named(size="max(n_shingles)")), "doc_id")
-    )
+def _components(links: DataFrame, scratch: Scratch) -> DataFrame:
+    def in_one_task(edges: pa.Table) -> pa.Table:
+        nodes, ends = np.unique([edges["node"], edges["other"]], return_inverse=True)
+        return pa.table({"node": nodes, "component": nodes[smallest_reachable(len(nodes), *ends)]})
 
+    def finish(few_edges: DataFrame) -> DataFrame:
+        return few_edges.coalesce(1).groupBy().applyInArrow(in_one_task, "node long, component long")
 
-def _in_blocks(members: DataFrame, key: str, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """The members with their ``block`` among those of their ``key``, and a row per key."""
+    return connected_components(links, scratch, finish)
 
-    def needed(total: str, per_block: int) -> Column:
-        return F.ceil(F.expr(total) / per_block)
 
-    blocks = F.greatest(
-        needed("count(*)", MAX_BLOCK_DOCS),
-        needed("sum(size)", MAX_BLOCK_SHINGLES),
-        F.least(needed("count(*)", MIN_BLOCK_DOCS), F.lit(_SPREAD_BLOCKS)),
+def _family_members(texts: DataFrame, candidates: DataFrame, scratch: Scratch) -> DataFrame:
+    """The documents that have a candidate, with their ``family``, ``closeness`` and text.
+
+    A document follows the smallest of the heads that the trees link it to. Only where the trees
+    disagree do heads have to be connected, so most families never enter the graph search.
+    """
+    votes = named(heads="collect_set(other)", head="min(other)", closeness="sum(closeness)")
+    members = scratch.save(candidates.groupBy("doc_id").agg(*votes))
+    merged = _components(members.select("head", F.explode("heads")), scratch).toDF("head", "merged")
+    families = lookup(members, merged, "head", "left", spread_by="doc_id").select(
+        "doc_id", "closeness", F.coalesce("merged", "head").alias("family")
     )
-    shape = named(blocks=blocks, pivot="max(struct(closeness, doc_id)).doc_id")
-    shapes = scratch.save(members.groupBy(key).agg(*shape))
-    placed = lookup(members, shapes, key, spread_by="doc_id")
-    return placed.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))), shapes
+    suspects, _ = split_by_ids(texts, members)
+    return scratch.save(one_per_id(suspects, F.xxhash64("text")).join(families, "doc_id"))
+
+
+def _blocks_needed(condition: str) -> Column:
+    """The number of blocks for the members of a family that meet a condition."""
+    docs = F.expr(f"count_if({condition})")
+    size = F.expr(f"sum(if({condition}, octet_length(text), 0))")
+    spread = F.least(docs / MIN_BLOCK_DOCS, F.lit(_SPREAD_BLOCKS))
+    return F.ceil(F.greatest(docs / MAX_BLOCK_DOCS, size / MAX_BLOCK_BYTES, spread))
 
 
 def _per_tile(rows: DataFrame, tile: list[str], compare: Callable, schema: str) -> DataFrame:
@@ -155,22 +158,25 @@ def _exact_components(members: DataFrame, similarity: Similarity, scratch: Scrat
         block = block.sort_by("doc_id")
         ids = block["doc_id"].to_numpy()
         group = ids[similarity.groups(block["text"])]
-        settled = group == group[np.searchsorted(ids, block["pivot"][0].as_py())]
-        block = block.select(["doc_id", "pivot", "blocks", "is_guest"])
+        settled = np.isin(group, group[ids == block["pivot"][0].as_py()])
+        block = block.select(["doc_id", "pivot", "block"])
         return block.append_column("group", [group]).append_column("settled", [settled])
 
-    placed, _ = _in_blocks(members, "family", scratch)
-    visited = F.explode(F.expr("if(doc_id = pivot, sequence(0, blocks - 1), array(block))"))
-    visits = placed.withColumn("visited", visited).withColumn("is_guest", F.expr("visited <> block"))
-    schema = "doc_id long, pivot long, blocks long, is_guest boolean, group long, settled boolean"
-    in_block = scratch.save(_per_tile(visits, ["family", "visited"], group_block, schema))
+    shape = named(blocks=_blocks_needed("true"), pivot="max(struct(closeness, doc_id)).doc_id")
+    large = scratch.save(members.groupBy("family").agg(*shape).where("blocks > 1"))
+    own_block = "array(pmod(xxhash64(doc_id), coalesce(blocks, 1)))"
+    blocked = lookup(members, large, "family", "left", spread_by="doc_id").withColumn(
+        "block", F.expr(f"explode(if(doc_id = pivot, sequence(0, blocks - 1), {own_block}))")
+    )
+    schema = "doc_id long, pivot long, block long, group long, settled boolean"
+    in_block = scratch.save(_per_tile(blocked, ["family", "block"], group_block, schema))
 
-    groups = in_block.where("NOT is_guest")
-    of_large = members.join(groups.where("blocks > 1").drop("pivot", "blocks"), "doc_id")
-    by_pivot = in_block.where("doc_id = pivot AND blocks > 1").select("pivot", "group")
+    groups = in_block.where("block = 0 OR doc_id <> pivot")
+    of_large = members.join(groups.where("pivot IS NOT NULL"), "doc_id")
+    by_pivot = in_block.where("doc_id = pivot").select("pivot", "group")
     links = by_pivot.union(_links_of_unsettled(scratch.save(of_large), similarity, scratch))
 
-    merged = scratch.save(connected_components(links, scratch))
+    merged = scratch.save(_components(links, scratch))
     smallest = merged.groupBy("component").agg(*named(smallest="min(node)"))
     merged = lookup(merged, smallest, "component", spread_by="node")
     renamed = groups.join(merged.select(*named(group="node"), "smallest"), "group", "left")
@@ -186,18 +192,13 @@ def _links_of_unsettled(members: DataFrame, similarity: Similarity, scratch: Scr
         left, right = links[:, links[0] != links[1]]
         return pa.table({"left": left, "right": right})
 
-    sided = members.withColumn("side", F.concat_ws(":", "family", "settled"))
-    placed, shapes = _in_blocks(sided, "side", scratch)
-    counts = named(
-        open_blocks="sum(if(endswith(side, 'false'), blocks, 0))", all_blocks="sum(blocks)"
-    )
-    family = F.substring_index("side", ":", 1).cast("long").alias("family")
-    grids = shapes.groupBy(family).agg(*counts).where("open_blocks > 0")
+    counts = named(open=_blocks_needed("NOT settled"), closed=_blocks_needed("settled"))
+    grids = scratch.save(members.groupBy("family").agg(*counts).where("open > 0"))
 
     # The unsettled blocks are numbered first. They meet every block; the others meet only them.
-    own = F.expr("block + if(settled, open_blocks, 0)")
-    met = F.explode(F.expr("sequence(0, if(settled, open_blocks, all_blocks) - 1)"))
-    meetings = lookup(placed, grids, "family", spread_by="doc_id").withColumn("met", met)
+    own = F.expr("if(settled, open + pmod(xxhash64(doc_id), closed), pmod(xxhash64(doc_id), open))")
+    met = F.expr("explode(sequence(0, if(settled, open, open + closed) - 1))")
+    meetings = lookup(members, grids, "family", spread_by="doc_id").withColumn("met", met)
     corners = named(low=F.least(own, "met"), high=F.greatest(own, "met"))
     tiles = meetings.where(own != F.col("met")).select("family", *corners, "group", "text")
     return _per_tile(tiles, ["family", "low", "high"], join_groups, "left long, right long")
