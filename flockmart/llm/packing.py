@@ -55,22 +55,26 @@ def pack(pieces: DataFrame, limits: Limits = Limits(), *, pool_size: int = 4096)
     that exceeds a limit by itself gets a sequence of its own, and a tie goes to the sequence
     opened first. No pieces give no rows.
     """
-    length = F.coalesce(F.col("length"), F.lit(0))
     # Every piece starts as a sequence of its own; a packed sequence keeps its first piece's id.
-    start = {"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")}
-    alone = checkpoint(pieces.withColumns(start))
-    short = alone.where(length < limits.tokens)
-    pools = max(math.ceil(short.count() / pool_size), 1)
+    start = named(
+        row=F.struct("*"),
+        length="CAST(coalesce(length, 0) AS BIGINT)",
+        sequence_id=F.monotonically_increasing_id(),
+        offset="0L",
+    )
+    alone = checkpoint(pieces.drop("sequence_id", "offset").select(start))
+    is_short = F.col("length") < limits.tokens
+    pools = max(math.ceil(alone.where(is_short).count() / pool_size), 1)
 
     def pack_pool(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("length", "descending"), ("sequence_id", "ascending")])
-        opener, offset = best_fit(pool["length"].fill_null(0).to_numpy(), limits)
-        for name, values in (("sequence_id", pool["sequence_id"].take(opener)), ("offset", [offset])):
-            pool = pool.set_column(pool.schema.get_field_index(name), name, values)
-        return pool
+        opener, offset = best_fit(pool["length"].to_numpy(), limits)
+        places = pool["sequence_id"].take(opener), offset
+        return pa.table([pool["row"], pool["length"], *places], pool.column_names)
 
-    pooled = short.groupBy(F.pmod(F.xxhash64("sequence_id"), pools))
-    return pooled.applyInArrow(pack_pool, alone.schema).union(alone.where(length >= limits.tokens))
+    pooled = alone.where(is_short).groupBy(F.pmod(F.xxhash64("sequence_id"), pools))
+    packed = pooled.applyInArrow(pack_pool, alone.schema).union(alone.where(~is_short))
+    return packed.select("row.*", "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
@@ -86,7 +90,8 @@ def sequences(packed: DataFrame) -> DataFrame:
 
 def best_fit(lengths: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarray]:
     """Place pieces in the given order: for each, the piece that opened its sequence, and where."""
-    capacity = np.array([limits.tokens, limits.documents, limits.attention_share * limits.tokens**2])
+    attention = limits.attention_share * limits.tokens**2
+    capacity = np.array([limits.tokens, limits.documents, attention])
     weights = np.array(limits.weights) / capacity**2
     needs = np.column_stack([lengths, np.ones(len(lengths)), np.square(lengths, dtype=float)])
     room = np.repeat(capacity[:, None], len(lengths), axis=1).astype(float)
