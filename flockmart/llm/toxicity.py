@@ -18,7 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockmart.functions.columns import named
-from flockmart.llm.arrays import binary_array, flat_bytes, reduce_groups, rows_as_lists, run_starts
+from flockmart.llm.arrays import (
+    binary_array,
+    bounds_of,
+    flat_bytes,
+    reduce_groups,
+    rows_as_lists,
+    run_starts,
+)
 from flockmart.llm.frames import unused_name, with_fields
 from flockmart.llm.labelled import MAX_TRAINING_ROWS, labelled_sample
 from flockmart.llm.texts import Words, as_text, matches, over_texts, slice_bounds
@@ -41,8 +48,22 @@ _WORD_EDGES = "!\"#%&'()*+,-./:;<=>?[\\]^_`{|}~¡¿«»‘’“”„…"
 
 _STEM_LENGTHS = (5, 7)
 _NEAR_WORDS = 5
+_PASSAGE_WORDS = 200
 _FOLDS = 5
-_FEATURES = 20
+
+# The features in their order. Each lexicon, and the best of all three, gives the first three.
+_PER_LEXICON = ("peak", "density", "strongest")
+FEATURES = (
+    *(f"{terms}_{what}" for terms in ("given", "words", "stems", "any") for what in _PER_LEXICON),
+    "second_person",
+    "obfuscated",
+    "obfuscated_terms",
+    "capitals",
+    "exclamations",
+    "punctuation",
+    "near_second_person",
+    "log_words",
+)
 
 
 @dataclass(frozen=True)
@@ -107,7 +128,8 @@ def fit_toxicity(
     with Scratch(docs.sparkSession) as scratch:
         # Copies of a text share a fold, or they would vouch for each other's words.
         fold = F.pmod(F.xxhash64("text"), _FOLDS).cast("int")
-        sample = scratch.save(labelled_sample(docs, labels, label, max_rows).withColumn("fold", fold))
+        sample = labelled_sample(docs, labels, label, max_rows)
+        sample = scratch.save(sample.withColumn("fold", fold))
         sizes = dict(sample.groupBy("label").count().collect())
         prior = sizes.get(1, 0) / max(sum(sizes.values()), 1)
         if len(sizes) < 2:
@@ -137,8 +159,8 @@ def text_features(texts: pa.Array, lexicons: Lexicons) -> np.ndarray:
 
     features = []
     for weights in (given, learned, by_stem, np.max([given, learned, by_stem], axis=0)):
-        total = words.total(weights)
-        features += [total, total / n_words, words.total(weights, np.maximum)]
+        density = words.total(weights) / n_words
+        features += [_peak(words, weights), density, words.total(weights, np.maximum)]
 
     listed = given + learned + by_stem > 0
     addressing = _weights(plain, dict.fromkeys(SECOND_PERSON, 1.0)) > 0
@@ -159,9 +181,9 @@ def _plain_spelling(words: pa.Array) -> pa.Array:
 
 
 def _stems(plain: pa.Array, length: int) -> pa.Array:
-    """The first ``length`` characters of each word; null for a shorter one."""
-    long_enough = pc.greater_equal(pc.utf8_length(plain), length)
-    return pc.if_else(long_enough, pc.utf8_slice_codeunits(plain, 0, length), None)
+    """The first ``length`` characters of each word; null unless an ending follows them."""
+    has_ending = pc.greater(pc.utf8_length(plain), length)
+    return pc.if_else(has_ending, pc.utf8_slice_codeunits(plain, 0, length), None)
 
 
 def _weights(terms: pa.Array, lexicon: dict[str, float]) -> np.ndarray:
@@ -169,6 +191,17 @@ def _weights(terms: pa.Array, lexicon: dict[str, float]) -> np.ndarray:
     return np.array([*lexicon.values(), 0.0])[places.to_numpy()]
 
 
+def _peak(words: Words, weights: np.ndarray) -> np.ndarray:
+    """Per text, the most weight in any one passage; unlike a sum, it does not grow with length."""
+    places = np.flatnonzero((weights > 0)[words.codes])
+    of_text = np.searchsorted(places, words.bounds)
+    ends = np.minimum(places + _PASSAGE_WORDS, np.repeat(words.bounds[1:], np.diff(of_text)))
+    # Whole numbers add up exactly, so the other texts of the slice cannot disturb the result.
+    before = bounds_of((weights[words.codes[places]] * 1e6).astype(np.int64))
+    in_passage = before[np.searchsorted(places, ends)] - before[:-1]
+    return reduce_groups(in_passage, of_text, np.maximum) / 1e6
+
+
 def _count_near(words: Words, these: np.ndarray, those: np.ndarray) -> np.ndarray:
     """Per text, how many of ``these`` words stand within a few words of one of ``those``."""
     places, others = np.flatnonzero(these[words.codes]), np.flatnonzero(those[words.codes])
@@ -219,8 +252,9 @@ def _count_terms(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def _lexicons(evidence: list, given: dict, prior: float, without: int | None = None) -> Lexicons:
     """Keep the terms whose texts are toxic too often for chance, leaving one fold out."""
     lexicons = Lexicons(given, {}, {})
+    folds = [fold for fold in range(_FOLDS) if fold != without]
     for row in evidence:
-        toxic, texts = (sum(n for f, n in enumerate(c) if f != without) for c in (row.toxic, row.all))
+        toxic, texts = (sum(counts[fold] for fold in folds) for counts in (row.toxic, row.all))
         share = (toxic + 3 * prior) / (texts + 3)
         weight = (share - prior) / (1 - prior)
         if weight > 0.45:
@@ -230,7 +264,7 @@ def _lexicons(evidence: list, given: dict, prior: float, without: int | None = N
 
 def _cross_fitted_features(sample: DataFrame, without_fold: list[Lexicons]) -> DataFrame:
     def features(texts: pa.Array, folds: pa.Array) -> pa.Array:
-        matrix = np.zeros((len(texts), _FEATURES))
+        matrix = np.zeros((len(texts), len(FEATURES)))
         for fold, lexicons in enumerate(without_fold):
             rows = np.flatnonzero(folds.to_numpy() == fold)
             of_fold = texts.take(rows)
@@ -254,6 +288,7 @@ def _with_probability(
 
 def _calibrate(unseen: DataFrame) -> IsotonicRegressionModel:
     """A few light points on the diagonal keep the raw probability where no text says otherwise."""
-    diagonal = unseen.sparkSession.range(11).select(*named(raw="id / 10", label="id / 10", n="0.2D"))
+    points = named(raw="id / 10", label="id / 10", n="0.2D")
+    diagonal = unseen.sparkSession.range(11, numPartitions=1).select(points)
     seen = unseen.groupBy("raw").agg(*named(label="avg(label)", n="CAST(count(*) AS DOUBLE)"))
     return IsotonicRegression(featuresCol="raw", weightCol="n").fit(seen.union(diagonal))
