@@ -47,8 +47,8 @@ def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language and spans, learned without a held-out quarter of the documents."""
     docs = read_table(spark, sf_dir, "documents").withColumn("held_out", in_fold(2, of=4))
     model = language_id.fit_languages(docs.where("NOT held_out"))
-    identified = language_id.identify(docs, model)
-    return identified.select("doc_id", "held_out", "lang_pred", "score", *named(n_spans="size(spans)"))
+    identified = language_id.identify(docs, model).withColumn("n_spans", F.size("spans"))
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "n_spans")
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -73,7 +73,7 @@ _UNSEEN_SHARE = 0.02
 _MAX_WORD_EVIDENCE = 6.0
 _RULED_OUT = -1e4
 
-_RESULT = "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
+_RESULT = "lang_pred string, score double, spans array<struct<start long, end long, lang string>>"
 
 
 @dataclass(frozen=True)
@@ -104,7 +104,8 @@ def fit_languages(
                     totals[lang.as_py()] += _cell_counts(Words(texts[start:end]))
         for lang, uses in totals.items():
             cells = np.flatnonzero(uses)
-            yield pa.record_batch({"lang": pa.repeat(lang, len(cells)), "cell": cells, "n": uses[cells]})
+            counts = {"lang": pa.repeat(lang, len(cells)), "cell": cells, "n": uses[cells]}
+            yield pa.record_batch(counts)
 
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     partial = labelled.mapInArrow(count, "lang string, cell long, n double")
@@ -242,5 +243,6 @@ def _label(texts: pa.Array, model: LanguageModel, switch_penalty: float) -> pa.A
 def _characters_before(words: Words, byte: np.ndarray, text: np.ndarray) -> np.ndarray:
     """Turn places in the bytes of all texts into places in the characters of each."""
     continuations = np.flatnonzero(words.data >> 6 == 0b10)
-    place, origin = (at - np.searchsorted(continuations, at) for at in (byte, words.text_bounds[text]))
+    both = np.array([words.text_bounds[text], byte])
+    origin, place = both - np.searchsorted(continuations, both)
     return place - origin

@@ -135,7 +135,7 @@ def _neighbour_links(leaves: pa.RecordBatch, reach: int, least_agreeing: float)
 
     first = smallest_reachable(len(ids), np.concatenate(lefts), np.concatenate(rights))
     linked = np.flatnonzero(closeness)
-    no_leaf = {"root": pa.nulls(len(linked), pa.int64()), "path": pa.nulls(len(linked), pa.binary())}
+    no_leaf = {name: pa.nulls(len(linked), leaves[name].type) for name in ("root", "path")}
     links = {"doc_id": ids[linked], "other": ids[first[linked]], "closeness": closeness[linked]}
     return pa.record_batch(no_leaf | links)
 

@@ -116,7 +116,8 @@ def _components(links: DataFrame, scratch: Scratch) -> DataFrame:
         return pa.table({"node": nodes, "component": nodes[smallest_reachable(len(nodes), *ends)]})
 
     def finish(few_edges: DataFrame) -> DataFrame:
-        return few_edges.coalesce(1).groupBy().applyInArrow(in_one_task, "node long, component long")
+        together = few_edges.coalesce(1).groupBy()
+        return together.applyInArrow(in_one_task, "node long, component long")
 
     return connected_components(links, scratch, finish)
 

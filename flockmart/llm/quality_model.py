@@ -89,7 +89,8 @@ def measure(texts: pa.Array) -> np.ndarray:
     triples = (hashes[:-2] * 9 + hashes[1:-1] * 3 + hashes[2:])[whole]
 
     line_breaks_before = np.searchsorted(np.flatnonzero(words.data == ord("\n")), words.starts)
-    of_line = np.append(np.flatnonzero(run_starts(line_breaks_before) | run_starts(text)), len(text))
+    opens_line = run_starts(line_breaks_before) | run_starts(text)
+    of_line = np.append(np.flatnonzero(opens_line), len(text))
     place_in_line = (np.arange(len(text)) - of_line[group_numbers(of_line)]).astype(np.uint64)
     lines = reduce_groups(scramble(hashes + place_in_line), of_line)
     lines_of_text = np.searchsorted(of_line, words.bounds)

@@ -50,7 +50,7 @@ def assign_shards(
     with Scratch(nodes.sparkSession) as scratch:
         size = named(size="CAST(coalesce(max(size), 0) AS BIGINT)")
         sized = scratch.save(nodes.where("doc_id IS NOT NULL").groupBy("doc_id").agg(*size))
-        both_ways = "inline(array(struct(a AS doc_id, b AS other), struct(b AS doc_id, a AS other)))"
+        both_ways = "stack(2, a, b, b, a) AS (doc_id, other)"
         edges = scratch.save(links.toDF("a", "b").where("a <> b").selectExpr(both_ways).distinct())
         ends = scratch.save(edges.select("doc_id").distinct())
 
@@ -125,16 +125,17 @@ def _propagate(
 ) -> tuple[DataFrame, np.ndarray]:
     """Move documents towards their neighbours until no more moves are granted."""
     hot = hot_keys(edges, "doc_id", "other")
-    route = ["shard", "goal", "lot"]
+    route, lots_per_pair = ["shard", "goal", "lot"], max(_LOTS // len(loads) ** 2, 1)
     for number in range(max_passes):
         told = lookup(edges, placed.drop("size"), "doc_id", spread_by="other", hot=hot)
-        asking = scratch.save(_with_requests(placed, told, number, max(_LOTS // len(loads) ** 2, 1)))
+        asking = scratch.save(_with_requests(placed, told, number, lots_per_pair))
         totals = named(size="sum(size)", gain="avg(gain)")
         lots = asking.where("gain > 0").groupBy(route).agg(*totals).collect()
         if not (granted := grant(lots, loads, quota)):
             break
         routes = [(lot.shard, lot.goal, lot.lot, True) for lot in granted]
-        permits = placed.sparkSession.createDataFrame(routes, "shard int, goal int, lot long, go boolean")
+        schema = "shard int, goal int, lot long, go boolean"
+        permits = placed.sparkSession.createDataFrame(routes, schema)
         moved = asking.join(F.broadcast(permits), route, "left").withColumn(
             "shard", F.expr("if(go AND gain > 0, goal, shard)")
         )
@@ -154,7 +155,8 @@ def _with_requests(placed: DataFrame, told: DataFrame, number: int, lots: int) -
     votes = told.groupBy("other", "shard").agg(*named(links="count(*)", leader=F.min(rank)))
     toss = F.xxhash64("other", "shard", F.lit(number)).alias("toss")
     options = F.collect_list(F.struct("links", toss, "shard", "leader")).alias("options")
-    offered = placed.join(votes.groupBy(F.col("other").alias("doc_id")).agg(options), "doc_id", "left")
+    choices = votes.groupBy(F.col("other").alias("doc_id")).agg(options)
+    offered = placed.join(choices, "doc_id", "left")
 
     def best(condition: Callable[[Column], Column]) -> Column:
         return F.array_max(F.filter("options", condition))
@@ -177,14 +179,14 @@ def _fill(nodes: DataFrame, loads: np.ndarray, scratch: Scratch) -> tuple[DataFr
     """
     mean = nodes.agg(F.avg("size")).first()[0] or 0
     tier = sum((F.col("size") <= multiple * mean).cast("int") for multiple in _TIER_SIZES)
-    lined_up = scratch.save(
-        running_total(nodes.withColumn("tier", tier), "tier", F.xxhash64("doc_id"), F.col("size"), "at")
-    )
+    tiered, order = nodes.withColumn("tier", tier), F.xxhash64("doc_id")
+    lined_up = scratch.save(running_total(tiered, "tier", order, F.col("size"), "at"))
     placed = lined_up.select("doc_id", "size", F.lit(0).alias("shard")).limit(0)
     for number, amount in sorted(lined_up.groupBy("tier").sum("size").collect()):
         cuts = F.lit(np.cumsum(_lacking(loads, amount))[:-1].tolist())
         shard = F.size(F.filter(cuts, lambda cut: cut <= F.col("at") + F.col("size") / 2))
-        dealt = lined_up.where(F.col("tier") == number).select("doc_id", "size", shard.alias("shard"))
+        of_tier = lined_up.where(F.col("tier") == number)
+        dealt = of_tier.select("doc_id", "size", shard.alias("shard"))
         added = dict(dealt.groupBy("shard").sum("size").collect())
         loads = loads + [added.get(shard, 0) for shard in range(len(loads))]
         placed = placed.union(dealt)
