@@ -6,7 +6,8 @@ the tree's leaves from left to right, and those with the longest common prefix a
 
 The depth adapts to the region: a document's candidates are those below the deepest node that it
 shares with a given number of others. In a sparse region that is everything under the root, and in
-a crowded one it is a small subtree, so the work per document is bounded.
+a crowded one it is a small subtree, so the work per document is bounded. Regions under one root
+also meet at their borders, which connects two crowds that resemble each other.
 """
 
 from collections.abc import Iterator
@@ -143,7 +144,7 @@ def _neighbour_links(leaves: pa.RecordBatch, reach: int, least_agreeing: float)
 def _prefix_neighbours(
     roots: np.ndarray, paths: np.ndarray, reach: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of sorted leaves of which one lies in the other's region, nearest first."""
+    """The pairs of sorted leaves that are adjacent, or of which one lies in the other's region."""
     if len(roots) < 2:
         return
     changed = np.unpackbits(paths[1:] ^ paths[:-1], axis=1)
@@ -156,6 +157,7 @@ def _prefix_neighbours(
 
     common = adjacent
     for gap in range(1, min(reach + 1, len(roots))):
-        left = np.flatnonzero(common >= np.minimum(depth[:-gap], depth[gap:]))
+        needed = np.minimum(depth[:-gap], depth[gap:]) if gap > 1 else 0
+        left = np.flatnonzero(common >= needed)
         yield left, left + gap
         common = np.minimum(common[:-1], adjacent[gap:])

@@ -63,6 +63,7 @@ def test_threshold_chains_and_odd_and_long_texts(spark):
 
 def test_crowded_families_in_small_blocks_and_ranges(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(module, "MAX_BLOCK_DOCS", 20)
+    monkeypatch.setattr("flockmart.operators.graph.FEW_EDGES", 10)
     original, shared = prose("original", 150), prose("shared", 60)
     loose = [edited(original, 1 + n % 8, n) for n in range(240)]
     outliers = [edited(text, 3, text) for text in loose[7::8]]
@@ -72,6 +73,13 @@ def test_crowded_families_in_small_blocks_and_ranges(spark, as_if_large, monkeyp
         assert rows_of(near_duplicates(documents(spark, texts))) == brute_force(texts)
 
 
+def test_two_tight_crowds_that_resemble_each_other_are_one_group(spark):
+    original = prose("crowd", 20_000)
+    texts = [f"{text} {n}" for text in (original, edited(original, 450, 1)) for n in range(30)]
+    kept = near_duplicates(documents(spark, texts)).where("kept")
+    assert rows_of(kept.select("doc_id")) == [(0,)]
+
+
 def test_neighbours_meet_although_every_leaf_has_a_range_of_its_own(spark, as_if_large):
     texts = [prose(1), edited(prose(1), 1, 1)]
     with settings(spark, {"spark.sql.shuffle.partitions": 16}):
