@@ -8,12 +8,14 @@ salt, a hash sends a row to the same place when a lost task is run again.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flockmart.functions.columns import named
+from flockmart.scratch import checkpoint
+
 # Hot keys are spotted in a sample. A key that is missed costs time and never rows.
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 3
-MAX_HOT_KEYS = 1_000
 
-# Where both sides repeat a key, the work grows with the square, so far fewer rows make it hot.
+# Where both sides repeat a key, the work grows with the square, so a task gets only so many rows.
 HOT_ROWS_IN_PAIRING = 2_000
 
 _SALT = "_salt"
@@ -35,23 +37,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jconf.numShufflePartitions()
 
 
-def hot_keys(rows: DataFrame, key: str, spread_by: str, min_rows: int | None = None) -> list:
-    """The commonest values of ``key``, null included, that are too frequent for one task.
+def hot_keys(rows: DataFrame, key: str, spread_by: str) -> list:
+    """All values of ``key``, null included, with about half of a task's fair share or more.
 
-    These have about ``min_rows`` rows or more; by default, half of a task's fair share. The sample
-    is drawn by hashing ``spread_by``. Spark pushes that test below earlier shuffles, so looking
-    costs little more than a scan.
+    There cannot be more of them than twice the number of tasks. The sample is drawn by hashing
+    ``spread_by``. Spark pushes that test below earlier shuffles, so looking costs little more
+    than a scan.
     """
     if is_small(rows):
         return []
     sample = rows.where(F.hash(spread_by) < int((SAMPLE_FRACTION - 0.5) * 2**32))
     counts = sample.groupBy(key).count()
-    if min_rows is None:
-        limit = counts.agg(F.sum("count")).scalar() / (2 * shuffle_partitions(rows.sparkSession))
-    else:
-        limit = F.lit(min_rows * SAMPLE_FRACTION)
+    limit = counts.agg(F.sum("count")).scalar() / (2 * shuffle_partitions(rows.sparkSession))
     frequent = counts.where(F.col("count") >= F.greatest(limit, F.lit(MIN_SAMPLED_ROWS)))
-    return [row[key] for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    return [row[key] for row in sorted(frequent.collect(), key=lambda row: -row["count"])]
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows`` for a join that needs no shuffle if they are known to be small."""
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def lookup(
@@ -75,32 +79,42 @@ def lookup(
         hot = hot_keys(rows, key, spread_by)
     if not hot:
         return rows.join(table, key, how)
-    dealt, repeated = _salted(rows, key, spread_by, hot, []), _salted(table, key, key, [], hot)
-    return dealt.join(repeated, [key, _SALT], how).drop(_SALT)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.col(key).isNull() & (None in hot))
+    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    dealt = rows.withColumn(_SALT, _one_of(salts, spread_by))
+    return dealt.join(table.withColumn(_SALT, _each_of(salts)), [key, _SALT], how).drop(_SALT)
 
 
 def pair_up(
     left: DataFrame, right: DataFrame, key: str, *, spread_by: tuple[str, str]
 ) -> DataFrame:
-    """An inner join in which a key may be hot on either side or on both."""
-    hot_left = hot_keys(left, key, spread_by[0], HOT_ROWS_IN_PAIRING)
-    hot_right = hot_keys(right, key, spread_by[1], HOT_ROWS_IN_PAIRING)
-    hot_right = [value for value in hot_right if value not in hot_left]
-    if not hot_left and not hot_right:
+    """An inner join in which any number of keys may be hot, on either side or on both.
+
+    Even a small input can give a huge result, so the rows of every key are counted. Each side of
+    a hot key is cut into parts, and every part of one side meets every part of the other.
+    """
+    tasks = shuffle_partitions(left.sparkSession)
+    sides = left.select(key, *named(_left="true")).union(right.select(key, F.lit(False)))
+    parts = f"least(ceil(count_if({{}}) / {HOT_ROWS_IN_PAIRING}), {tasks})"
+    grid = named(_rows=parts.format("_left"), _columns=parts.format("NOT _left"))
+    hot = checkpoint(sides.dropna().groupBy(key).agg(*grid).where("_rows * _columns > 1"))
+    if hot.isEmpty():
         return left.join(right, key)
-    left = _salted(left, key, spread_by[0], hot_left, hot_right)
-    right = _salted(right, key, spread_by[1], hot_right, hot_left)
-    return left.join(right, [key, _SALT]).drop(_SALT)
+
+    def in_cells(rows: DataFrame, by: str, own: str, other: str) -> DataFrame:
+        sized = lookup(rows, hot, key, "left", spread_by=by).fillna(1, ["_rows", "_columns"])
+        placed = sized.withColumn(own, _one_of(F.col(own), by))
+        # The number of tasks is given, or Spark would merge them for their small input.
+        return placed.withColumn(other, _each_of(F.col(other))).repartition(tasks, *hot.columns)
+
+    left = in_cells(left, spread_by[0], "_rows", "_columns")
+    right = in_cells(right, spread_by[1], "_columns", "_rows")
+    return left.join(right.hint("merge"), hot.columns).drop("_rows", "_columns")
 
 
-def _salted(rows: DataFrame, key: str, spread_by: str, deal: list, repeat: list) -> DataFrame:
-    """Give the rows of the ``deal`` keys one salt each, and those of the ``repeat`` keys all."""
+def _one_of(count: Column, spread_by: str) -> Column:
+    return F.pmod(F.xxhash64(spread_by), count)
 
-    def among(values: list) -> Column:
-        return F.coalesce(F.col(key).isin(values), F.col(key).isNull() & (None in values))
 
-    salts = shuffle_partitions(rows.sparkSession)
-    salt = F.when(among(deal), F.pmod(F.xxhash64(spread_by), salts)).otherwise(0)
-    if repeat:
-        salt = F.explode(F.sequence(salt, F.when(among(repeat), salts - 1).otherwise(salt)))
-    return rows.withColumn(_SALT, salt)
+def _each_of(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))

@@ -127,10 +127,21 @@ def test_pairing_equals_a_plain_join_whichever_side_is_hot(spark):
     left = side("a", both=20, left=20, right=2, neither=2)
     right = side("b", both=20, left=2, right=20, neither=1)
     paired = pair_up(left, right, "key", spread_by=("a", "b"))
-    assert "_salt" in plan_of(paired)
+    assert "_columns" in plan_of(paired)
     assert rows_of(paired) == rows_of(left.join(right, "key"))
 
 
+@pytest.mark.parametrize(("keys", "copies"), [(1, 100), (1_200, 16)])
+def test_pairing_splits_every_hot_key_even_of_a_small_input(spark, monkeypatch, keys, copies):
+    monkeypatch.setattr("flockmart.operators.joins.HOT_ROWS_IN_PAIRING", 3)
+    rows = spark.range(keys * copies).selectExpr(f"id % {keys} AS key", "id")
+    assert is_small(rows)
+    paired = pair_up(rows.toDF("key", "a"), rows.toDF("key", "b"), "key", spread_by=("a", "b"))
+    placed = paired.withColumn("task", F.spark_partition_id()).groupBy("key")
+    per_key = placed.agg(F.count("*"), F.count_distinct("task") > 1)
+    assert rows_of(per_key) == [(key, copies**2, True) for key in range(keys)]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_split_timeline_equals_plain_windows(skewed):
     rows, timeline = skewed.dropna(subset=["key"]), Timeline("key", "id")
