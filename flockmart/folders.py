@@ -35,6 +35,13 @@ class Folder:
     def create_empty_file(self, name: str) -> None:
         self._files.create(self._location.suffix(f"/{name}"), False).close()
 
+    def move(self, name: str, other: Folder) -> None:
+        """Move an entry into another folder of the same file system, replacing nothing."""
+        self._files.mkdirs(other._location)
+        places = (folder._location.suffix(f"/{name}") for folder in (self, other))
+        if other.has(name) or not self._files.rename(*places):
+            raise OSError(f"could not move {self.path_of(name)} into {other.path}")
+
     def set_modified(self, name: str, epoch_millis: int) -> None:
         self._files.setTimes(self._location.suffix(f"/{name}"), epoch_millis, -1)
 

@@ -1,12 +1,18 @@
 """CSV exports that lose nothing: every value reads back as it was written."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flockmart.sources.versions import VersionedFolder
+from flockmart.errors import MissingTableError
+from flockmart.folders import Folder, OwnFolder
+
+# The file that says an export is whole, and the names that Spark gives to the files with its rows.
+_COMPLETE = "_SUCCESS"
+_PART = re.compile(r"part-\d+-[0-9a-f-]{36}-c\d+\.csv")
 
 # Standard CSV: quotes are doubled, and blanks and backslashes mean nothing special.
 _DIALECT = {
@@ -24,16 +30,24 @@ _DIALECT = {
 
 
 def export_csv(rows: DataFrame, folder: str) -> str:
-    """Write ``rows`` as CSV files with a header each, and return the path that holds them.
+    """Write ``rows`` into ``folder`` as CSV files with a header each, and return its path.
 
-    Null is an unquoted empty field and empty text a quoted one. The files go to a new subfolder,
-    which takes the place of the earlier export once it is complete.
+    Null is an unquoted empty field and empty text a quoted one. The files are written out of sight
+    and then take the place of the earlier export; ``_SUCCESS`` is absent while they do. The earlier
+    files are kept in a ``_superseded`` subfolder, which readers skip. Other files are left alone.
     """
-    exports = VersionedFolder(rows.sparkSession, folder)
-    with exports.staging() as version:
-        rows.write.options(**_DIALECT, nullValue="", emptyValue='""').csv(version.path)
-        exports.publish(version)
-    return version.path
+    target = Folder(rows.sparkSession, folder)
+    staging, superseded = OwnFolder(target, "_staging"), OwnFolder(target, "_superseded")
+    try:
+        rows.write.options(**_DIALECT, nullValue="", emptyValue='""').csv(staging.path)
+        for name in filter(target.has, [_COMPLETE, *_parts(target)]):
+            target.move(name, superseded)
+        for name in _parts(staging):
+            staging.move(name, target)
+        target.create_empty_file(_COMPLETE)
+    finally:
+        staging.remove()
+    return target.path
 
 
 def export_matching(rows: DataFrame, column: str, value: object, folder: str) -> str:
@@ -43,9 +57,16 @@ def export_matching(rows: DataFrame, column: str, value: object, folder: str) ->
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows of a folder's current export. A wrong header or a malformed row is an error."""
+    export = Folder(spark, folder)
+    if not export.has(_COMPLETE):
+        raise MissingTableError(f"there is no complete export in {folder}")
     # Spark reads quoted empty text as null too, unless null has a spelling that no value shares.
     never_written = uuid4().hex
     reader = spark.read.schema(schema).options(
         **_DIALECT, nullValue=never_written, multiLine=True, enforceSchema=False, mode="FAILFAST"
     )
-    return reader.csv(VersionedFolder(spark, folder).current())
+    return reader.csv(export.path, pathGlobFilter="part-*.csv")
+
+
+def _parts(folder: Folder) -> list[str]:
+    return list(filter(_PART.fullmatch, folder.names()))

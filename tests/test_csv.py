@@ -4,6 +4,10 @@ from datetime import date, datetime
 from itertools import product
 from pathlib import Path
 
+import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
 from flockmart.sources.csv import export_csv, export_matching, read_export
 from tests.support import rows_of
 
@@ -32,4 +36,18 @@ def test_a_filtered_export_takes_the_place_of_the_earlier_one(spark, tmp_path):
     rows = spark.createDataFrame(statuses, "id int, status string")
     export_csv(rows, tmp_path)
     export_matching(rows, "status", "Active", tmp_path)
-    assert rows_of(read_export(spark, tmp_path, rows.schema)) == [(1, "Active")]
+    for recursive in (False, True):
+        reader = spark.read.options(header=True, recursiveFileLookup=recursive)
+        plain = reader.csv(str(tmp_path), rows.schema)
+        assert rows_of(plain) == [(1, "Active")]
+
+
+def test_other_files_survive_and_a_failed_export_changes_nothing(spark, tmp_path):
+    rows, foreign = spark.range(2), tmp_path / "someone-elses.csv"
+    foreign.write_text("not ours")
+    export_csv(rows, tmp_path)
+    before = sorted(tmp_path.iterdir())
+    with pytest.raises((PySparkException, Py4JJavaError), match="on purpose"):
+        export_csv(rows.selectExpr("string(raise_error('on purpose'))"), tmp_path)
+    assert sorted(tmp_path.iterdir()) == before and foreign.read_text() == "not ours"
+    assert rows_of(read_export(spark, tmp_path, rows.schema)) == [(0,), (1,)]
