@@ -29,6 +29,17 @@ class KeyViolationError(FlockmartError):
         self.repeated_keys = repeated_keys
 
 
+class RepeatedKeyError(FlockmartError):
+    """A table cannot be merged into, because it holds a key more than once itself."""
+
+    def __init__(self, table: str, keys: list[str], repeated_keys: int):
+        super().__init__(f"{table} holds {repeated_keys} keys ({', '.join(keys)}) more than once")
+
+
+class RuleViolationError(FlockmartError):
+    """A load was refused because source rows break its column rules."""
+
+
 class LoadError(FlockmartError):
     """A load stopped at one table. Earlier tables are stored and later ones untouched."""
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from flockmart.functions.columns import quoted
 from flockmart.operators.conform import project_supplied
-from flockmart.operators.joins import is_small
+from flockmart.operators.joins import broadcast_if_small, is_small
+from flockmart.scratch import Save
 
 OUTCOME = "_outcome"
 OUTCOMES = ("inserted", "updated", "kept")
@@ -27,10 +28,31 @@ def upsert_with_outcome(target: DataFrame, batch: DataFrame, keys: list[str]) ->
         return _merge(target, batch, keys)
 
     # A few corrections to a large table: the rows that they do not touch need no shuffle.
-    batch_keys = F.broadcast(batch.select(*keys))
-    touched = target.join(batch_keys, keys, "left_semi").select(*target.columns)
-    untouched = target.join(batch_keys, keys, "left_anti").withColumn(OUTCOME, F.lit("kept"))
-    return _merge(touched, batch, keys).unionByName(untouched)
+    untouched = _by_keys(target, batch, keys, "left_anti").withColumn(OUTCOME, F.lit("kept"))
+    return _merge(touched_rows(target, batch, keys), batch, keys).unionByName(untouched)
+
+
+def touched_rows(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of ``target`` whose key is in ``batch``; a small batch causes no shuffle."""
+    return _by_keys(target, batch, keys, "left_semi")
+
+
+def untouched_rows(target: DataFrame, batch: DataFrame, keys: list[str], save: Save) -> DataFrame:
+    """The rows of ``target`` whose key is not in ``batch``.
+
+    Whole rows are shuffled only if both the batch and what it leaves are large: where a large
+    batch replaces nearly everything, the few keys that remain are worked out first.
+    """
+    if is_small(batch):
+        return _by_keys(target, batch, keys, "left_anti")
+    remaining = save(target.select(*keys).join(batch.select(*keys), keys, "left_anti"))
+    return touched_rows(target, remaining, keys)
+
+
+def _by_keys(target: DataFrame, batch: DataFrame, keys: list[str], how: str) -> DataFrame:
+    same_key = " AND ".join(f"stored.{key} <=> batch.{key}" for key in map(quoted, keys))
+    batch_keys = broadcast_if_small(batch.select(*keys)).alias("batch")
+    return target.alias("stored").join(batch_keys, F.expr(same_key), how)
 
 
 def _merge(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:

@@ -6,13 +6,17 @@ import copy
 import logging
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flockmart.operators.conform import project_supplied
+from flockmart.operators.conform import project_supplied, union_by_name
 from flockmart.operators.keys import require_unique_keys
 
 log = logging.getLogger(__name__)
@@ -38,11 +42,12 @@ class WriteReport:
     updated: int = 0
     kept: int = 0
     skipped: int = 0
+    deleted: int = 0
 
     def __str__(self) -> str:
         return (
             f"{self.table}: {self.inserted} inserted, {self.updated} updated, "
-            f"{self.kept} kept, {self.skipped} skipped"
+            f"{self.kept} kept, {self.skipped} skipped, {self.deleted} deleted"
         )
 
 
@@ -83,9 +88,14 @@ class Store(Source):
     reads the batch once more; ``keys_checked`` skips it where the caller has just made it.
     """
 
+    def read_days(self, table: str, column: str, first: date, last: date) -> DataFrame:
+        """The rows whose date ``column`` lies from ``first`` to ``last``."""
+        return self.read(table).where(F.col(column).between(first, last))
+
     def replace(self, table: str, rows: DataFrame) -> WriteReport:
         """Make ``rows`` the table's content. They may be computed from the table itself."""
-        return _logged(self._create(table, rows, []))
+        with self._batch(rows) as batch:
+            return _logged(self._create(table, batch, []))
 
     def create_if_absent(self, table: str, rows: DataFrame) -> WriteReport:
         """Store ``rows`` as a new table, and leave an existing one alone."""
@@ -95,28 +105,37 @@ class Store(Source):
         """Add all rows, repeated ones too."""
         if not self.exists(table):
             return self.replace(table, rows)
-        return _logged(self._append(table, project_supplied(rows, self.schema(table))))
+        with self._batch(project_supplied(rows, self.schema(table))) as batch:
+            return _logged(self._append(table, batch))
 
     def insert_missing(
         self, table: str, rows: DataFrame, keys: list[str], *, keys_checked: bool = False
     ) -> WriteReport:
         """Add the rows whose key is not stored yet. Stored rows never change."""
-        if not keys_checked:
-            require_unique_keys(rows, keys)
-        if not self.exists(table):
-            return _logged(self._create(table, rows, keys))
-        rows = project_supplied(rows, self.schema(table))
-        return _logged(self._insert_missing(table, rows, keys))
+        return self._keyed_write(self._insert_missing, table, rows, keys, keys_checked)
 
     def upsert(
         self, table: str, rows: DataFrame, keys: list[str], *, keys_checked: bool = False
     ) -> WriteReport:
         """Replace the supplied columns of matching rows, even by null, and add the other rows."""
-        if not keys_checked:
-            require_unique_keys(rows, keys)
-        if not self.exists(table):
-            return _logged(self._create(table, rows, keys))
-        return _logged(self._upsert(table, project_supplied(rows, self.schema(table)), keys))
+        return self._keyed_write(self._upsert, table, rows, keys, keys_checked)
+
+    def delete(self, table: str, values: DataFrame) -> WriteReport:
+        """Remove the rows that have one of the single-column ``values`` in the column so named."""
+        wanted = project_supplied(values, self.schema(table)).dropna().distinct()
+        with self._batch(wanted) as batch:
+            return _logged(self._delete(table, batch, *batch.columns))
+
+    def add_columns(self, table: str, rows: DataFrame) -> None:
+        """Give a table the columns of ``rows`` that it lacks. Its stored rows hold null there."""
+        lacking = rows.drop(*self.schema(table).names)
+        if lacking.columns:
+            log.info("%s: adding %s", table, ", ".join(lacking.columns))
+            self._add_columns(table, lacking.limit(0))
+
+    def purge(self, table: str) -> list[str]:
+        """Remove the older copies of a table that this store wrote, and list those of others."""
+        return []
 
     def row_count(self, table: str) -> int:
         """The number of rows that a reader finds now; 0 for an absent table."""
@@ -126,6 +145,24 @@ class Store(Source):
     def schema(self, table: str) -> StructType:
         """The columns of a stored table."""
 
+    @contextmanager
+    def _batch(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """The rows of one write, in the form in which this store wants to read them."""
+        yield rows
+
+    def _keyed_write(
+        self, write: Callable, table: str, rows: DataFrame, keys: list[str], keys_checked: bool
+    ) -> WriteReport:
+        with self._batch(rows) as batch:
+            if not keys_checked:
+                require_unique_keys(batch, keys)
+            if not self.exists(table):
+                return _logged(self._create(table, batch, keys))
+            return _logged(write(table, project_supplied(batch, self.schema(table)), keys))
+
+    def _add_columns(self, table: str, no_rows: DataFrame) -> None:
+        self.replace(table, union_by_name(self.read(table), no_rows))
+
     @abstractmethod
     def _create(self, table: str, rows: DataFrame, keys: list[str]) -> WriteReport:
         """Store ``rows`` as the whole table; ``keys`` are the columns it will be matched on."""
@@ -142,6 +179,10 @@ class Store(Source):
     def _upsert(self, table: str, rows: DataFrame, keys: list[str]) -> WriteReport:
         """Merge a checked batch into an existing table."""
 
+    @abstractmethod
+    def _delete(self, table: str, values: DataFrame, column: str) -> WriteReport:
+        """Remove the rows with one of the distinct ``values`` from an existing table."""
+
 
 def _logged(report: WriteReport) -> WriteReport:
     log.info("%s", report)

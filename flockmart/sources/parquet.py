@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flockmart.errors import MissingTableError
-from flockmart.folders import Folder
+from flockmart.folders import Folder, OwnFolder
 from flockmart.functions.columns import named
 from flockmart.operators.conform import fill_unsupplied
-from flockmart.operators.merge import OUTCOME, OUTCOMES, upsert_with_outcome
-from flockmart.scratch import new_folder
+from flockmart.operators.joins import lookup
+from flockmart.operators.merge import OUTCOME, OUTCOMES, untouched_rows, upsert_with_outcome
+from flockmart.scratch import Scratch, new_folder
 from flockmart.sources.base import Source, Store, WriteReport, plain_name
 from flockmart.sources.versions import VersionedFolder
 
@@ -52,6 +54,8 @@ class ParquetStore(Store):
         self._folders: dict[str, VersionedFolder] = {}
         # Reading a schema takes a Spark job, so the last one of each table is kept with its path.
         self._schemas: dict[str, tuple[str, StructType]] = {}
+        # Per subfolder and date column: each of its files, with the first and last day in it.
+        self._spans: dict[tuple[str, str], list[tuple[str, date, date]]] = {}
 
     def folder(self, table: str) -> VersionedFolder:
         """The folder of a table, which tells other tools where its current files are."""
@@ -67,9 +71,28 @@ class ParquetStore(Store):
         paths = self.folder(table).current()
         return self.spark.read.schema(self._schema_at(table, paths[0])).parquet(*paths)
 
+    def read_days(self, table: str, column: str, first: date, last: date) -> DataFrame:
+        """Opens only the files that hold such days. A file's days are looked up once."""
+        paths, reader = self.folder(table).current(), self.spark.read.schema(self.schema(table))
+        unseen = {path.split("/")[-1]: path for path in paths if (path, column) not in self._spans}
+        if unseen:
+            days = reader.parquet(*unseen.values()).select("_metadata.file_path", column).dropna()
+            spans = days.groupBy("file_path").agg(F.min(column), F.max(column)).collect()
+            self._spans.update({(path, column): [] for path in unseen.values()})
+            for address, *span in spans:
+                *_, version, name = address.split("/")
+                self._spans[unseen[version], column].append((f"{unseen[version]}/{name}", *span))
+        known = (span for path in paths for span in self._spans[path, column])
+        files = [file for file, start, end in known if start <= last and first <= end]
+        return reader.parquet(*files).where(F.col(column).between(first, last))
+
     def schema(self, table: str) -> StructType:
         return self._schema_at(table, self.folder(table).current()[0])
 
+    def purge(self, table: str) -> list[str]:
+        self.folder(table).remove_own_history()
+        return self.folder(table).unused()
+
     def _schema_at(self, table: str, path: str) -> StructType:
         known_path, schema = self._schemas.get(table, (None, None))
         if known_path != path:
@@ -95,35 +118,65 @@ class ParquetStore(Store):
         return self._write(table, counted.where("_stored IS NULL"), counts, adds=True)
 
     def _upsert(self, table: str, rows: DataFrame, keys: list[str]) -> WriteReport:
+        if rows.columns == self.schema(table).names:
+            return self._upsert_whole_rows(table, rows, keys)
         counts = Observation()
         per_outcome = {name: f"count(if({OUTCOME} = '{name}', 1, NULL))" for name in OUTCOMES}
         merged = upsert_with_outcome(self.read(table), rows, keys)
         counted = merged.observe(counts, *named(**per_outcome))
         return self._write(table, counted.drop(OUTCOME), counts)
 
+    def _upsert_whole_rows(self, table: str, rows: DataFrame, keys: list[str]) -> WriteReport:
+        """Stage the batch as it is, then add the stored rows whose key is not among the staged."""
+        stored = self.read(table)
+        with self.folder(table).staging() as version, Scratch(self.spark) as scratch:
+            supplied = _add_files(rows, version)
+            staged = self.spark.read.schema(rows.schema).parquet(version.path)
+            kept = _add_files(untouched_rows(stored, staged, keys, scratch.save), version)
+            updated = stored.count() - kept
+            self._publish(table, version, rows.schema)
+        return WriteReport(table, inserted=supplied - updated, updated=updated, kept=kept)
+
+    def _delete(self, table: str, values: DataFrame, column: str) -> WriteReport:
+        stored = self.read(table)
+        before = stored.count()
+        rest = lookup(stored, values, column, "left_anti", spread_by=stored.columns[0])
+        kept = self._create(table, rest.select(stored.columns), []).inserted
+        return WriteReport(table, kept=kept, deleted=before - kept)
+
     def _write(
         self, table: str, rows: DataFrame, counts: Observation, *, adds: bool = False
     ) -> WriteReport:
-        """Stage, audit and publish ``rows``, which fill ``counts`` as they are written."""
+        """Stage and publish ``rows``, which fill ``counts`` as they are written."""
         if adds:
             rows = fill_unsupplied(rows, self.schema(table))
-        folder = self.folder(table)
-        with folder.staging(adds=adds) as version:
+        with self.folder(table).staging(adds=adds) as version:
             rows.write.parquet(version.path)
             report = WriteReport(table, **counts.get)
-            if self._audit:
-                self._audit(table, self.spark.read.schema(rows.schema).parquet(version.path))
             if report.inserted or not adds:
-                folder.publish(version)
-            if not adds:
-                self._schemas[table] = version.path, rows.schema
+                self._publish(table, version, rows.schema, adds=adds)
         return report
 
+    def _publish(
+        self, table: str, version: OwnFolder, schema: StructType, *, adds: bool = False
+    ) -> None:
+        if self._audit:
+            self._audit(table, self.spark.read.schema(schema).parquet(version.path))
+        self.folder(table).publish(version)
+        if not adds:
+            self._schemas[table] = version.path, schema
+
 
 def trial_store(spark: SparkSession) -> ParquetStore:
     """An empty store in a folder of its own under Spark's shared checkpoint folder."""
     return ParquetStore(spark, new_folder(spark, "warehouse").path)
 
 
+def _add_files(rows: DataFrame, version: OwnFolder) -> int:
+    counts = Observation()
+    rows.observe(counts, *named(rows="count(*)")).write.mode("append").parquet(version.path)
+    return counts.get["rows"]
+
+
 def _relative_path(namespace: str, table: str) -> str:
     return f"{namespace}/{plain_name(table)}" if namespace else plain_name(table)

@@ -26,6 +26,8 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
         self._written: list[OwnFolder] = []
+        # A marker is never taken back, so each has to be looked for only until it is found.
+        self._marked: set[str] = set()
 
     def exists(self) -> bool:
         return self._last_number() > 0
@@ -67,15 +69,23 @@ class VersionedFolder:
             raise ConcurrentWriteError(f"another writer has changed {self._folder.path}")
         in_use = self.current() if last_number and self._written else []
         version.create_empty_file(MARKER)
-        for outdated in [old for old in self._written if old.path not in in_use]:
+        self._remove_own(keep=in_use)
+        self._written.append(version)
+
+    def remove_own_history(self) -> None:
+        """Remove the superseded subfolders that this object wrote, whoever may still read them."""
+        self._remove_own(keep=self.current())
+
+    def _remove_own(self, keep: list[str]) -> None:
+        for outdated in [old for old in self._written if old.path not in keep]:
             self._written.remove(outdated)
             outdated.remove()
-        self._written.append(version)
 
     def _published(self) -> Iterator[str]:
         """The names of the visible subfolders, newest first."""
-        for name in reversed(self._folder.names()):
-            if _VERSION.fullmatch(name) and self._folder.has(f"{name}/{MARKER}"):
+        for name in filter(_VERSION.fullmatch, reversed(self._folder.names())):
+            if name in self._marked or self._folder.has(f"{name}/{MARKER}"):
+                self._marked.add(name)
                 yield name
 
     def _last_number(self) -> int:

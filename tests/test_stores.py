@@ -11,7 +11,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from flockmart import schemas
-from flockmart.errors import ConcurrentWriteError, KeyViolationError, MissingTableError, SchemaError
+from flockmart.errors import (
+    ConcurrentWriteError,
+    KeyViolationError,
+    MissingTableError,
+    RepeatedKeyError,
+    SchemaError,
+)
 from flockmart.sources.base import WriteReport
 from flockmart.sources.catalog import CatalogSource
 from flockmart.sources.database import Database, embedded_database
@@ -104,6 +110,58 @@ def test_a_table_can_be_replaced_by_rows_computed_from_it(any_store, pairs):
     assert rows_of(any_store.read("t")) == [("A",)]
 
 
+def test_deleting_compares_exactly(any_store, pairs):
+    any_store.upsert("t", pairs(("1", "a"), ("1 ", "b"), ("2", "c")), ["id"])
+    doomed = pairs(("1", ""), ("1", ""), ("3", ""), (None, "")).select("id")
+    assert any_store.delete("t", doomed) == WriteReport("t", kept=2, deleted=1)
+    assert rows_of(any_store.read("t")) == [("1 ", "b"), ("2", "c")]
+
+
+def test_added_columns_are_null_in_stored_rows_and_the_key_stays_enforced(store, jdbc, pairs):
+    wider = pairs(("2", "b")).selectExpr("*", "0.5D AS share", "TIMESTAMP_NTZ '2024-01-15' AS at")
+    for target in (store, jdbc):
+        target.upsert("t", pairs(("1", "a")), ["id"])
+        target.add_columns("t", wider)
+        target.append("t", wider)
+        assert rows_of(target.read("t")) == [("1", "a", None, None), *rows_of(wider)]
+    assert jdbc.enforces_key("t", ["id"])
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        jdbc.append("t", wider)
+
+
+def test_someone_elses_table_keeps_its_types_and_gets_a_key(spark, database, jdbc, pairs):
+    with database.transaction(spark) as transaction:
+        columns = '"n" DECIMAL(18, 0), "v" VARCHAR(3), "id" VARCHAR(9)'
+        transaction.execute(f"CREATE TABLE {jdbc.full_name('t')} ({columns})")
+    jdbc.append("t", pairs(("1", "a"), ("twice", "b"), ("twice", "b")))
+    batch = pairs(("1", None), ("2", "new")).withColumn("n", F.lit(7))
+    with pytest.raises(RepeatedKeyError, match='"north"."t" holds 1 keys'):
+        jdbc.upsert("t", batch, ["id"])
+    assert not jdbc.enforces_key("t", ["id"])
+
+    jdbc.delete("t", pairs(("twice", "")).select("id"))
+    assert jdbc.upsert("t", batch, ["id"]) == WriteReport("t", inserted=1, updated=1)
+    with pytest.raises(Py4JJavaError, match="truncation"):
+        jdbc.upsert("t", pairs(("2", "too long")), ["id"])
+    assert jdbc.enforces_key("t", ["id"])
+    assert jdbc.read("t").dtypes[0] == ("n", "decimal(18,0)")
+    assert rows_of(jdbc.read("t")) == [(7, None, "1"), (7, "new", "2")]
+    assert database_tables(jdbc) == [("t",)]
+
+
+def test_a_batch_for_a_database_is_computed_once(spark, jdbc):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint", useArrow=False)
+    def counted(number):
+        computed.add(1)
+        return number
+
+    for _ in range(2):
+        jdbc.upsert("t", spark.range(10).select(counted("id").alias("id")), ["id"])
+    assert computed.value == 20
+
+
 def test_namespaces_are_kept_apart(any_store, pairs):
     any_store.within("a_b").append("t", pairs(("1", "a")))
     assert any_store.within("a_b").exists("t")
@@ -194,6 +252,15 @@ def test_postgres_merges_with_on_conflict():
     assert postgres.merge("target", "staged", schema, schema.names).endswith("DO NOTHING")
 
 
+def test_postgres_stages_in_the_types_of_the_target():
+    postgres, name = dialect_of("jdbc:postgresql://host/db"), schemas.USER_TYPE["name"]
+    assert postgres.create_like("staged", "target", {"id": 's."id"'}) == (
+        'CREATE TABLE staged ("id") AS SELECT s."id" FROM target s WITH NO DATA'
+    )
+    assert postgres.converted(name, "uuid") == 'CAST(s."name" AS uuid)'
+    assert postgres.converted(name, "varchar") == 's."name"'
+
+
 def test_connection_properties_are_not_printed():
     # This password is made up for the test.
     assert "not-real" not in repr(Database("jdbc:derby:x", {"password": "not-real"}))
