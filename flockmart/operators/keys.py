@@ -60,17 +60,18 @@ def new_keys(
     surrogate_key: str,
     stored: DataFrame | None = None,
     *,
+    taken: int = 0,
     save: Save = checkpoint,
 ) -> DataFrame:
     """Surrogate keys for the natural keys of ``rows`` that ``stored`` does not hold yet.
 
-    They follow the stored maximum without gaps, in the order of the natural key. The same pass
-    checks ``rows``, and raises :class:`KeyViolationError` for a null or repeated natural key.
+    They follow the stored maximum, or ``taken`` if that is higher, without gaps and in the order
+    of the natural key. The same pass checks ``rows``, and raises :class:`KeyViolationError` for a
+    null or repeated natural key.
     """
     unseen = _rows_per_key(rows, natural_key)
-    highest = 0
     if stored is not None:
-        highest = stored.agg(F.max(surrogate_key)).first()[0] or 0
+        taken = max(taken, stored.agg(F.max(surrogate_key)).first()[0] or 0)
         matched = unseen.join(stored.select(*natural_key, surrogate_key), natural_key, "left")
         unseen = matched.where(f"{quoted(surrogate_key)} IS NULL OR _rows > 1").drop(surrogate_key)
 
@@ -80,7 +81,7 @@ def new_keys(
         _raise_on_faults(natural_key, faults.get)
         return saved
 
-    return number_rows(unseen, natural_key, surrogate_key, start=highest + 1, save=check_and_save)
+    return number_rows(unseen, natural_key, surrogate_key, start=taken + 1, save=check_and_save)
 
 
 def stable_keys(
@@ -89,13 +90,14 @@ def stable_keys(
     surrogate_key: str,
     stored: DataFrame | None = None,
     *,
+    taken: int = 0,
     save: Save = checkpoint,
 ) -> DataFrame:
     """``rows`` with a surrogate key: the stored one if there is one, otherwise a new one.
 
     Only the new natural keys are sorted and saved; the other columns are joined to them.
     """
-    key_map = new_keys(rows, natural_key, surrogate_key, stored, save=save)
+    key_map = new_keys(rows, natural_key, surrogate_key, stored, taken=taken, save=save)
     if stored is not None:
         key_map = key_map.unionByName(stored.select(*natural_key, surrogate_key))
     return rows.join(key_map, natural_key, "left")

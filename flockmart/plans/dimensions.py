@@ -137,13 +137,7 @@ def assigned_pairs(task_assignee: DataFrame) -> DataFrame:
 
 def process_tasks(process: DataFrame, task: DataFrame) -> DataFrame:
     """The tasks of known processes, with the process's columns and both durations in hours."""
-    processes = process.withColumnRenamed("id", "process_id").withColumn(
-        "process_duration", hours_between("process_actual_starttime", "process_actual_endtime")
-    )
-    tasks = task.withColumnRenamed("id", "task_id").withColumn(
-        "task_duration", hours_between("task_actual_startdate", "task_actual_enddate")
-    )
-    return lookup(tasks, processes, "process_id", spread_by="task_id")
+    return lookup(_tasks(task), _processes(process), "process_id", spread_by="task_id")
 
 
 def assignments(process: DataFrame, task: DataFrame, task_assignee: DataFrame) -> DataFrame:
@@ -153,9 +147,20 @@ def assignments(process: DataFrame, task: DataFrame, task_assignee: DataFrame) -
 
 
 def process_task_dim(
-    process: DataFrame, task: DataFrame, task_assignee: DataFrame, load_date: date
+    pairs: DataFrame, process: DataFrame, task: DataFrame, load_date: date
 ) -> DataFrame:
-    """The assignments, stamped with the day on which they were loaded."""
-    day = F.lit(load_date)
-    stamps = {"load_date": day, "updated_at": day}
-    return assignments(process, task, task_assignee).withColumns(stamps)
+    """Keyed ``pairs`` of task and assignee, with the columns of process and task and the day."""
+    with_process = lookup(pairs, _processes(process), "process_id", spread_by="process_key")
+    tasks = _tasks(task).drop("process_id")
+    rows = lookup(with_process, tasks, "task_id", spread_by="followup_user")
+    return rows.withColumns(dict.fromkeys(["load_date", "updated_at"], F.lit(load_date)))
+
+
+def _processes(process: DataFrame) -> DataFrame:
+    duration = hours_between("process_actual_starttime", "process_actual_endtime")
+    return process.withColumnRenamed("id", "process_id").withColumn("process_duration", duration)
+
+
+def _tasks(task: DataFrame) -> DataFrame:
+    duration = hours_between("task_actual_startdate", "task_actual_enddate")
+    return task.withColumnRenamed("id", "task_id").withColumn("task_duration", duration)

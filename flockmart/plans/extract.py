@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,12 @@ class Extract:
         """
         return _CurrentExtract(self, through)
 
+    def replacing(self, tables: dict[str, DataFrame]) -> Extract:
+        """The same source with other rows for some of its tables."""
+        changed = copy.copy(self)
+        changed._tables = self._tables | tables
+        return changed
+
     def _read(self, table: str) -> DataFrame:
         try:
             rows = project(self.source.read(table), SOURCE_SCHEMAS[table])

@@ -8,17 +8,26 @@ from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flockmart.defaults import BASE_DATE, LAST_EXTRACT_DATE
 from flockmart.errors import LoadError
-from flockmart.operators.changes import without_deletions
+from flockmart.operators.changes import newest_per_key, without_deletions
+from flockmart.operators.conform import union_by_name
 from flockmart.plans import facts, kpis, loads
+from flockmart.plans.erasure import erase_people
 from flockmart.plans.extract import Extract
 from flockmart.plans.key_map import KeyMap
 from flockmart.plans.tables import MEMBERSHIP, STAR, LoadOptions
-from flockmart.plans.totals import control_totals, foreign_key_report
-from flockmart.scratch import new_folder
-from flockmart.sources.base import Store, WriteReport
+from flockmart.plans.totals import (
+    control_totals,
+    foreign_key_report,
+    load_totals,
+    quarantine_totals,
+)
+from flockmart.quality.constraints import SOURCE_RULES
+from flockmart.scratch import checkpoint, new_folder
+from flockmart.sources.base import Store
 from flockmart.sources.parquet import ParquetSource, ParquetStore, trial_store
 
 _CONCURRENT = LoadOptions(concurrent=True)
@@ -89,13 +98,29 @@ def daily_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = _loaded(spark, sf_dir, STAR, _CONCURRENT)
     source = ParquetSource(spark, sf_dir)
     reports = loads.daily_load(source, warehouse, "", LAST_EXTRACT_DATE, options=_CONCURRENT)
-    reports.append(WriteReport("date_dim", kept=warehouse.row_count("date_dim")))
-    return control_totals(
-        warehouse,
-        inserted_rows={report.table: report.inserted for report in reports},
-        updated_rows={report.table: report.updated for report in reports},
-        kept_rows={report.table: report.kept for report in reports},
-    )
+    return load_totals(warehouse, reports)
+
+
+def validated_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the first and the daily load with column rules, quarantining the rows that break them."""
+    source, warehouse = ParquetSource(spark, sf_dir), trial_store(spark)
+    options, results = LoadOptions(concurrent=True, rules=SOURCE_RULES), []
+    for load, day in ((loads.initial_load, BASE_DATE), (loads.daily_load, LAST_EXTRACT_DATE)):
+        load(source, warehouse, "", day, options=options)
+        held = [quarantine_totals(warehouse, f"{table}_quarantine", day) for table in SOURCE_RULES]
+        totals = union_by_name(control_totals(warehouse), *held)
+        results.append(checkpoint(totals.select(F.lit(day).alias("load_date"), "*")))
+    return union_by_name(*results)
+
+
+def person_erasure(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Erase the people who were removed at the source from a warehouse that is up to date."""
+    source, warehouse = ParquetSource(spark, sf_dir), _loaded(spark, sf_dir, STAR, _CONCURRENT)
+    loads.daily_load(source, warehouse, "", LAST_EXTRACT_DATE, options=_CONCURRENT)
+    removed = newest_per_key(Extract(source)["person_changes"], ["id"]).where("is_deleted")
+    reports = erase_people(warehouse, "", LAST_EXTRACT_DATE, removed.select("id"))
+    erased = dict.fromkeys(STAR, 0) | {report.table: report.deleted for report in reports}
+    return control_totals(warehouse, erased_rows=erased)
 
 
 def fam_dim_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ a finished one again changes nothing.
 import logging
 from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date, timedelta
 from threading import Event
 
@@ -15,11 +16,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flockmart.errors import FlockmartError, LoadError
-from flockmart.operators.conform import project, union_by_name
+from flockmart.errors import FlockmartError, LoadError, RuleViolationError
+from flockmart.operators.conform import project
 from flockmart.operators.keys import stable_keys
+from flockmart.plans.erasure import highest_retired_key, without_erased
 from flockmart.plans.extract import Extract
 from flockmart.plans.tables import (
+    CHURCH_FACT,
     DAILY,
     DIMENSION_CHAINS,
     FACTS,
@@ -29,6 +32,7 @@ from flockmart.plans.tables import (
     LoadOptions,
     Table,
 )
+from flockmart.quality.constraints import with_failed_rules
 from flockmart.scratch import Scratch
 from flockmart.sources.base import Source, Store, WriteReport
 
@@ -50,7 +54,8 @@ def initial_load(
 ) -> list[WriteReport]:
     """Fill a namespace of the warehouse from the base tables of the same source namespace.
 
-    Rows are appended, leaving out those that an earlier attempt has stored.
+    Rows are appended, leaving out those that an earlier attempt has stored. Only the day's
+    snapshot is taken afresh.
     """
     warehouse = target.within(namespace)
     with Scratch(source.spark) as scratch:
@@ -68,7 +73,7 @@ def daily_load(
     tables: Collection[str] = DAILY,
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> list[WriteReport]:
-    """Merge the current source into the warehouse and add the day's snapshot.
+    """Merge the source as extracted up to ``load_date`` in, and add that day's snapshot.
 
     Every row is rebuilt, because ages and member counts change without the row being edited.
     Stored rows keep their keys, and those that have left the source stay as they are.
@@ -76,7 +81,7 @@ def daily_load(
     warehouse = target.within(namespace)
     with Scratch(source.spark) as scratch:
         extract = Extract(source.within(namespace), scratch)
-        load = Load(extract.current(), warehouse, load_date, options)
+        load = Load(extract.current(through=load_date), warehouse, load_date, options)
         return _run(load, tables, warehouse.upsert)
 
 
@@ -120,6 +125,7 @@ def _run(load: Load, names: Collection[str], write: KeyedWrite) -> list[WriteRep
     unknown = set(names) - set(TABLE_NAMES)
     if unknown:
         raise ValueError(f"unknown warehouse tables: {', '.join(sorted(unknown))}")
+    load, quarantines = _screened(load)
     reports, failed = {}, Event()
 
     def load_in_order(tables: Sequence[Table]) -> None:
@@ -140,7 +146,24 @@ def _run(load: Load, names: Collection[str], write: KeyedWrite) -> list[WriteRep
         for chain in DIMENSION_CHAINS:
             load_in_order(chain)
     load_in_order(FACTS)
-    return [reports[name] for name in TABLE_NAMES if name in reports]
+    return [reports[name] for name in TABLE_NAMES if name in reports] + quarantines
+
+
+def _screened(load: Load) -> tuple[Load, list[WriteReport]]:
+    """The load without the source rows that break its rules, and what was quarantined."""
+    accepted, reports = {}, []
+    for table, rules in load.options.rules.items():
+        judged = with_failed_rules(load.extract[table], rules)
+        faulty = judged.where("failed_rules <> ''").withColumn("load_date", F.lit(load.day))
+        if table == "person":
+            faulty = without_erased(faulty, "id", load.warehouse, spread_by="id")
+        if not load.options.refuses_violations:
+            quarantine = f"{table}_quarantine"
+            reports.append(load.warehouse.insert_missing(quarantine, faulty, ["id", "load_date"]))
+        elif first := faulty.select("id", "failed_rules").first():
+            raise RuleViolationError(f"{table} {first.id} breaks {first.failed_rules}")
+        accepted[table] = judged.where("failed_rules = ''").drop("failed_rules")
+    return replace(load, extract=load.extract.replacing(accepted)), reports
 
 
 def _concurrently(spark: SparkSession, work: Callable, items: Sequence) -> None:
@@ -155,24 +178,20 @@ def _concurrently(spark: SparkSession, work: Callable, items: Sequence) -> None:
 def _load_table(load: Load, table: Table, write: KeyedWrite) -> WriteReport:
     warehouse = load.warehouse
     stored = warehouse.read(table.name) if warehouse.exists(table.name) else None
-    rows = table.build(load)
+    rows, key = table.build(load), table.natural_key
+    if table.person_column:
+        rows = without_erased(rows, table.person_column, warehouse, spread_by=key[0])
     with Scratch(warehouse.spark) as scratch:
-        if table.is_summary:
+        if table.is_summary or table.widen:
             rows = scratch.save(rows)
         if table.surrogate_key:
-            rows = stable_keys(
-                rows, table.natural_key, table.surrogate_key, stored, save=scratch.save
-            )
+            numbering = {"taken": highest_retired_key(warehouse, table.name), "save": scratch.save}
+            rows = stable_keys(rows, key, table.surrogate_key, stored, **numbering)
+        if table.widen:
+            rows = table.widen(load, rows)
         if table.schema:
             rows = project(rows, table.schema)
         if stored is not None:
-            _make_room(warehouse, table.name, stored, rows)
-        return write(table.name, rows, table.natural_key, keys_checked=bool(table.surrogate_key))
-
-
-def _make_room(warehouse: Store, name: str, stored: DataFrame, rows: DataFrame) -> None:
-    """Add the columns that a stored table lacks, as when the extended KPIs are switched on."""
-    added = [column for column in rows.columns if column not in stored.columns]
-    if added:
-        log.info("%s: rewriting to add %s", name, ", ".join(added))
-        warehouse.replace(name, union_by_name(stored, rows.limit(0)))
+            warehouse.add_columns(table.name, rows)
+        write = warehouse.upsert if table is CHURCH_FACT else write
+        return write(table.name, rows, key, keys_checked=bool(table.surrogate_key))

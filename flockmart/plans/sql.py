@@ -354,6 +354,21 @@ MERGE_OUTCOMES = f"""
     FROM ({REFRESHED_TOTALS}) later JOIN ({LOADED_TOTALS}) earlier USING (table_name)
     LEFT JOIN supplied USING (table_name)"""
 
+_ERASED = f"(SELECT id FROM {newest_changes('person')} WHERE is_deleted)"
+_REMAINING_PEOPLE = f"SELECT * FROM ({REFRESHED_PERSON_DIM}) WHERE id NOT IN {_ERASED}"
+_TOTALS_WITHOUT_ERASED = control_totals(
+    REFRESHED_FAM_DIM,
+    _REMAINING_PEOPLE,
+    f"SELECT * FROM ({REFRESHED_PROCESS_TASK_DIM}) WHERE followup_user NOT IN {_ERASED}",
+    person_fact(LAST_EXTRACT_DATE, _REMAINING_PEOPLE, recorded_measures(LAST_EXTRACT_DATE)),
+    f"""({CHURCH_FACT})
+    UNION ALL ({snapshot(LAST_EXTRACT_DATE, _REMAINING_PEOPLE, REFRESHED_FAM_DIM)})""",
+)
+
+ERASURE_TOTALS = f"""
+    SELECT later.*, earlier.row_count - later.row_count AS erased_rows
+    FROM ({_TOTALS_WITHOUT_ERASED}) later JOIN ({REFRESHED_TOTALS}) earlier USING (table_name)"""
+
 RESTARTED_LOAD_TOTALS = f"""
     SELECT *, if(table_name IN ('date_dim', 'fam_dim'), row_count, 0) AS rows_at_stop
     FROM ({LOADED_TOTALS})"""

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from flockmart import schemas
 from flockmart.plans import calendar, dimensions, facts, kpis
 from flockmart.plans.extract import Extract
+from flockmart.quality.constraints import Rule
 from flockmart.schemas import ASSIGNMENT_KEY
 from flockmart.sources.base import Store
 
@@ -28,12 +29,17 @@ class LoadOptions:
         concurrent: Load dimensions that do not depend on each other at the same time, which keeps
             the cluster busy while one of them waits for its last tasks. Loads from or into a
             database ignore this.
+        rules: Column rules for source tables that have an ``id``. A row that breaks one is left
+            out of the load and goes, with its reasons, to ``<source table>_quarantine``.
+        refuses_violations: Stop before anything is written if a row breaks a rule.
     """
 
     extended_kpis: bool = False
     labels: kpis.TaskLabels = kpis.DEFAULT_LABELS
     measures_seed: int | None = None
     concurrent: bool = False
+    rules: Mapping[str, Sequence[Rule]] = field(default_factory=dict)
+    refuses_violations: bool = False
 
 
 @dataclass(frozen=True)
@@ -57,6 +63,9 @@ class Table:
         surrogate_key: The dense key that is given out when a row is first stored, if any.
         is_summary: The rows are few and costly to compute, so they are saved once before being
             checked and written.
+        widen: Adds the other columns, if ``build`` yields only those that decide which rows load.
+            Lookups and keys are then settled on narrow rows, and the wide ones are joined once.
+        person_column: The column that names a person, for leaving out those who were erased.
     """
 
     name: str
@@ -65,6 +74,17 @@ class Table:
     schema: StructType | None = None
     surrogate_key: str | None = None
     is_summary: bool = False
+    widen: Callable[[Load, DataFrame], DataFrame] | None = None
+    person_column: str | None = None
+
+
+def snapshot(warehouse: Store, day: date, options: LoadOptions) -> DataFrame:
+    """The day's KPI row over the stored dimensions."""
+    people, families = warehouse.read("person_dim"), warehouse.read("fam_dim")
+    if not options.extended_kpis:
+        return kpis.church_fact(people, families, day)
+    tasks = warehouse.read("process_task_dim")
+    return kpis.extended_church_fact(people, families, tasks, day, options.labels)
 
 
 def _date_dim(load: Load) -> DataFrame:
@@ -84,16 +104,25 @@ def _fam_dim(load: Load) -> DataFrame:
     return dimensions.fam_dim(load.extract["fam"], load.extract["person"], load.day)
 
 
-def _person_dim(load: Load) -> DataFrame:
+def _loadable_people(load: Load) -> DataFrame:
     source, fam_keys = load.extract, load.warehouse.read("fam_dim").select("fam_id", "fam_key")
-    return dimensions.person_dim(source["person"], source["user_type"], fam_keys, load.day)
+    loadable = dimensions.loadable_people(source["person"], source["user_type"], fam_keys)
+    return loadable.select("id", "user_type", "fam_key")
+
+
+def _person_dim(load: Load, loadable: DataFrame) -> DataFrame:
+    return dimensions.cleaned_people(load.extract["person"].join(loadable, "id"), load.day)
 
 
-def _process_task_dim(load: Load) -> DataFrame:
+def _loadable_assignments(load: Load) -> DataFrame:
     source = load.extract
-    return dimensions.process_task_dim(
-        source["process"], source["task"], source["task_assignee"], load.day
-    )
+    loadable = dimensions.assignments(source["process"], source["task"], source["task_assignee"])
+    return loadable.select(*ASSIGNMENT_KEY, "followup_user_role", "process_id")
+
+
+def _process_task_dim(load: Load, pairs: DataFrame) -> DataFrame:
+    source = load.extract
+    return dimensions.process_task_dim(pairs, source["process"], source["task"], load.day)
 
 
 def _person_fact(load: Load) -> DataFrame:
@@ -106,11 +135,7 @@ def _person_fact(load: Load) -> DataFrame:
 
 
 def _church_fact(load: Load) -> DataFrame:
-    people, families = load.warehouse.read("person_dim"), load.warehouse.read("fam_dim")
-    if not load.options.extended_kpis:
-        return kpis.church_fact(people, families, load.day)
-    tasks = load.warehouse.read("process_task_dim")
-    return kpis.extended_church_fact(people, families, tasks, load.day, load.options.labels)
+    return snapshot(load.warehouse, load.day, load.options)
 
 
 DATE_DIM = Table("date_dim", ["date_key"], _date_dim)
@@ -126,9 +151,23 @@ FAM_GEOGRAPHY_DIM = Table(
     "fam_geography_dim", ["fam_id"], _fam_geography_dim, schemas.FAM_GEOGRAPHY_DIM
 )
 FAM_DIM = Table("fam_dim", ["fam_id"], _fam_dim, schemas.FAM_DIM, "fam_key")
-PERSON_DIM = Table("person_dim", ["id"], _person_dim, schemas.PERSON_DIM, "person_key")
+PERSON_DIM = Table(
+    "person_dim",
+    ["id"],
+    _loadable_people,
+    schemas.PERSON_DIM,
+    "person_key",
+    widen=_person_dim,
+    person_column="id",
+)
 PROCESS_TASK_DIM = Table(
-    "process_task_dim", ASSIGNMENT_KEY, _process_task_dim, schemas.PROCESS_TASK_DIM, "process_key"
+    "process_task_dim",
+    ASSIGNMENT_KEY,
+    _loadable_assignments,
+    schemas.PROCESS_TASK_DIM,
+    "process_key",
+    widen=_process_task_dim,
+    person_column="followup_user",
 )
 PERSON_FACT = Table("person_fact", ["person_key"], _person_fact, schemas.PERSON_FACT)
 CHURCH_FACT = Table("church_fact", ["date_key"], _church_fact, is_summary=True)

@@ -1,4 +1,4 @@
-"""The warehouse's column rules, checked before writing because Parquet enforces none."""
+"""The warehouse's column rules. Parquet enforces none, so a load can be asked to check them."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -52,6 +52,7 @@ PERSON_RULES = (
     valid_date("dob"),
 )
 FAMILY_RULES = (numeric("fam_zip"),)
+SOURCE_RULES = {"person": PERSON_RULES, "fam": FAMILY_RULES}
 
 
 def check_constraints(rows: DataFrame, rules: Sequence[Rule], id_column: str = "id") -> DataFrame:

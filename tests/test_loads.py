@@ -6,15 +6,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from flockmart import scratch
-from flockmart.errors import FlockmartError, KeyViolationError, LoadError
+from flockmart.errors import FlockmartError, KeyViolationError, LoadError, RuleViolationError
 from flockmart.plans import loads, views
+from flockmart.plans.erasure import erase_people
 from flockmart.plans.kpis import TaskLabels
 from flockmart.plans.tables import MEMBERSHIP, STAR, LoadOptions
 from flockmart.plans.totals import foreign_key_report
+from flockmart.quality.constraints import SOURCE_RULES
 from flockmart.sources.base import WriteReport
 from flockmart.sources.database import embedded_database
 from flockmart.sources.jdbc import JdbcStore
-from flockmart.sources.parquet import ParquetSource
+from flockmart.sources.parquet import ParquetSource, ParquetStore
 from tests import odd_source
 from tests.support import rows_of
 
@@ -64,8 +66,9 @@ def test_loads_can_be_repeated_and_leave_nothing_behind(source, store, tmp_path,
     first = loads.initial_load(source, store, "", FIRST_DAY)
     again = loads.initial_load(source, store, "", FIRST_DAY)
     assert [report.inserted for report in first] == [29_220, 2, 2, 2, 2, 1]
-    assert again == [WriteReport(report.table, skipped=report.inserted) for report in first]
-    assert all(store.folder(table).unused() == [] for table in STAR)
+    assert again[:-1] == [WriteReport(done.table, skipped=done.inserted) for done in first[:-1]]
+    assert again[-1] == WriteReport("church_fact", updated=1)
+    assert all(store.folder(table).unused() == [] for table in STAR[:-1])
 
     loads.daily_load(source, store, "", THIRD_DAY)
     refreshed = contents(store, STAR[1:])
@@ -98,6 +101,17 @@ def test_catching_up_runs_each_missed_day_once(source, store):
     assert rows_of(snapshots) == [(20240115, 2, 1), (20240116, 2, 0), (20240117, 3, 0)]
 
 
+def test_a_daily_load_sees_no_later_extracts(spark, source, tmp_path):
+    stored = []
+    for load in (loads.daily_load, loads.catch_up):
+        store = ParquetStore(spark, tmp_path / load.__name__)
+        loads.initial_load(source, store, "", FIRST_DAY, tables=MEMBERSHIP)
+        load(source, store, "", NEXT_DAY, tables=MEMBERSHIP)
+        stored.append(contents(store, MEMBERSHIP))
+    assert stored[0] == stored[1]
+    assert len(stored[0]["fam_dim"]) == 2
+
+
 @pytest.mark.parametrize("concurrent", [False, True])
 def test_a_missing_source_column_stops_the_load(source, store, tmp_path, concurrent):
     path, options = tmp_path / "source" / "user_type.parquet", LoadOptions(concurrent=concurrent)
@@ -144,6 +158,63 @@ def test_extended_kpis_can_be_switched_on_later_with_other_labels(source, store)
     ]
 
 
+def test_extended_kpis_are_stored_for_a_day_that_is_already_loaded(source, store):
+    loads.initial_load(source, store, "", FIRST_DAY, tables=[*MEMBERSHIP, "process_task_dim"])
+    options = LoadOptions(extended_kpis=True)
+    loads.initial_load(source, store, "", FIRST_DAY, tables=["church_fact"], options=options)
+    assert rows_of(store.read("church_fact").select("total_population", "no_of_tasks")) == [(2, 1)]
+
+
+def test_rows_that_break_a_rule_are_refused_or_quarantined(spark, store, tmp_path):
+    faults = {"null": {"country_code": None}, "long": {"country_code": "6 long"}}
+    faults |= {"zip": {"zip": "A1"}, "ok": {}}
+    valid = {"country_code": "NG", "gender": "f", "zip": "001"}
+    tables = CONGREGATION | {
+        "person": [person(key, "f", **valid | fault) for key, fault in faults.items()],
+        "person_changes": [change(1, NEXT_DAY, person("zip", "f", **valid))],
+    }
+    source = ParquetSource(spark, odd_source.write(tmp_path / "source", tables))
+    strict = LoadOptions(rules=SOURCE_RULES, refuses_violations=True)
+    with pytest.raises(RuleViolationError, match="person .* breaks"):
+        loads.initial_load(source, store, "", FIRST_DAY, options=strict)
+    assert not any(map(store.exists, STAR))
+
+    choices = {"tables": ["fam_dim", "person_dim"], "options": LoadOptions(rules=SOURCE_RULES)}
+    loads.initial_load(source, store, "", FIRST_DAY, **choices)
+    loads.daily_load(source, store, "", NEXT_DAY, **choices)
+    again = loads.daily_load(source, store, "", NEXT_DAY, **choices)
+    assert WriteReport("person_quarantine", skipped=2) in again
+    assert rows_of(store.read("person_dim").select("person_key", "id")) == [(1, "ok"), (2, "zip")]
+    assert rows_of(store.read("person_quarantine").groupBy("failed_rules").count()) == [
+        ("country_code_length", 2),
+        ("country_code_required", 2),
+        ("zip_numeric", 1),
+    ]
+
+
+def test_an_interrupted_erasure_can_be_finished_and_outlasts_later_loads(spark, source, tmp_path):
+    failures = []
+
+    def audit(table, _staged):
+        if table in failures:
+            raise InterruptedError(failures.pop())
+
+    store = ParquetStore(spark, tmp_path / "warehouse", audit)
+    loads.initial_load(source, store, "", FIRST_DAY)
+    ids = spark.createDataFrame([("c",), ("c",), ("unknown",), (None,)], "id string")
+    failures.append("person_dim")
+    with pytest.raises(InterruptedError):
+        erase_people(store, "", FIRST_DAY, ids)
+    assert foreign_key_report(store).where("orphan_rows > 0").isEmpty()
+    assert WriteReport("person_dim", kept=1, deleted=1) in erase_people(store, "", FIRST_DAY, ids)
+    assert all(store.folder(table).unused() == [] for table in STAR[2:5])
+    assert rows_of(store.read("church_fact").select("total_population")) == [(1,)]
+
+    loads.daily_load(source, store, "", THIRD_DAY)
+    assert rows_of(store.read("person_dim").select("id", "person_key")) == [("a", 3), ("b", 1)]
+    assert rows_of(store.read("process_task_dim").select("followup_user")) == [("b",)]
+
+
 def test_loading_between_databases_equals_loading_between_folders(spark, source, store):
     with embedded_database(spark) as origin, embedded_database(spark) as destination:
         live, warehouse = JdbcStore(spark, origin, 2), JdbcStore(spark, destination, 2)
