@@ -1,13 +1,17 @@
 """Ready-made checks of the source tables in the folder ``sf_dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flockmart.defaults import BASE_DATE, LAST_EXTRACT_DATE
 from flockmart.operators.changes import differences, newest_per_key, without_deletions
+from flockmart.operators.conform import union_by_name
 from flockmart.plans import dimensions, loads
 from flockmart.plans.extract import Extract
-from flockmart.quality import accounting, constraints, duplicates, profiles
+from flockmart.quality import accounting, addresses, constraints, duplicates, merging, profiles
 from flockmart.schemas import ASSIGNMENT_KEY
+from flockmart.scratch import Scratch, checkpoint
+from flockmart.sources.base import Store
 from flockmart.sources.parquet import trial_store
 
 
@@ -92,3 +96,46 @@ def duplicate_people(spark: SparkSession, sf_dir: str) -> DataFrame:
 def duplicate_person_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the records of one person under a master id."""
     return duplicates.duplicate_clusters(Extract.from_folder(spark, sf_dir)["person"])
+
+
+def duplicate_person_merge(
+    spark: SparkSession, sf_dir: str, store: Store | None = None
+) -> DataFrame:
+    """Merge each person's records into one, and move their activities and assignments to it.
+
+    ``store`` gets the three tables, fit to be a load's source, and the map ``person_masters``.
+    """
+    source, store = Extract.from_folder(spark, sf_dir), store or trial_store(spark)
+    store.replace("person_masters", duplicates.duplicate_clusters(source["person"]))
+    clusters = store.read("person_masters")
+    store.replace("person", merging.merge_people(source["person"], clusters))
+
+    records = clusters.where("is_master").selectExpr("id", "cluster_size AS records")
+    result = store.read("person").join(records, "id")
+    for table, column, item, total in (
+        ("person_activity", "person_id", "activity_id", "activities"),
+        ("task_assignee", "followup_user", "task_id", "tasks"),
+    ):
+        store.replace(table, merging.with_master_ids(source[table], column, clusters, item))
+        per_person = store.read(table).groupBy(F.col(column).alias("id"))
+        counts = per_person.agg(F.count_distinct(item).alias(total))
+        result = result.join(counts, "id", "left").fillna({total: 0})
+    return result
+
+
+def address_repair(spark: SparkSession, sf_dir: str, store: Store | None = None) -> DataFrame:
+    """Unify the spellings of places and fill missing ones from addresses with the same zip.
+
+    ``store`` gets ``person`` and ``fam`` with the repaired addresses, fit to be a load's source.
+    """
+    source, store = Extract.from_folder(spark, sf_dir), store or trial_store(spark)
+    tables, reports = {table: source[table] for table in addresses.PREFIXES}, []
+    with Scratch(spark) as scratch:
+        fixes = addresses.address_fixes(tables, scratch.save)
+        for table, prefix in addresses.PREFIXES.items():
+            repaired = addresses.repair_addresses(tables[table], prefix, fixes)
+            store.replace(table, repaired.drop("filled", "respelled"))
+            parts = [f"{prefix}{part} AS {part}" for part in (*addresses.PLACES, "zip")]
+            origin = f"'{table}' AS source_table"
+            reports.append(repaired.selectExpr(origin, "id", *parts, "filled", "respelled"))
+        return checkpoint(union_by_name(*reports))

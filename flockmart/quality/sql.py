@@ -1,7 +1,8 @@
 """What the checks return, stated independently in DuckDB SQL for the tests."""
 
 from flockmart import schemas
-from flockmart.defaults import LAST_EXTRACT_DATE
+from flockmart.defaults import BASE_DATE, LAST_EXTRACT_DATE
+from flockmart.plans import sql as loads
 from flockmart.plans.sql import (
     ASSIGNMENTS,
     REFRESHED_FAM_DIM,
@@ -173,3 +174,80 @@ DUPLICATE_CLUSTERS = f"""
     SELECT id, master_id, count(*) OVER cluster AS cluster_size,
         count(DISTINCT fam_id) OVER cluster AS families, id = master_id AS is_master
     FROM masters JOIN person USING (id) WINDOW cluster AS (PARTITION BY master_id)"""
+
+
+
+def _validated_totals() -> str:
+    def judged(rows: str, rules: dict[str, str]) -> str:
+        broken = " + ".join(f"coalesce({test}, false)::INT" for test in rules.values())
+        return f"(SELECT *, {broken} AS broken FROM {rows})"
+
+    results, snapshots, families, people = [], [], None, None
+    for day, fam, person, tasks in (
+        (BASE_DATE, "fam", "person", loads.PROCESS_TASK_DIM),
+        (LAST_EXTRACT_DATE, current("fam"), current("person"), loads.REFRESHED_PROCESS_TASK_DIM),
+    ):
+        fam, person = judged(fam, _FAMILY_VIOLATIONS), judged(person, _PERSON_VIOLATIONS)
+        good_fam, good_person = (f"(FROM {rows} WHERE broken = 0)" for rows in (fam, person))
+        keyed = loads.family_rows(day, good_fam, good_person), "fam_key", "fam_id"
+        families = loads.merged(families, *keyed) if families else loads.numbered(*keyed)
+        keyed = loads.person_rows(day, families, good_person), "person_key", "id"
+        people = loads.merged(people, *keyed) if people else loads.numbered(*keyed)
+        facts = loads.person_fact(day, people, loads.recorded_measures(day))
+        snapshots.append(f"({loads.snapshot(day, people, families)})")
+        totals = loads.control_totals(families, people, tasks, facts, " UNION ALL ".join(snapshots))
+        results.append(f"SELECT DATE '{day}' AS load_date, * FROM ({totals})")
+        results += [
+            f"""SELECT DATE '{day}', '{table}_quarantine', count(*), count(DISTINCT id), NULL, NULL,
+                coalesce(sum(broken), 0)::BIGINT FROM {rows} WHERE broken > 0"""
+            for table, rows in (("fam", fam), ("person", person))
+        ]
+    return " UNION ALL ".join(results)
+
+
+def _merged_value(name: str) -> str:
+    filled = "coalesce({}::VARCHAR NOT IN ('', 'Null'), false)::INT"
+    sources = schemas.ADDRESS_COLUMNS if name in schemas.ADDRESS_COLUMNS else [name]
+    return f"first({name} ORDER BY {' + '.join(map(filled.format, sources))} DESC, p.id) AS {name}"
+
+
+VALIDATED_TOTALS = _validated_totals()
+
+MERGED_PEOPLE = f"""
+    WITH masters AS MATERIALIZED (SELECT id, master_id FROM ({DUPLICATE_CLUSTERS})),
+    merged AS (
+        SELECT master_id AS id, {", ".join(map(_merged_value, schemas.PERSON.names[1:]))},
+            count(*) AS records
+        FROM person p JOIN masters USING (id) GROUP BY master_id)
+    SELECT *,
+        (SELECT count(DISTINCT activity_id) FROM person_activity JOIN masters m ON m.id = person_id
+         WHERE master_id = merged.id) AS activities,
+        (SELECT count(DISTINCT task_id) FROM task_assignee JOIN masters m ON m.id = followup_user
+         WHERE master_id = merged.id) AS tasks
+    FROM merged"""
+
+REPAIRED_ADDRESSES = """
+    WITH pooled AS (
+        SELECT 'person' AS source_table, id, zip, [city, state, country] AS places FROM person
+        UNION ALL SELECT 'fam', id, fam_zip, [fam_city, fam_state, fam_country] FROM fam),
+    cells AS (
+        SELECT source_table, id, zip, place, places[place] AS raw, trim(raw, ' ') AS spelling,
+            CASE WHEN lower(spelling) NOT IN ('', 'na', 'null') THEN lower(spelling) END AS name
+        FROM pooled, range(1, 4) numbers(place)),
+    usual AS (
+        SELECT place, zip, name FROM cells
+        WHERE name IS NOT NULL AND regexp_full_match(zip, '[0-9]+')
+        GROUP BY place, zip, name
+        QUALIFY 2 * count(*) > sum(count(*)) OVER (PARTITION BY place, zip)),
+    best AS (
+        SELECT DISTINCT ON (place, name) place, name, spelling FROM cells
+        GROUP BY place, name, spelling ORDER BY place, name, count(*) DESC, spelling)
+    SELECT source_table, id, max(best.spelling) FILTER (c.place = 1) AS city,
+        max(best.spelling) FILTER (c.place = 2) AS state,
+        max(best.spelling) FILTER (c.place = 3) AS country, c.zip,
+        (count(*) FILTER (c.name IS NULL AND best.name IS NOT NULL))::INT AS filled,
+        (count(*) FILTER (c.name IS NOT NULL AND best.spelling <> raw))::INT AS respelled
+    FROM cells c
+    LEFT JOIN usual ON usual.place = c.place AND usual.zip = c.zip
+    LEFT JOIN best ON best.place = c.place AND best.name = coalesce(c.name, usual.name)
+    GROUP BY source_table, id, c.zip"""
