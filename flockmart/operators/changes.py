@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flockmart.functions.columns import named
+from flockmart.operators.merge import touched_rows
+from flockmart.scratch import Save
 
 
 def first_per_key(rows: DataFrame, keys: list[str], *order: Column | str) -> DataFrame:
@@ -30,6 +32,17 @@ def without_deletions(changes: DataFrame) -> DataFrame:
     return changes.where("NOT is_deleted")
 
 
+def effective_changes(batch: DataFrame, known: DataFrame, keys: list[str], save: Save) -> DataFrame:
+    """The changes of a batch that beat all ``known`` rows of their key, the newest as ``before``.
+
+    Only the known rows with the batch's keys are shuffled, unless the batch is large.
+    """
+    newest = save(newest_per_key(batch, keys))
+    current = newest_per_key(touched_rows(known, newest, keys), keys)
+    paired = newest.join(current.select(*keys, F.struct("*").alias("before")), keys, "left")
+    return save(paired.where("before.change_id IS NULL OR before.change_id < change_id"))
+
+
 def overlay(base: DataFrame, changes: DataFrame, keys: list[str], *prefer: Column) -> DataFrame:
     """``base`` after its changes: the newest change of a key replaces its row or removes it.
 

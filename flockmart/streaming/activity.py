@@ -8,7 +8,7 @@ from flockmart.operators.conform import union_by_name
 from flockmart.scratch import Scratch
 from flockmart.sources.base import Store
 from flockmart.streaming.runner import StreamJob
-from flockmart.streaming.state import RunningTotals, first_arrivals, stored_tables
+from flockmart.streaming.state import RunningTotals, first_arrivals, stored_days
 
 _GROUP = ["activity_date", "kind"]
 
@@ -41,9 +41,9 @@ class DailyActivity(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_name: str) -> None:
-        seen = stored_tables(self._store, self.on_time, self.set_aside)
+        seen = stored_days(self._store, [self.on_time, self.set_aside], batch, "recorded_on")
         with Scratch(self._store.spark) as scratch:
-            entries = scratch.save(first_arrivals(batch, seen, ["activity_id"], "recorded_on"))
+            entries = scratch.save(first_arrivals(batch, seen, ["activity_id"]))
             on_time = entries.where("reason IS NULL").drop("reason")
             amounts = union_by_name(
                 on_time.selectExpr(*_GROUP, "1 AS entries", "amount"),
@@ -65,5 +65,5 @@ class DailyActivity(StreamJob):
             key = F.struct(*_GROUP, "person_id").alias("visit")
             return entries.where("person_id IS NOT NULL").select(key, *_GROUP)
 
-        counted = [visits(entries) for entries in stored_tables(self._store, self.on_time)]
-        return first_arrivals(visits(on_time), counted, ["visit"], "activity_date")
+        counted = stored_days(self._store, [self.on_time], on_time, "activity_date")
+        return first_arrivals(visits(on_time), list(map(visits, counted)), ["visit"])

@@ -14,7 +14,7 @@ from flockmart.plans.kpis import DEFAULT_LABELS, TaskLabels
 from flockmart.scratch import Scratch
 from flockmart.sources.base import Store
 from flockmart.streaming.runner import StreamJob
-from flockmart.streaming.state import day_span, first_arrivals, stored_tables
+from flockmart.streaming.state import first_arrivals, stored_days, stored_tables
 
 _LONGEST_WAIT = 24 * MICROS_PER_HOUR
 _PAIR_KEY = ["task_change_id", "assignee_change_id"]
@@ -50,12 +50,12 @@ class AssignmentMatcher(StreamJob):
     untaken = "untaken_tasks"
 
     def apply(self, batch: DataFrame, batch_name: str) -> None:
-        seen = stored_tables(self.store, self.events)
+        seen = stored_days(self.store, [self.events], batch, "day", margin=1)
         with Scratch(self.store.spark) as scratch:
-            new = scratch.save(first_arrivals(batch, seen, ["is_task", "change_id"], "day"))
-            earlier = [_within_a_day(events, new) for events in seen]
-            pairs = _pairs(union_by_name(new.withColumn("is_new", F.lit(True)), *earlier))
-            self.store.insert_missing(self.pairs, pairs, _PAIR_KEY, keys_checked=True)
+            new = scratch.save(first_arrivals(batch, seen, ["is_task", "change_id"]))
+            pairs = _pairs(union_by_name(new.withColumn("is_new", F.lit(True)), *seen))
+            paired = stored_days(self.store, [self.pairs], new, "day", margin=1)
+            self.store.append(self.pairs, first_arrivals(pairs, paired, _PAIR_KEY))
             self.store.append(self.events, new)
 
     def run(self, stream: DataFrame, progress_folder: str) -> None:
@@ -71,12 +71,8 @@ class AssignmentMatcher(StreamJob):
         self.store.replace(self.untaken, waiting.join(taken, "task_change_id", "left_anti"))
 
     def result(self) -> DataFrame:
-        return union_by_name(self.store.read(self.pairs), *stored_tables(self.store, self.untaken))
-
-
-def _within_a_day(events: DataFrame, new: DataFrame) -> DataFrame:
-    first, last = map(F.lit, day_span(new, "day"))
-    return events.where(F.col("day").between(F.date_sub(first, 1), F.date_add(last, 1)))
+        pairs = self.store.read(self.pairs).drop("day")
+        return union_by_name(pairs, *stored_tables(self.store, self.untaken))
 
 
 def _waiting(events: DataFrame) -> DataFrame:
@@ -101,4 +97,5 @@ def _pairs(events: DataFrame) -> DataFrame:
         .where(f"wait BETWEEN 0 AND {_LONGEST_WAIT} AND (is_new OR is_new_assignment)")
         .withColumn("wait_seconds", F.expr("wait div 1000000"))
         .select(*_PAIR_KEY, "task_id", "waiting_since", "followup_user", "wait_seconds")
+        .withColumn("day", F.col("waiting_since").cast("date"))
     )

@@ -14,7 +14,7 @@ from flockmart.plans import loads
 from flockmart.plans.extract import Extract
 from flockmart.schemas import ASSIGNMENT_KEY
 from flockmart.scratch import new_folder
-from flockmart.sources.parquet import trial_store
+from flockmart.sources.parquet import ParquetStore, trial_store
 from flockmart.streaming.activity import DailyActivity
 from flockmart.streaming.assignments import AssignmentMatcher, assignment_events
 from flockmart.streaming.mirror import Mirror
@@ -31,7 +31,7 @@ _EXTRACT_ORDER = ["extract_date", "change_id"]
 def stream_person_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep a copy of the person table current as extracts arrive; nobody is ever deleted."""
     source = Extract.from_folder(spark, sf_dir)
-    mirror = Mirror(trial_store(spark), "person", ["id"], follows_deletions=False)
+    mirror = Mirror(trial_store(spark), "person", "id", follows_deletions=False)
     mirror.start_from(source["person"])
     return _finished(mirror, _replayed(source, "person_changes"))
 
@@ -41,11 +41,12 @@ def stream_task_upsert_restart(
 ) -> DataFrame:
     """Mirror the task table with its deletions, stopping after one extract and resuming later."""
     source = Extract.from_folder(spark, sf_dir)
-    mirror = Mirror(trial_store(spark), "task", ["id"])
-    mirror.start_from(source["task"])
     inbox, progress = Replay(spark, "task_changes"), new_folder(spark, "progress")
-    is_early = F.col("extract_date") <= stop_after
+    warehouse, is_early = new_folder(spark, "warehouse"), F.col("extract_date") <= stop_after
     for arrived in (is_early, ~is_early):
+        # Each run starts with new objects and knows only what is stored.
+        mirror = Mirror(ParquetStore(spark, warehouse.path), "task", "id")
+        mirror.start_from(source["task"])
         changes = source["task_changes"].where(arrived)
         mirror.run(inbox.deliver(changes, _EXTRACT_ORDER, batches=2), progress.path)
     return mirror.result()

@@ -1,10 +1,10 @@
 """A stored copy of a source table that follows the table's changes."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from flockmart.operators.changes import newest_per_key, without_deletions
+from flockmart.operators.changes import effective_changes, without_deletions
 from flockmart.operators.conform import project, union_by_name
+from flockmart.scratch import Scratch
 from flockmart.sources.base import Store
 from flockmart.streaming.runner import StreamJob
 from flockmart.streaming.state import stored_tables
@@ -13,75 +13,43 @@ from flockmart.streaming.state import stored_tables
 class Mirror(StreamJob):
     """Holds, for every key, the row with the highest ``change_id`` seen so far.
 
-    A deleted key stays as a hidden row, so that an older change which comes late cannot revive it.
-
-    Rewriting a large table for every batch would cost far more than the batch. So batches are
-    merged into the small table ``<table>_recent``, which :meth:`result` lays over the main one, and
-    that is folded into the main table once it has grown to ``fold_share`` of its size.
+    Every batch is merged into the stored table, so any reader of it sees the current rows. The
+    keys that were deleted are kept in ``<table>_deleted``, so that an older change which comes
+    late cannot revive them.
 
     Args:
-        keys: The key columns, which must not be null.
+        key: The key column, which must not be null.
         follows_deletions: If false, deletions are ignored and the last saved row stays.
-        fold_share: With 0, the main table alone is current after every batch.
     """
 
-    def __init__(
-        self,
-        store: Store,
-        table: str,
-        keys: list[str],
-        *,
-        follows_deletions: bool = True,
-        fold_share: float = 0.25,
-    ):
+    def __init__(self, store: Store, table: str, key: str, *, follows_deletions: bool = True):
         self.store = store
         self.table = table
-        self.keys = keys
+        self._key = key
         self._follows_deletions = follows_deletions
-        self._fold_share = fold_share
-        self._recent = f"{table}_recent"
-        self._main_rows = 0
+        self._deleted = f"{table}_deleted"
 
     def start_from(self, base: DataFrame) -> None:
         """Store the rows that are older than any change, unless the mirror exists already."""
-        rows = base.selectExpr("*", "bigint(NULL) AS change_id", "false AS is_deleted")
-        self._main_rows = self.store.create_if_absent(self.table, rows).inserted
+        if not self.store.exists(self.table):
+            rows = base.selectExpr("*", "bigint(NULL) AS change_id")
+            self.store.upsert(self.table, rows, [self._key])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream if self._follows_deletions else without_deletions(stream)
 
     def apply(self, batch: DataFrame, batch_name: str) -> None:
-        changes = project(batch, self.store.schema(self.table))
-        versions = union_by_name(*stored_tables(self.store, self._recent), changes)
-        recent_rows = self.store.replace(self._recent, newest_per_key(versions, self.keys)).inserted
-        self._main_rows = self._main_rows or self.store.row_count(self.table)
-        if recent_rows > self._fold_share * self._main_rows:
-            self.fold()
-
-    def fold(self) -> None:
-        """Move the recent changes into the main table. Stopping halfway loses nothing."""
-        self._main_rows = self.store.replace(self.table, self._winners()).inserted
-        self.store.replace(self._recent, self.store.read(self.table).limit(0))
+        store, keys = self.store, [self._key]
+        known = union_by_name(*stored_tables(store, self.table, self._deleted))
+        with Scratch(store.spark) as scratch:
+            changes = effective_changes(batch, known.select(*keys, "change_id"), keys, scratch.save)
+            rows = project(without_deletions(changes), store.schema(self.table))
+            store.upsert(self.table, rows, keys, keys_checked=True)
+            deletions = changes.where("is_deleted").select(*keys, "change_id")
+            if self._follows_deletions and not deletions.isEmpty():
+                # A deletion is noted last: if the batch comes again before that, it still counts.
+                store.delete(self.table, deletions.select(keys))
+                store.append(self._deleted, deletions)
 
     def result(self) -> DataFrame:
-        return without_deletions(self._winners()).drop("is_deleted")
-
-    def effective(self, batch: DataFrame) -> DataFrame:
-        """The changes of a batch that would win, each with the row it replaces as ``before``."""
-        versions = union_by_name(*stored_tables(self.store, self.table, self._recent))
-        touched = versions.join(batch.select(*self.keys).distinct(), self.keys, "left_semi")
-        current = newest_per_key(touched, self.keys)
-        before = current.select(*self.keys, F.struct("*").alias("before"))
-        paired = newest_per_key(batch, self.keys).join(before, self.keys, "left")
-        return paired.where("before.change_id IS NULL OR before.change_id < change_id")
-
-    def _winners(self) -> DataFrame:
-        main = self.store.read(self.table)
-        if not self.store.exists(self._recent):
-            return main
-        main, recent = main.alias("main"), self.store.read(self._recent).alias("recent")
-        same_key = [F.col(f"main.{key}") == F.col(f"recent.{key}") for key in self.keys]
-        main_wins = F.expr("main.change_id >= recent.change_id")
-        recent_wins = F.expr("main.change_id IS NULL OR main.change_id < recent.change_id")
-        kept = main.join(recent, [*same_key, recent_wins], "left_anti")
-        return kept.unionByName(recent.join(main, [*same_key, main_wins], "left_anti"))
+        return self.store.read(self.table)

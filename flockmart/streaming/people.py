@@ -9,24 +9,25 @@ from pyspark.sql import functions as F
 
 from flockmart.functions.columns import named
 from flockmart.functions.people import baptism_flag, member_status
-from flockmart.operators.changes import first_per_key, newest_per_key, without_deletions
-from flockmart.operators.conform import project, union_by_name
+from flockmart.operators.changes import effective_changes, newest_per_key, without_deletions
+from flockmart.operators.conform import project
 from flockmart.operators.keys import stable_keys
+from flockmart.operators.merge import touched_rows
 from flockmart.plans import dimensions
+from flockmart.plans.erasure import highest_retired_key, without_erased
 from flockmart.schemas import PERSON_DIM
 from flockmart.scratch import Scratch
 from flockmart.sources.base import Store
-from flockmart.streaming.mirror import Mirror
 from flockmart.streaming.runner import StreamJob
-from flockmart.streaming.state import RunningTotals, stored_tables
+from flockmart.streaming.state import RunningTotals
 
 
 @dataclass(frozen=True)
 class PersonDimUpdater(StreamJob):
     """Cleans arriving people and merges them into a loaded warehouse between daily loads.
 
-    Deletions and rows of unknown type or family are skipped. The dimension has no column for the
-    change that a row stems from, so the table ``person_dim_changes`` keeps that.
+    Deletions, erased people and rows of unknown type or family are skipped. The dimension has no
+    column for the change that a row stems from, so ``person_dim_changes`` lists those applied.
     """
 
     warehouse: Store
@@ -43,35 +44,51 @@ class PersonDimUpdater(StreamJob):
         # Type and family decide whether a row loads, so of rows that share both only one can win.
         candidates = newest_per_key(batch, ["id", "user_type_id", "fam_id"])
         loadable = dimensions.loadable_people(candidates, self.user_type, fam_keys)
-        # An applied change competes as a row without a family, and so is dropped where it wins.
-        rivals = union_by_name(loadable, *stored_tables(self.warehouse, self.applied))
-        winners = first_per_key(rivals, ["id"], F.desc("change_id"), F.asc_nulls_first("fam_key"))
-        newer = winners.where("fam_key IS NOT NULL")
+        loadable = without_erased(loadable, "id", self.warehouse, spread_by="change_id")
+        self.warehouse.create_if_absent(self.applied, batch.select("id", "change_id").limit(0))
         with Scratch(self.warehouse.spark) as scratch:
-            rows, size = scratch.save_and_count(dimensions.cleaned_people(newer, self.load_date))
-            if size == 0:
+            applied = self.warehouse.read(self.applied)
+            newer = effective_changes(loadable, applied, ["id"], scratch.save)
+            if newer.isEmpty():
                 return
-            keyed = stable_keys(rows, ["id"], "person_key", self.result(), save=scratch.save)
-            updates, versions = project(keyed, PERSON_DIM), rows.select("id", "change_id")
+            keyed = self._with_keys(dimensions.cleaned_people(newer, self.load_date), scratch)
+            updates = project(keyed, PERSON_DIM)
             self.warehouse.upsert("person_dim", updates, ["id"], keys_checked=True)
-            self.warehouse.upsert(self.applied, versions, ["id"], keys_checked=True)
+            self.warehouse.append(self.applied, newer.select("id", "change_id"))
 
     def result(self) -> DataFrame:
         return self.warehouse.read("person_dim")
 
+    def _with_keys(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
+        """Only the stored keys of these people and the highest of all are fetched."""
+        stored = self.result().select("id", "person_key")
+        highest = stored.agg(F.lit(None).cast("string"), F.max("person_key"))
+        known = scratch.save(touched_rows(stored, rows, ["id"]).union(highest))
+        taken = highest_retired_key(self.warehouse, "person_dim")
+        return stable_keys(rows, ["id"], "person_key", known, taken=taken, save=scratch.save)
+
 
 class _LiveCounts(StreamJob):
-    """Counts over people, where each change takes back what the person counted for before it."""
+    """Counts over people, where each change takes back what the person counted for before it.
+
+    What people count for is a narrow log that is only ever added to; their newest row holds.
+    """
 
     def __init__(self, totals: RunningTotals):
         self._totals = totals
-        self._people = Mirror(totals.store, f"{totals.table}_people", ["id"])
+        self._store = totals.store
+        self._people = f"{totals.table}_people"
 
     def apply(self, batch: DataFrame, batch_name: str) -> None:
-        with Scratch(self._totals.store.spark) as scratch:
-            changes = scratch.save(self._people.effective(batch))
+        known = self._store.read(self._people)
+        with Scratch(self._store.spark) as scratch:
+            changes = effective_changes(batch, known, ["id"], scratch.save)
             self._totals.add(self._amounts(changes), batch_name)
-            self._people.apply(self._to_remember(changes), batch_name)
+            self._store.append(self._people, project(self._to_remember(changes), known.schema))
+
+    def _start_people(self, rows: DataFrame) -> None:
+        unchanged = rows.selectExpr("*", "bigint(NULL) AS change_id", "false AS is_deleted")
+        self._store.create_if_absent(self._people, unchanged)
 
     @abstractmethod
     def _amounts(self, changes: DataFrame) -> DataFrame:
@@ -94,7 +111,7 @@ class MemberCounts(_LiveCounts):
         """Count the people as they were before any change, unless that was done already."""
         traits = self._traits(person)
         self._totals.start_from(self._counted(traits.withColumn("people", F.lit(1))))
-        self._people.start_from(traits)
+        self._start_people(traits)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return self._traits(stream, "change_id", "is_deleted")
@@ -137,7 +154,7 @@ class FamilySizes(_LiveCounts):
         """Count the families as they were before any change, unless that was done already."""
         sizes = dimensions.members_per_family(fam, person)
         self._totals.start_from(sizes.selectExpr("*", "0 AS arrived", "0 AS departed"))
-        self._people.start_from(person.selectExpr("id", "fam_id", "fam_id AS first_fam_id"))
+        self._start_people(person.selectExpr("id", "fam_id", "fam_id AS first_fam_id"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         family = "if(is_deleted, NULL, fam_id) AS fam_id"

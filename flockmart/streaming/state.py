@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockmart.functions.columns import named
 from flockmart.operators.conform import union_by_name
+from flockmart.operators.merge import touched_rows, untouched_rows
+from flockmart.scratch import Scratch
 from flockmart.sources.base import Store
 
 
@@ -34,37 +36,42 @@ class RunningTotals:
     def read(self) -> DataFrame:
         return self.store.read(self.table).drop("last_batch")
 
-    def start_from(self, amounts: DataFrame) -> None:
+    def start_from(self, amounts: DataFrame, batch_name: str = "start") -> None:
         """Store the opening totals, unless the table exists already."""
-        if not self.store.exists(self.table):
-            self.store.replace(self.table, self._totals(amounts, "start").drop("_is_stored"))
+        self.store.create_if_absent(self.table, self._per_group(amounts, batch_name))
 
     def add(self, amounts: DataFrame, batch_name: str) -> None:
-        """Add a batch's rows of amounts, of which a group may have any number."""
-        totals = self._totals(amounts, batch_name)
-        if not self.admits_new_groups:
-            totals = totals.where("_is_stored")
-        self.store.replace(self.table, totals.drop("_is_stored"))
-
-    def _totals(self, amounts: DataFrame, batch_name: str) -> DataFrame:
-        arriving = amounts.select(*self.keys, *self.sums, *self.maxima)
-        rows = union_by_name(
-            *stored_tables(self.store, self.table),
-            arriving.withColumn("last_batch", F.lit(None).cast("string")),
-        )
-        is_stored, last_batch = F.col("last_batch").isNotNull(), F.max("last_batch")
-
-        def total(name: str) -> Column:
-            as_stored = F.sum(F.when(is_stored, F.col(name)))
-            return F.coalesce(F.when(last_batch == batch_name, as_stored), F.sum(name), F.lit(0))
-
-        figures = named(
-            **{name: total(name) for name in self.sums},
-            **{name: F.max(name) for name in self.maxima},
-            last_batch=F.when(F.bool_and(is_stored), last_batch).otherwise(batch_name),
-            _is_stored=F.bool_or(is_stored),
-        )
-        return rows.groupBy(*self.keys).agg(*figures)
+        """Add a batch's rows of amounts, of which a group may have any number.
+
+        They are summed first, and the stored groups that they do not touch are not shuffled.
+        """
+        if not self.store.exists(self.table):
+            self.start_from(amounts, batch_name)
+            return
+        stored, keys = self.store.read(self.table), list(self.keys)
+        with Scratch(self.store.spark) as scratch:
+            summed = scratch.save(self._per_group(amounts, batch_name))
+            touched = touched_rows(stored, summed, keys).withColumn("_is_stored", F.lit(True))
+            rows = union_by_name(touched, summed.withColumn("_is_stored", F.lit(False)))
+            is_replay = F.bool_or(F.col("_is_stored") & (F.col("last_batch") == batch_name))
+
+            def total(name: str) -> Column:
+                as_stored = F.sum(F.when(F.col("_is_stored"), F.col(name)))
+                return F.when(is_replay, as_stored).otherwise(F.sum(name)).alias(name)
+
+            figures = [*map(total, self.sums), *self._latest(batch_name)]
+            is_admitted = F.bool_or("_is_stored") | F.lit(self.admits_new_groups)
+            totals = rows.groupBy(keys).agg(*figures, is_admitted.alias("_is_admitted"))
+            untouched = untouched_rows(stored, summed, keys, scratch.save)
+            merged = untouched.unionByName(totals.where("_is_admitted").drop("_is_admitted"))
+            self.store.replace(self.table, merged)
+
+    def _per_group(self, amounts: DataFrame, batch_name: str) -> DataFrame:
+        sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in self.sums]
+        return amounts.groupBy(*self.keys).agg(*sums, *self._latest(batch_name))
+
+    def _latest(self, batch_name: str) -> list[Column]:
+        return named(**{name: F.max(name) for name in self.maxima}, last_batch=F.lit(batch_name))
 
 
 def stored_tables(store: Store, *tables: str) -> list[DataFrame]:
@@ -72,20 +79,28 @@ def stored_tables(store: Store, *tables: str) -> list[DataFrame]:
     return [store.read(table) for table in tables if store.exists(table)]
 
 
-def day_span(batch: DataFrame, day: str) -> tuple[date | None, date | None]:
-    """The first and last value of a date column; both are null for an empty batch."""
-    return tuple(batch.agg(F.min(day), F.max(day)).first())
+def stored_days(
+    store: Store, tables: list[str], batch: DataFrame, day: str, margin: int = 0
+) -> list[DataFrame]:
+    """Of each table that exists, the rows whose ``day`` is within ``margin`` of the batch's days.
+
+    Only the files with those days are opened, so a batch costs no more as the history grows.
+    """
+    existing = list(filter(store.exists, tables))
+    first, last = batch.agg(F.min(day), F.max(day)).first() if existing else (None, None)
+    if first is None:
+        return []
+    reach = timedelta(margin)
+    first, last = max(first, date.min + reach) - reach, min(last, date.max - reach) + reach
+    return [store.read_days(table, day, first, last) for table in existing]
 
 
-def first_arrivals(
-    batch: DataFrame, stored: list[DataFrame], keys: list[str], day: str
-) -> DataFrame:
-    """Each row of a batch once, leaving out those that one of the ``stored`` tables holds.
+def first_arrivals(batch: DataFrame, stored: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Each row of a batch once, leaving out those that the ``stored`` rows hold already.
 
-    Rows with the same key must be exact copies. They then share their ``day``, so only the stored
-    rows of the batch's days are read, however long ago the first copy arrived.
+    Rows with the same key must be exact copies. They then share their dates, so the stored rows
+    of the batch's days are enough, however long ago the first copy arrived.
     """
     if not stored:
         return batch.distinct()
-    same_days = union_by_name(*stored).where(F.col(day).between(*day_span(batch, day)))
-    return batch.dropDuplicates(keys).join(same_days.select(*keys), keys, "left_anti")
+    return batch.dropDuplicates(keys).join(union_by_name(*stored).select(*keys), keys, "left_anti")

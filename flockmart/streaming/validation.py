@@ -7,7 +7,7 @@ from flockmart.operators.conform import union_by_name
 from flockmart.scratch import Scratch
 from flockmart.sources.base import Store
 from flockmart.streaming.runner import StreamJob
-from flockmart.streaming.state import RunningTotals, first_arrivals, stored_tables
+from flockmart.streaming.state import RunningTotals, first_arrivals, stored_days
 
 
 class ExtractValidator(StreamJob):
@@ -33,9 +33,9 @@ class ExtractValidator(StreamJob):
         return stream.withColumn("reason", F.nullif(F.concat_ws(",", *faults), F.lit("")))
 
     def apply(self, batch: DataFrame, batch_name: str) -> None:
-        kept_before = stored_tables(self._store, self.accepted, self.quarantine)
+        seen = stored_days(self._store, [self.accepted, self.quarantine], batch, "extract_date")
         with Scratch(self._store.spark) as scratch:
-            kept = scratch.save(first_arrivals(batch, kept_before, ["change_id"], "extract_date"))
+            kept = scratch.save(first_arrivals(batch, seen, ["change_id"]))
             self._deliveries.add(self._amounts(batch, kept), batch_name)
             self._store.append(self.accepted, kept.where("reason IS NULL").drop("reason"))
             self._store.append(self.quarantine, kept.where("reason IS NOT NULL"))

@@ -1,11 +1,13 @@
 """Stream jobs under shuffled, repeated and interrupted delivery."""
 
 import random
+from datetime import timedelta
 from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from flockmart.defaults import BASE_DATE, LAST_EXTRACT_DATE
 from flockmart.errors import SchemaError
@@ -21,6 +23,7 @@ from flockmart.streaming.mirror import Mirror
 from flockmart.streaming.people import FamilySizes, MemberCounts, PersonDimUpdater
 from flockmart.streaming.replay import Replay
 from flockmart.streaming.runner import StreamJob, read_extracts
+from flockmart.streaming.state import first_arrivals, stored_days
 from flockmart.streaming.validation import ExtractValidator
 from tests import odd_source
 from tests.support import assert_matches_sql, rows_of, sql_rows
@@ -90,13 +93,47 @@ def assert_is_updated_dimension(people, folder):
     assert [key for key, _ in keys] == list(range(1, len(keys) + 1))
 
 
-@pytest.mark.parametrize("fold_share", [0, 100])
-def test_mirror(ordeal, odd_folder, fold_share):
-    mirror = Mirror(ordeal.store, "task", ["id"], fold_share=fold_share)
+def test_mirror(ordeal, odd_folder):
+    mirror = Mirror(ordeal.store, "task", "id")
     mirror.start_from(ordeal.source["task"])
-    result = ordeal.finish(mirror, ordeal.stream("task_changes"))
-    assert_matches_sql(result, sql.MIRRORED_TASKS, odd_folder)
-    assert (ordeal.store.row_count("task_recent") == 0) == (fold_share == 0)
+    ordeal.finish(mirror, ordeal.stream("task_changes"))
+    assert_matches_sql(ordeal.store.read("task"), sql.MIRRORED_TASKS, odd_folder)
+
+
+def test_any_reader_sees_every_batch_and_a_late_row_revives_nothing(spark, tmp_path):
+    def restarted() -> Mirror:
+        return Mirror(ParquetStore(spark, tmp_path), "t", "id")
+
+    restarted().start_from(spark.range(100).selectExpr("id", "'first' AS v"))
+    for change, expected in [
+        ((7, "edited", 2, False), [(7, "edited", 2)]),
+        ((7, None, 5, True), []),
+        ((7, "late", 4, False), []),
+        ((7, "back", 6, False), [(7, "back", 6)]),
+        ((7, None, 5, True), [(7, "back", 6)]),
+    ]:
+        columns = "id long, v string, change_id long, is_deleted boolean"
+        batch = spark.createDataFrame([change], columns)
+        restarted().apply(batch, "batch")
+        assert rows_of(ParquetStore(spark, tmp_path).read("t").where("id = 7")) == expected
+
+
+def test_the_files_that_a_batch_reads_do_not_grow_with_the_history(spark, store):
+    def extract(day: int):
+        rows = spark.range(day, day + 1, numPartitions=1).withColumnRenamed("id", "change_id")
+        return rows.withColumn("day", F.lit(BASE_DATE + timedelta(day)))
+
+    opened = []
+    for day in range(30):
+        batch = extract(day).union(extract(max(day - 1, 0)))
+        seen = stored_days(store, ["t"], batch, "day")
+        opened.append(sum(len(rows.inputFiles()) for rows in seen))
+        store.append("t", first_arrivals(batch, seen, ["change_id"]))
+    assert opened == [0] + [1] * 29
+
+    late = extract(0).union(extract(0).withColumn("change_id", F.lit(-1)))
+    store.append("t", first_arrivals(late, stored_days(store, ["t"], late, "day"), ["change_id"]))
+    assert rows_of(store.read("t").select("change_id")) == [(n,) for n in range(-1, 30)]
 
 
 def test_person_dimension(ordeal, odd_folder):
