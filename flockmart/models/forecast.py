@@ -12,8 +12,11 @@ from flockmart.scratch import checkpoint
 # A year of whole weeks, so that every weekday occurs equally often in it.
 _YEAR = 364
 
-# The years that shape the weekly and seasonal patterns, and the days that smooth the latter.
-_PATTERN_YEARS = 4
+# Each year counts this much of the one after it: for a country's level, and for the patterns.
+_LEVEL_DECAY = 0.3
+_PATTERN_DECAY = 0.75
+
+# The days that smooth the seasonal pattern.
 _SEASON_DAYS = 28
 
 # Joins that are imagined on each side of a ratio, which pulls thin evidence towards "no change".
@@ -23,9 +26,9 @@ _DAMPING = 10
 def new_member_forecast(people: DataFrame, first_day: date, days: int = 56) -> Outcome:
     """Forecast the joins per country for ``days`` days from ``first_day``, beside the actual ones.
 
-    Only earlier days are learned from. A country's forecast is its mean daily joins of the last
-    year times two factors that all countries share: the weekday's, and how far the same weeks of
-    earlier years lay above the year before them, which covers both season and growth.
+    All earlier days are learned from, the recent years most. A country's forecast is its mean
+    daily joins times two factors that all countries share: the weekday's, and how far the same
+    weeks of earlier years lay above the mean before them, which covers both season and growth.
 
     The quality is the error of the daily totals, relative to continuing the recent daily mean.
     """
@@ -35,12 +38,14 @@ def new_member_forecast(people: DataFrame, first_day: date, days: int = 56) -> O
     joins = checkpoint(joins.agg(*named(actual="count(*)")))
     past = joins.where("ahead < 0")
 
-    # One total per day of the last five years is all that the two factors need.
-    recent = past.where(F.col("ahead") >= -(_PATTERN_YEARS + 1) * _YEAR)
-    totals = dict(recent.groupBy("ahead").sum("actual").collect())
-    factors = [_weekday_factor(totals, day) * _season_factor(totals, day) for day in range(days)]
+    # One total per day is all that the two factors need.
+    totals = dict(past.groupBy("ahead").sum("actual").collect())
+    seasons, years_weight = _season_factors(totals, days)
+    weekdays = [_weekday_factor(totals, day) for day in range(7)]
+    factors = [weekdays[day % 7] * season for day, season in enumerate(seasons)]
 
-    level = f"sum(if(ahead >= -{_YEAR}, actual, 0)) / {_YEAR}"
+    weight = F.pow(_LEVEL_DECAY, F.expr(f"(-1 - ahead) div {_YEAR}"))
+    level = F.sum(F.col("actual") * weight) / (_YEAR * years_weight)
     predictions = (
         past.groupBy("country")
         .agg(*named(level=level))
@@ -64,16 +69,27 @@ def _joins(totals: dict[int, int], start: int, days: int) -> int:
     return sum(totals.get(day, 0) for day in range(start, start + days))
 
 
+def _years_ago(day: int) -> int:
+    return (-1 - day) // _YEAR
+
+
 def _weekday_factor(totals: dict[int, int], day: int) -> float:
-    same_weekday = sum(joins for past, joins in totals.items() if (day - past) % 7 == 0)
-    return (7 * same_weekday + _DAMPING) / (sum(totals.values()) + _DAMPING)
-
-
-def _season_factor(totals: dict[int, int], day: int) -> float:
-    seen = expected = 0.0
-    for origin in range(-_PATTERN_YEARS * _YEAR, 0, _YEAR):
-        year_before = _joins(totals, origin - _YEAR, _YEAR)
-        if year_before:
-            seen += _joins(totals, origin + day - _SEASON_DAYS // 2, _SEASON_DAYS)
-            expected += year_before * _SEASON_DAYS / _YEAR
-    return (seen + _DAMPING) / (expected + _DAMPING)
+    weighted = {past: n * _PATTERN_DECAY ** _years_ago(past) for past, n in totals.items()}
+    same_weekday = sum(joins for past, joins in weighted.items() if (day - past) % 7 == 0)
+    return (7 * same_weekday + _DAMPING) / (sum(weighted.values()) + _DAMPING)
+
+
+def _season_factors(totals: dict[int, int], days: int) -> tuple[list[float], float]:
+    """The factor of each day to forecast, and the summed weight of the years in a level."""
+    seen, expected = [0.0] * days, 0.0
+    joins_before = years_before = 0.0
+    first = min(totals, default=-1) // 7 * 7
+    for origin in range(first // _YEAR * _YEAR, 0, _YEAR):
+        if joins_before:
+            weight, start = _PATTERN_DECAY ** _years_ago(origin), origin - _SEASON_DAYS // 2
+            expected += weight * joins_before / years_before * _SEASON_DAYS / _YEAR
+            for day in range(days):
+                seen[day] += weight * _joins(totals, start + day, _SEASON_DAYS)
+        joins_before = _LEVEL_DECAY * joins_before + _joins(totals, origin, _YEAR)
+        years_before = _LEVEL_DECAY * years_before + min(1, (origin + _YEAR - first) / _YEAR)
+    return [(joins + _DAMPING) / (expected + _DAMPING) for joins in seen], years_before

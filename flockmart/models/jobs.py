@@ -64,7 +64,7 @@ def new_member_forecast(
 def spiritual_need_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Derive each person's spiritual need from the theme of their challenge note."""
     person = Extract.from_folder(spark, sf_dir)["person"]
-    return topics.need_topics(person, _trial_folder(spark)).predictions
+    return topics.need_topics(person).predictions
 
 
 def _trial_folder(spark: SparkSession) -> ModelFolder:

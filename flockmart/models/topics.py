@@ -1,110 +1,91 @@
 """What people's notes on their spiritual challenges are about."""
 
-import math
-
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockmart.functions.columns import named
 from flockmart.functions.people import SENTINELS
 from flockmart.functions.text import words
-from flockmart.models.training import ModelFolder, Outcome, reported, with_prior
-from flockmart.scratch import checkpoint
-
-# A theme is a phrase of at most this many words that makes up at least this share of all notes.
-_LONGEST_THEME = 5
-_SMALLEST_THEME_SHARE = 0.01
+from flockmart.models.training import Outcome, reported
+from flockmart.operators.joins import lookup
+from flockmart.scratch import Scratch, checkpoint
 
-_VOCABULARY = 50_000
+# A word is a clue to a theme if at least this share of the notes with it are about that theme.
+_CLUE_SHARE = 0.8
 
 
-def need_topics(person: DataFrame, folder: ModelFolder, max_themes: int = 20) -> Outcome:
+def need_topics(person: DataFrame) -> Outcome:
     """Give each person the theme of their ``spiritual_challenge`` note as ``spiritual_need``.
 
-    The themes are the phrases that people use most. A note that names themes takes the one that it
-    names most often. Those notes then teach a classifier which other words go with each theme, and
-    it places the notes that name none. Every note is read in full.
+    A theme is a phrase that several people have written as their whole note, or as its heading
+    before a colon. A note that names themes takes the one that it names most often. Those notes
+    show which other words are clues to a theme, and the clues place the notes that name none.
+    Themes and clues are tables of any size, and every note is read in full.
 
     ``basis`` is ``named``, ``inferred``, ``unclear`` or ``no_note``. ``confidence`` is the theme's
-    share of the note's mentions, or the classifier's probability.
+    share of the note's mentions or clues.
     """
     text = F.col("spiritual_challenge")
     note = F.when(~F.trim(text).isin(*SENTINELS), text).otherwise("")
-    notes = person.select("id", note.alias("note"))
-    themes = find_themes(notes, max_themes)
-
-    notes = notes.select("id", words("note").alias("words")).withColumn("votes", _mentions(themes))
-    notes = checkpoint(notes.withColumn("mentions", F.expr("reduce(votes, 0, (a, b) -> a + b)")))
-    guessed = _with_guess(notes, len(themes), folder)
-
-    weights = "if(mentions > 0, transform(votes, n -> n / mentions), chances)"
-    columns = named(
-        spiritual_need=F.get(F.lit(themes).cast("array<string>"), _strongest("weights")),
-        basis="""CASE WHEN size(words) = 0 THEN 'no_note' WHEN mentions > 0 THEN 'named'
-                      WHEN weights IS NULL THEN 'unclear' ELSE 'inferred' END""",
-        confidence="array_max(weights)",
-    )
-    predictions = guessed.withColumn("weights", F.expr(weights)).select("id", *columns)
+    heading = F.regexp_extract(note, r"\A([^.,;:!?\r\n]*+)(?::|[.!?\s]*+\z)", 1)
+    with Scratch(person.sparkSession) as scratch:
+        notes = scratch.save(person.select("id", *named(words=words(note), heading=words(heading))))
+        themes = scratch.save(find_themes(notes))
+        stated = scratch.save(_strongest(_mentions(notes, themes), "named"))
+        unplaced = notes.where("size(words) > 0").join(stated, "id", "left_anti")
+        uses = scratch.save(_word_uses(unplaced))
+        placed = stated
+        if not uses.isEmpty():
+            clues = scratch.save(_clues(_word_uses(notes.join(stated, "id")), stated))
+            votes = lookup(uses, clues, "word", spread_by="id")
+            placed = stated.union(_strongest(votes, "inferred"))
+
+        basis = "coalesce(basis, if(size(words) = 0, 'no_note', 'unclear')) AS basis"
+        joined = notes.join(placed.withColumnRenamed("theme", "spiritual_need"), "id", "left")
+        predictions = checkpoint(joined.selectExpr("id", "spiritual_need", basis, "confidence"))
     coverage = "try_divide(count(spiritual_need), count_if(basis <> 'no_note'))"
     quality = predictions.selectExpr(coverage).first()[0]
     return reported(predictions, "share of notes with a theme", quality)
 
 
-def find_themes(notes: DataFrame, max_themes: int) -> list[str]:
-    """The short phrases that make up most of the ``note`` column, the commonest first.
+def find_themes(notes: DataFrame) -> DataFrame:
+    """Each ``theme`` that heads several notes, with its ``length`` in words and its ``notes``."""
+    headed = notes.where("size(heading) > 0")
+    themes = headed.groupBy(*named(theme="array_join(heading, ' ')", length="size(heading)"))
+    return themes.agg(*named(notes="count(*)")).where("notes > 1")
 
-    Each note has one vote, which is split among its phrases, so long notes do not drown the rest.
-    """
-    phrases = F.transform(
-        F.split("note", r"[.,;:!?\r\n]+"), lambda phrase: F.array_join(words(phrase), " ")
-    )
-    written = notes.where("note <> ''")
-    support = (
-        written.select(F.array_distinct(F.array_remove(phrases, "")).alias("phrases"))
-        .withColumn("vote", F.try_divide(F.lit(1), F.size("phrases")))
-        .selectExpr("explode(phrases) AS phrase", "vote")
-        .where(F.size(F.split("phrase", " ")) <= _LONGEST_THEME)
-        .groupBy("phrase")
-        .agg(*named(votes="sum(vote)", notes="count(*)"))
+
+def _mentions(notes: DataFrame, themes: DataFrame) -> DataFrame:
+    """A row for each place where a note's words spell a theme."""
+    lengths = themes.agg(F.collect_set("length")).scalar()
+    phrases = """flatten(transform(filter(lengths, n -> n <= size(words)), n ->
+        transform(sequence(1, size(words) - n + 1), at -> array_join(slice(words, at, n), ' '))))"""
+    spelled = notes.withColumn("lengths", lengths).selectExpr("id", f"explode({phrases}) AS theme")
+    return lookup(spelled, themes, "theme", spread_by="id")
+
+
+def _strongest(votes: DataFrame, basis: str) -> DataFrame:
+    """Each note's theme with the most votes; on a tie, the one with more ``notes``."""
+    counted = votes.groupBy("id", "theme", "notes").agg(*named(votes="count(*)"))
+    choice = named(
+        theme="min(struct(-votes, -notes, theme)).theme",
+        basis=F.lit(basis),
+        confidence="max(votes) / sum(votes)",
     )
-    enough = written.agg(F.count("*") * _SMALLEST_THEME_SHARE).scalar()
-    common = support.where((F.col("votes") >= enough) & (F.col("notes") > 1))
-    return [row.phrase for row in common.orderBy(F.desc("votes"), "phrase").take(max_themes)]
-
-
-def _mentions(themes: list[str]) -> Column:
-    """How often a note's words spell each theme."""
-    text = F.array_join("words", " ")
-    counts = [F.regexp_count(text, F.lit(rf"(?<!\S){theme}(?!\S)")) for theme in themes]
-    return F.array(*counts).cast("array<int>")
-
-
-def _strongest(weights: str) -> Column:
-    """The index of the greatest weight; on a tie that of the commoner theme."""
-    return F.expr(f"int(array_position({weights}, array_max({weights}))) - 1")
-
-
-def _with_guess(notes: DataFrame, themes: int, folder: ModelFolder) -> DataFrame:
-    """Add the ``chances`` of each theme by a note's wording; null unless they are clear."""
-    if themes < 2:
-        return notes.withColumn("chances", F.lit(None).cast("array<double>"))
-    examples = notes.where("mentions > 0").select("words", _strongest("votes").alias("label"))
-    training = with_prior(examples, range(themes))
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY, binary=True),
-        NaiveBayes(smoothing=0.1),
-    ]
-    # The labels are positions in today's list of themes, so an earlier model is never reused.
-    training = training.withColumn("words", F.coalesce("words", F.array()))
-    folder.save(Pipeline(stages=stages).fit(training))
-
-    # Without any known word a note gets the themes' overall shares, which says nothing about it.
-    model = folder.load()
-    clear = (1 + math.exp(max(model.stages[-1].pi))) / 2
-    chances = vector_to_array("probability")
-    clear_chances = F.when(F.array_max(chances) > clear, chances)
-    return model.transform(notes).withColumn("chances", clear_chances)
+    return counted.groupBy("id").agg(*choice)
+
+
+def _word_uses(notes: DataFrame) -> DataFrame:
+    hashed = F.transform(F.array_distinct("words"), lambda word: F.xxhash64(word))
+    return notes.withColumn("word", F.explode(hashed)).drop("words", "heading")
+
+
+def _clues(uses: DataFrame, stated: DataFrame) -> DataFrame:
+    """The words that point to one ``theme`` clearly, and more than its sheer frequency does."""
+    together = uses.groupBy("word", "theme").agg(*named(n="count(*)"))
+    leading = named(theme="max_by(theme, n)", share="max(n) / (sum(n) + 1)")
+    candidates = together.groupBy("word").agg(*leading).where(F.col("share") >= _CLUE_SHARE)
+    sizes = stated.groupBy("theme").agg(*named(notes="count(*)"))
+    usual_share = F.col("notes") / stated.agg(F.count("*")).scalar()
+    clues = lookup(candidates, sizes, "theme", spread_by="word")
+    return clues.where(F.col("share") > (1 + usual_share) / 2).drop("share")

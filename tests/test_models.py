@@ -202,7 +202,24 @@ def test_the_forecast_continues_a_steady_weekly_pattern(spark):
     assert [row[-1] for row in week] == pytest.approx([0, 0, 0, 0, 0, 0, 10], abs=0.1)
 
 
-def test_notes_get_the_theme_that_they_name_or_resemble(spark, models):
+def test_joins_of_long_ago_still_count_in_the_forecast(spark):
+    monday = date(2023, 1, 2)
+    rows = [("recent", monday - timedelta(days)) for days in range(1, 400)]
+    rows += [("long ago", monday - timedelta(8 * 364))] * 50
+    people = spark.createDataFrame(rows, "country string, per_join_date date")
+    predictions = forecast.new_member_forecast(people, monday, days=1).predictions
+    expected = dict(predictions.select("country", "forecast").collect())
+    assert 0 < expected["long ago"] < expected["recent"] / 100
+
+
+def test_any_number_of_themes_of_any_length_is_found(spark):
+    themes = [f"worry {number}" for number in range(24)] + ["no time left to pray together"]
+    notes = [*themes * 8, *["common"] * 2_000]
+    person = spark.createDataFrame(list(enumerate(notes)), "id int, spiritual_challenge string")
+    assert [row[1] for row in rows_of(topics.need_topics(person).predictions)] == notes
+
+
+def test_notes_get_the_theme_that_they_name_or_resemble(spark):
     # These notes are made up for the test.
     usual = ["Grief: the funeral of my {} hurts", "Money worries: {} cannot pay rent or debts"]
     notes = {f"{n} {note}": note.format(f"cousin{n}") for note in usual for n in range(30)}
@@ -215,5 +232,5 @@ def test_notes_get_the_theme_that_they_name_or_resemble(spark, models):
     } | dict.fromkeys([None, "", "Null", "🙏"], (None, "no_note"))
     notes |= {str(note): note for note in expected}
     person = spark.createDataFrame(list(notes.items()), "id string, spiritual_challenge string")
-    found = {row[0]: row[1:3] for row in rows_of(topics.need_topics(person, models).predictions)}
+    found = {row[0]: row[1:3] for row in rows_of(topics.need_topics(person).predictions)}
     assert {note: found[str(note)] for note in expected} == expected
