@@ -6,7 +6,8 @@ of a million members costs a million rows. Intermediate results go to ``scratch`
 lineage and lets a lost executor's work be redone from storage.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,31 +88,35 @@ def nearest_sources(ties: DataFrame, sources: DataFrame, scratch: Scratch) -> Da
 
     One hop joins two members of a hub, and the smallest source wins a tie. The search runs
     outwards from all sources at once until it finds nobody new. Ties hold both ways, so only the
-    last two layers can be met again, and only those are checked.
+    last two layers can be met again, and only those are checked. The ties are laid out once for
+    each direction, so that a hop shuffles only its layer. Whenever half of the members are done,
+    their ties are dropped.
 
     Args:
         sources: One column with the distinct members to start from.
     """
-    hot = {"member": hot_keys(ties, "member", "hub"), "hub": hot_keys(ties, "hub", "member")}
-
-    def step(reached: DataFrame, start: str, end: str) -> DataFrame:
-        known = reached.select(start, "source")
-        passed_on = lookup(ties, known, start, spread_by=end, hot=hot[start])
-        return passed_on.groupBy(end).agg(*named(source="min(source)"))
-
-    first = sources.toDF("member").selectExpr("member", "member AS source", "0 AS hops")
-    layer, found = scratch.save_and_count(first)
+    members, unreached, open_ties = _numbered(ties, scratch)
+    starts = sources.toDF("member").selectExpr("member", "member AS source", "0 AS hops")
+    first = starts.join(members, "member").select("member_id", "member_degree", "source", "hops")
+    layer, found = scratch.save_and_count(first.toDF("node", "degree", "source", "hops"))
     layers = [layer]
+
     while found:
-        at_hubs = step(layer, "member", "hub")
-        if not is_small(ties):
-            # Saved, the hubs of a thin layer are seen to be small, and the ties need no shuffle.
-            at_hubs = scratch.save(at_hubs)
-        met_before = union_by_name(*layers[-2:])
-        new = step(at_hubs, "hub", "member").join(met_before, "member", "left_anti")
-        layer, found = scratch.save_and_count(new.withColumn("hops", F.lit(len(layers))))
-        layers.append(layer)
-    return union_by_name(*layers)
+        enough = unreached // 2
+        with _both_directions(open_ties) as (from_members, from_hubs):
+            while found and (unreached > enough or is_small(open_ties)):
+                unreached -= found
+                met = _smallest_source(_smallest_source(layer, from_members), from_hubs)
+                new = met.join(union_by_name(*layers[-2:]), "node", "left_anti")
+                layer, found = scratch.save_and_count(new.withColumn("hops", F.lit(len(layers))))
+                layers.append(layer)
+        if found:
+            done = scratch.together(layers[:-1]).selectExpr("node AS member_id")
+            rest = lookup(open_ties, done, "member_id", "left_anti", spread_by="hub_id")
+            open_ties = scratch.save(rest)
+
+    reached = scratch.together(layers).where("hops > 0").join(members, F.expr("node = member_id"))
+    return starts.unionByName(reached.select(starts.columns))
 
 
 def member_rank(ties: DataFrame, scratch: Scratch, iterations: int, damping: float) -> DataFrame:
@@ -121,29 +126,38 @@ def member_rank(ties: DataFrame, scratch: Scratch, iterations: int, damping: flo
     it got evenly among all its members. The ties are laid out once for each direction, under
     numeric ids, so that only the scores are shuffled from then on.
     """
-    members, member_count = scratch.save_and_count(_numbered_nodes(ties, "member"))
-    hubs = scratch.save(_numbered_nodes(ties, "hub"))
-    numbered = lookup(ties, members, "member", spread_by="hub")
-    numbered = lookup(numbered, hubs, "hub", spread_by="member")
-    numbered = scratch.save(numbered.drop("member", "hub"))
-    from_members = _outgoing(numbered, "member", "hub")
-    from_hubs = _outgoing(numbered, "hub", "member")
-
+    members, member_count, numbered = _numbered(ties, scratch)
     share = 1 / max(member_count, 1)
     scores = members.select(*named(node="member_id", degree="member_degree", score=F.lit(share)))
-    try:
+    with _both_directions(numbered) as (from_members, from_hubs):
         for done in range(1, iterations + 1):
             returned = _pass_on(_pass_on(scores, from_members), from_hubs)
             scores = returned.withColumn("score", (1 - damping) * share + damping * F.col("score"))
             if done % _ITERATIONS_PER_SAVE == 0 or done == iterations:
                 scores = scratch.save(scores)
-    finally:
-        from_members.unpersist()
-        from_hubs.unpersist()
     names = members.selectExpr("member_id AS node", "member")
     return scores.join(names, "node").selectExpr("member", "degree AS hubs", "score")
 
 
+def _numbered(ties: DataFrame, scratch: Scratch) -> tuple[DataFrame, int, DataFrame]:
+    """The members with numeric ids, their number, and the ties under the ids of both ends."""
+    members, member_count = scratch.save_and_count(_numbered_nodes(ties, "member"))
+    hubs = scratch.save(_numbered_nodes(ties, "hub"))
+    numbered = lookup(ties, members, "member", spread_by="hub")
+    numbered = lookup(numbered, hubs, "hub", spread_by="member")
+    return members, member_count, scratch.save(numbered.drop("member", "hub"))
+
+
+@contextmanager
+def _both_directions(ties: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    directions = _outgoing(ties, "member", "hub"), _outgoing(ties, "hub", "member")
+    try:
+        yield directions
+    finally:
+        for outgoing in directions:
+            outgoing.unpersist()
+
+
 def _numbered_nodes(ties: DataFrame, side: str) -> DataFrame:
     degrees = ties.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
     return degrees.withColumn(f"{side}_id", F.monotonically_increasing_id())
@@ -166,8 +180,17 @@ def _outgoing(ties: DataFrame, start: str, end: str) -> DataFrame:
     return sliced.repartition("node", "slice").sortWithinPartitions("node", "slice").persist()
 
 
-def _pass_on(scores: DataFrame, outgoing: DataFrame) -> DataFrame:
+def _send(nodes: DataFrame, message: str, outgoing: DataFrame, combine: Callable) -> DataFrame:
+    """Send a ``message`` along all ties of the nodes, and ``combine`` what each receiver gets."""
     every_slice = f"explode(sequence(0L, {_slices('degree')} - 1)) AS slice"
-    shares = scores.selectExpr("node", every_slice, "score / degree AS share")
-    received = shares.join(outgoing, ["node", "slice"]).groupBy("receiver", "receiver_degree")
-    return received.sum("share").toDF("node", "degree", "score")
+    sent = nodes.selectExpr("node", every_slice, f"{message} AS message")
+    received = sent.join(outgoing, ["node", "slice"]).groupBy("receiver", "receiver_degree")
+    return received.agg(combine("message"))
+
+
+def _pass_on(scores: DataFrame, outgoing: DataFrame) -> DataFrame:
+    return _send(scores, "score / degree", outgoing, F.sum).toDF("node", "degree", "score")
+
+
+def _smallest_source(reached: DataFrame, outgoing: DataFrame) -> DataFrame:
+    return _send(reached, "source", outgoing, F.min).toDF("node", "degree", "source")

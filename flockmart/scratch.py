@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable
 from itertools import count
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -72,3 +73,8 @@ class Scratch:
         seen = Observation()
         saved = self.save(rows.observe(seen, F.count("*").alias("rows")))
         return saved, seen.get["rows"]
+
+    def together(self, saved: list[DataFrame]) -> DataFrame:
+        """The rows of any number of saved tables with the same columns, as a single scan."""
+        files = [unquote(address) for table in saved for address in table.inputFiles()]
+        return self._folder.spark.read.schema(saved[0].schema).parquet(*files)

@@ -86,6 +86,13 @@ def test_long_chains_are_joined_up(spark):
     assert components[0] != components[1]
 
 
+def test_a_search_follows_a_chain_of_a_hundred_hops(spark):
+    ties = spark.range(100).selectExpr("explode(array(id, id + 1)) AS member", "id AS hub")
+    with Scratch(spark) as scratch:
+        reached = rows_of(nearest_sources(ties, spark.range(1), scratch))
+    assert reached == [(member, 0, member) for member in range(101)]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_huge_hub_is_split_without_changing_the_results(spark):
     # Members 0 to 29 share one hub, and a path leads on from member 29 to member 31.
