@@ -73,7 +73,7 @@ def learn_references(
     docs: DataFrame,
     *,
     common_words: int = 16,
-    max_word_chars: int = 6,
+    max_word_chars: int = 4,
     min_words: int = 1_500,
     max_languages: int = 1_000,
 ) -> list[Reference]:
@@ -243,26 +243,25 @@ def _duplicate_lines(text: Column) -> Column:
     return _let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
-def _window(found: Column, start: Column) -> list[Column]:
-    return [found[start], found[start + 1], found[start + 2]]
+def _after_first(values: Column, skipped: int = 1) -> Column:
+    return F.slice(values, 1 + skipped, F.size(values))
 
 
 def _sorted_windows(found: Column) -> Column:
-    """Each three-word window as one number, its hash above its start, in ascending order."""
-    starts = F.slice(F.sequence(F.lit(0), F.size(found)), 1, F.greatest(F.size(found) - 2, F.lit(0)))
+    """Each word with the next two as one number, their hash above its place, in ascending order."""
+    windows = F.arrays_zip(found, _after_first(found), _after_first(found, 2))
     return F.sort_array(
-        F.transform(starts, lambda at: F.shiftleft(F.xxhash64(*_window(found, at)), 32) + at)
+        F.transform(windows, lambda three, at: F.shiftleft(F.xxhash64(three), 32).bitwiseOR(at))
     )
 
 
 def _twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
     """Both entries of every pair of neighbours with the same ``key``."""
 
-    def with_next(entry: Column, index: Column) -> Column:
-        after = F.get(ordered, index + 1)
-        return F.when(key(entry) == key(after), F.array(entry, after))
+    def if_equal(entry: Column, after: Column) -> Column:
+        return F.call_function("if", key(entry) == key(after), F.array(entry, after), F.array())
 
-    return F.flatten(F.array_compact(F.transform(ordered, with_next)))
+    return F.flatten(F.zip_with(ordered, _after_first(ordered), if_equal))
 
 
 def _words_in_repeated_windows(found: Column, windows: Column) -> Column:
@@ -270,7 +269,8 @@ def _words_in_repeated_windows(found: Column, windows: Column) -> Column:
 
     def spelled_out(entry: Column) -> Column:
         start = entry.bitwiseAND(0x7FFFFFFF).cast("int")
-        return F.struct(*named(spelling=F.concat_ws(" ", *_window(found, start)), start=start))
+        three = (F.get(found, start + step) for step in range(3))
+        return F.struct(*named(spelling=F.concat_ws(" ", *three), start=start))
 
     suspects = F.array_distinct(_twins(windows, lambda entry: F.shiftright(entry, 32)))
     spelled = F.sort_array(F.transform(suspects, spelled_out))
@@ -317,7 +317,8 @@ def _nearest(
 
         def outcome(both: Column) -> Column:
             chars, bins = _sum(histograms["classes"]), F.size(reference["word_shares"])
-            by_class = rules.max_class_distance, F.lit(_CLASS_COUNT), chars, rules.min_compared_chars
+            classes = F.lit(_CLASS_COUNT)
+            by_class = rules.max_class_distance, classes, chars, rules.min_compared_chars
             by_word = rules.max_word_distance, bins, n_words, rules.min_compared_words
             return F.struct(
                 *named(
