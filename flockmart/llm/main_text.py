@@ -90,27 +90,48 @@ def path_scores(blocks: list[Block]) -> dict[int, float]:
 def _outside_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
     """The blocks that the markup does not itself rule out.
 
-    What wraps the main element or a titled article is no furniture, whatever it is called. If an
-    article is marked and has text, nothing outside it counts but its title.
+    What wraps the main element, a titled article, or a title with most of the page's prose is no
+    furniture, whatever it is called. Where an article with text is marked, only it counts.
     """
-    titled, wrappers, excluded = set(), set(), set()
-    for element in reversed(elements[1:]):
-        if element.tag == "h1" or element in titled:
-            titled.add(element.parent)
-        if element.tag == "main" or element.is_article and element in titled:
-            wrappers.add(element)
-        if element in wrappers:
-            wrappers.add(element.parent)
-    for element in elements:
-        if element.parent in excluded or element.is_furniture and element not in wrappers:
-            excluded.add(element)
-
+    prose = Counter()
+    for block in blocks:
+        prose[block.element] += len(block.text) * (block.element.tag == "p")
+    for element in reversed(elements):
+        prose[element.parent] += prose[element]
+    titled = _with_ancestors(elements, {element for element in elements if element.tag == "h1"})
+    stories = {element for element in titled if element.tag == "article"}
+    cores = {element for element in titled if 2 * prose[element] > prose[None] and not stories}
+    cores |= stories | {element for element in elements if element.tag == "main"}
+
+    furniture = {element for element in elements if element.is_furniture}
+    excluded = _with_descendants(elements, furniture - _with_ancestors(elements, cores))
     remaining = [block for block in blocks if block.element not in excluded]
-    if any(b.element.in_article and b.element.tag not in HEADINGS for b in remaining):
-        return [b for b in remaining if b.element.in_article or b.element.tag == "h1"]
+    in_story = _with_descendants(elements, stories)
+    for marked in (
+        [block for block in remaining if block.element in in_story],
+        [block for block in remaining if block.element.in_article or block.element.tag == "h1"],
+    ):
+        if any(block.element.tag not in HEADINGS for block in marked):
+            return marked
     return remaining
 
 
+def _with_ancestors(elements: list[Element], some: set[Element]) -> set[Element]:
+    found = set(some)
+    for element in reversed(elements[1:]):
+        if element in found:
+            found.add(element.parent)
+    return found
+
+
+def _with_descendants(elements: list[Element], some: set[Element]) -> set[Element]:
+    found = set(some)
+    for element in elements:
+        if element.parent in found:
+            found.add(element)
+    return found
+
+
 def _smoothed(
     elements: list[Element], blocks: list[Block], fused: dict[int, float]
 ) -> dict[Element, float]:
@@ -128,13 +149,11 @@ def _smoothed(
         gathered[block.element] += fused[path] * len(block.text) / path_chars[path]
         held[block.element] += 1
 
-    in_story = set()
-    for element in elements:
-        if element.tag == "article" or element.parent in in_story:
-            in_story.add(element)
+    in_story = _with_descendants(elements, {e for e in elements if e.tag == "article"})
     for element in reversed(elements[1:]):
-        is_wrapper = held[element] == 1 and element.parent.tag not in _GRID_TAGS
-        is_part = element.is_article or element.tag in _LAYOUT_TAGS and not is_wrapper
+        in_grid = element.parent.tag in _GRID_TAGS and element.tag in _LAYOUT_TAGS | {"section"}
+        is_group = element.tag in _LAYOUT_TAGS and held[element] > 1
+        is_part = element.is_article or in_grid or is_group
         fades = is_part and element.parent not in in_story
         gathered[element.parent] += gathered[element] * (_DECAY if fades else 1)
         held[element.parent] += held[element]

@@ -28,6 +28,9 @@ LAYOUTS = {
         <div class=comment-list>{LONG_COMMENT}</div><div id=sidebar><p>{OTHER}</div></div>""",
     "no hints": f"""<div>{MENU}</div><div><div>{BODY}</div><div><h3>About</h3><p>{OTHER}</p></div>
         </div><div><div><div>Someone</div><p>{OTHER}</p></div></div><div>{OTHER}</div>""",
+    "misleading wrapper": f"<div class='sidebar-left'>{BODY}</div><div class=sidebar><p>{OTHER}",
+    "unmarked comments": f"<h1>Site</h1><main><article>{BODY}</article>{LONG_COMMENT}</main>",
+    "sections": f"<section>{BODY}</section><section><h3>About</h3><p>{OTHER}</section>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td><p>{OTHER}<p>More.<tr><td>{OTHER}</table>",
     "all in a form": f"<form><nav>{MENU}</nav><article>{BODY}</article></form><form>{OTHER}</form>",
     "links in the article": f"<article>{BODY}<h3>Read on</h3><div>{MENU}</div></article>",
