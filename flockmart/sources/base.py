@@ -126,6 +126,11 @@ class Store(Source):
         with self._batch(wanted) as batch:
             return _logged(self._delete(table, batch, *batch.columns))
 
+    def upsert_and_delete(self, table: str, rows: DataFrame, keys: DataFrame) -> None:
+        """Merge in whole ``rows`` with checked keys, and remove other, single-column ``keys``."""
+        self.upsert(table, rows, keys.columns, keys_checked=True)
+        self.delete(table, keys)
+
     def add_columns(self, table: str, rows: DataFrame) -> None:
         """Give a table the columns of ``rows`` that it lacks. Its stored rows hold null there."""
         lacking = rows.drop(*self.schema(table).names)

@@ -13,7 +13,7 @@ from flockmart.errors import MissingTableError
 from flockmart.folders import Folder, OwnFolder
 from flockmart.functions.columns import named
 from flockmart.operators.conform import fill_unsupplied
-from flockmart.operators.joins import lookup
+from flockmart.operators.joins import is_small, lookup
 from flockmart.operators.merge import OUTCOME, OUTCOMES, untouched_rows, upsert_with_outcome
 from flockmart.scratch import Scratch, new_folder
 from flockmart.sources.base import Source, Store, WriteReport, plain_name
@@ -89,6 +89,13 @@ class ParquetStore(Store):
     def schema(self, table: str) -> StructType:
         return self._schema_at(table, self.folder(table).current()[0])
 
+    def upsert_and_delete(self, table: str, rows: DataFrame, keys: DataFrame) -> None:
+        """Does both in one rewrite."""
+        touched = keys.union(rows.select(keys.columns))
+        with Scratch(self.spark) as scratch:
+            rest = untouched_rows(self.read(table), touched, keys.columns, scratch.save)
+            self.replace(table, rest.unionByName(rows))
+
     def purge(self, table: str) -> list[str]:
         self.folder(table).remove_own_history()
         return self.folder(table).unused()
@@ -118,11 +125,12 @@ class ParquetStore(Store):
         return self._write(table, counted.where("_stored IS NULL"), counts, adds=True)
 
     def _upsert(self, table: str, rows: DataFrame, keys: list[str]) -> WriteReport:
-        if rows.columns == self.schema(table).names:
+        stored = self.read(table)
+        if rows.columns == stored.columns and not is_small(stored):
             return self._upsert_whole_rows(table, rows, keys)
         counts = Observation()
         per_outcome = {name: f"count(if({OUTCOME} = '{name}', 1, NULL))" for name in OUTCOMES}
-        merged = upsert_with_outcome(self.read(table), rows, keys)
+        merged = upsert_with_outcome(stored, rows, keys)
         counted = merged.observe(counts, *named(**per_outcome))
         return self._write(table, counted.drop(OUTCOME), counts)
 

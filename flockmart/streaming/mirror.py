@@ -44,11 +44,10 @@ class Mirror(StreamJob):
         with Scratch(store.spark) as scratch:
             changes = effective_changes(batch, known.select(*keys, "change_id"), keys, scratch.save)
             rows = project(without_deletions(changes), store.schema(self.table))
-            store.upsert(self.table, rows, keys, keys_checked=True)
             deletions = changes.where("is_deleted").select(*keys, "change_id")
-            if self._follows_deletions and not deletions.isEmpty():
-                # A deletion is noted last: if the batch comes again before that, it still counts.
-                store.delete(self.table, deletions.select(keys))
+            store.upsert_and_delete(self.table, rows, deletions.select(keys))
+            # A deletion is noted last: if the batch comes again before that, it still counts.
+            if self._follows_deletions:
                 store.append(self._deleted, deletions)
 
     def result(self) -> DataFrame:

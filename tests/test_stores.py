@@ -115,6 +115,13 @@ def test_deleting_compares_exactly(any_store, pairs):
     doomed = pairs(("1", ""), ("1", ""), ("3", ""), (None, "")).select("id")
     assert any_store.delete("t", doomed) == WriteReport("t", kept=2, deleted=1)
     assert rows_of(any_store.read("t")) == [("1 ", "b"), ("2", "c")]
+    any_store.upsert_and_delete("t", pairs(("2", None)), pairs(("1 ", "")).select("id"))
+    assert rows_of(any_store.read("t")) == [("2", None)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_table_is_upserted_with_the_same_result(store, pairs):
+    test_upsert_lets_null_win_and_can_be_repeated(store, pairs)
 
 
 def test_added_columns_are_null_in_stored_rows_and_the_key_stays_enforced(store, jdbc, pairs):
