@@ -24,6 +24,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     marked = labels.where(F.col(label).isNotNull()).groupBy("doc_id")
     known = marked.agg((F.max(label).cast("int") > 0).cast("int").alias("label"))
     present = known.join(docs.select("doc_id").distinct(), "doc_id")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    # Only hashes that are low enough to stand a chance go to the task that picks the lowest.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    shortlist = present.where(draw * present.count() <= 2 * max_rows + 100)
+    chosen = shortlist.orderBy(draw, "doc_id").limit(max_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return texts.groupBy("doc_id", "label").agg(*named(text="max(CAST(text AS STRING))"))

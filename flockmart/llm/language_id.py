@@ -26,7 +26,6 @@ from flockmart.llm.arrays import (
 )
 from flockmart.llm.frames import collect_at_most, with_fields
 from flockmart.llm.texts import SLICE_BYTES, Words, as_text, code_points, over_texts, slice_bounds
-from flockmart.scratch import checkpoint
 
 UNDETERMINED = "und"
 
@@ -107,13 +106,14 @@ def fit_languages(
             counts = {"lang": pa.repeat(lang, len(cells)), "cell": cells, "n": uses[cells]}
             yield pa.record_batch(counts)
 
-    labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
+    labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string"))
+    labelled = labelled.where("lang IS NOT NULL")
+    collect_at_most(labelled.select("lang").distinct(), max_languages, "languages")
     partial = labelled.mapInArrow(count, "lang string, cell long, n double")
-    summed = checkpoint(partial.groupBy("lang", "cell").agg(F.sum("n").alias("n")))
-    found = collect_at_most(summed.select("lang").distinct(), max_languages, "languages")
-    languages = sorted(row.lang for row in found)
+    table = partial.groupBy("lang", "cell").agg(F.sum("n").alias("n")).toArrow()
 
-    table, counts = summed.toArrow(), np.zeros((_CELLS, len(languages)))
+    languages = sorted(table["lang"].unique().to_pylist())
+    counts = np.zeros((_CELLS, len(languages)))
     language = pc.index_in(table["lang"], pa.array(languages, pa.string())).to_numpy()
     counts[table["cell"].to_numpy(), language] = table["n"].to_numpy()
     grams, scripts = (part / part.sum(axis=0) for part in np.split(counts, [_BUCKETS]))
