@@ -156,6 +156,15 @@ def test_someone_elses_table_keeps_its_types_and_gets_a_key(spark, database, jdb
     assert database_tables(jdbc) == [("t",)]
 
 
+def test_a_database_merges_more_rows_than_it_buffers(spark, jdbc):
+    def numbered(start: int, value: str):
+        return spark.range(start, start + 2_000).selectExpr("string(id)", f"'{value}' AS v")
+
+    jdbc.upsert("t", numbered(0, "old"), ["id"])
+    assert jdbc.upsert("t", numbered(1_000, "new"), ["id"]) == WriteReport("t", 1_000, 1_000, 1_000)
+    assert rows_of(jdbc.read("t").groupBy("v").count()) == [("new", 2_000), ("old", 1_000)]
+
+
 def test_a_batch_for_a_database_is_computed_once(spark, jdbc):
     computed = spark.sparkContext.accumulator(0)
 
@@ -252,11 +261,11 @@ def test_timestamps_do_not_shift_with_the_time_zone_of_the_jvm(spark, jdbc, requ
 
 def test_postgres_merges_with_on_conflict():
     postgres, schema = dialect_of("jdbc:postgresql://host/db"), schemas.USER_TYPE
-    assert postgres.merge("target", "staged", schema, ["id"]) == (
+    assert postgres.merge("target", "staged", schema, ["id"]) == [
         'INSERT INTO target ("id", "name") SELECT s."id", s."name" FROM staged s '
         'ON CONFLICT ("id") DO UPDATE SET "name" = EXCLUDED."name"'
-    )
-    assert postgres.merge("target", "staged", schema, schema.names).endswith("DO NOTHING")
+    ]
+    assert postgres.merge("target", "staged", schema, schema.names)[0].endswith("DO NOTHING")
 
 
 def test_postgres_stages_in_the_types_of_the_target():
