@@ -7,6 +7,9 @@ is the slice and the last the word.
 
 import numpy as np
 
+# So many queries are summed at once, which keeps their slices in the processor's cache.
+_QUERIES_AT_ONCE = 4
+
 
 def slice_up(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The least value of each attribute, and the slices of what the rows have above it."""
@@ -53,17 +56,20 @@ def _weighted_sums(slices: np.ndarray, queries: np.ndarray) -> np.ndarray:
     Carries are saved and not passed on, so adding an attribute is one step over all slices.
     """
     largest = int(np.abs(queries).sum(axis=1).max()) * ((1 << len(slices)) - 1)
-    total = np.zeros((largest.bit_length() + 1, len(queries), slices.shape[2]), np.uint64)
-    carry = np.zeros_like(total)
+    width, words = largest.bit_length() + 1, slices.shape[2]
+    totals, carries = np.zeros((2, len(queries), width, words), np.uint64)
     for attribute in range(slices.shape[1]):
         weights, of_query = np.unique(queries[:, attribute], return_inverse=True)
-        term = _multiples(slices[:, attribute], weights, len(total)).take(of_query, axis=1)
-        odd = total ^ carry
-        total &= carry
-        np.bitwise_or(total[:-1], (odd & term)[:-1], out=carry[1:])
-        np.bitwise_xor(odd, term, out=total)
-    _add(total, carry)
-    return total
+        terms = _multiples(slices[:, attribute], weights, width).swapaxes(0, 1).copy()
+        for start in range(0, len(queries), _QUERIES_AT_ONCE):
+            some = slice(start, start + _QUERIES_AT_ONCE)
+            total, carry, term = totals[some], carries[some], terms[of_query[some]]
+            odd = total ^ carry
+            total &= carry
+            np.bitwise_or(total[:, :-1], (odd & term)[:, :-1], out=carry[:, 1:])
+            np.bitwise_xor(odd, term, out=total)
+    _add(totals.swapaxes(0, 1), carries.swapaxes(0, 1))
+    return totals.swapaxes(0, 1)
 
 
 def _multiples(attribute: np.ndarray, weights: np.ndarray, width: int) -> np.ndarray:

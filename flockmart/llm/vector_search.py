@@ -19,20 +19,17 @@ from flockmart.scratch import checkpoint
 
 INDEX_SCHEMA = "block long, blocks long, ids array<long>, lowest array<long>, slices binary"
 
-# So many queries are summed at once, which keeps their slices in the processor's cache.
-_QUERIES_AT_ONCE = 128
-
 
 def quantise(embeddings: DataFrame, scale: float = 64) -> DataFrame:
     """``vec_id`` and ``vector``, with each component x of ``embedding`` as floor(scale * x).
 
     A row takes no part if its id, its vector or a component is null, if a component is not finite,
-    or if the vector is so long that its score with itself would not fit in 63 bits. Rows that
+    or if the vector is so long that its score with itself would not fit in 62 bits. Rows that
     repeat an id count once, with the greatest vector. Other columns are ignored.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    bound = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2))
-    vector = F.when(bound < 2.0**63, F.transform(scaled, lambda x: F.floor(x)))
+    squared = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
+    vector = F.when(squared * scale**2 < 2.0**62, scaled)
     vectors = embeddings.select(F.col("vec_id").cast("long"), vector.alias("vector"))
     return vectors.groupBy("vec_id").agg(*named(vector="max(vector)")).dropna()
 
@@ -62,7 +59,7 @@ def search(index: DataFrame, queries: DataFrame, k: int, block_rows: int = 512)
     def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tile in batch.to_struct_array():
-                yield from _search_tile(tile, k)
+                yield _search_tile(tile, k)
 
     def each_of(count: Column) -> Column:
         return F.explode(F.sequence(F.lit(0), count - 1))
@@ -77,7 +74,8 @@ def search(index: DataFrame, queries: DataFrame, k: int, block_rows: int = 512)
     tasks, tile = shuffle_partitions(index.sparkSession), ["block", "batch"]
     rows = index.withColumn("n", batches).withColumn("batch", each_of(F.col("n")))
     columns = asked.withColumn("n", blocks).withColumn("block", each_of(F.col("n")))
-    tiles = rows.repartition(tasks, *tile).join(columns.repartition(tasks, *tile).hint("merge"), tile)
+    rows, columns = (side.repartition(tasks, *tile) for side in (rows, columns))
+    tiles = rows.join(columns.hint("merge"), tile)
     found = tiles.select("ids", "lowest", "slices", "queries").mapInArrow(
         search_tiles, "query_id long, vec_id long, score long"
     )
@@ -98,13 +96,11 @@ def _matrix(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:
     return matrix[:, :width]
 
 
-def _search_tile(tile: pa.StructScalar, k: int) -> Iterator[pa.RecordBatch]:
+def _search_tile(tile: pa.StructScalar, k: int) -> pa.RecordBatch:
     ids, lowest = tile["ids"].values.to_numpy(), tile["lowest"].values.to_numpy()
     slices = np.frombuffer(tile["slices"].as_py(), np.uint64)
     slices = slices.reshape(-1, len(lowest), math.ceil(len(ids) / 64))
-    queries = tile["queries"].values
-    for start in range(0, len(queries), _QUERIES_AT_ONCE):
-        query_ids, vectors = queries[start : start + _QUERIES_AT_ONCE].flatten()
-        allowed = query_ids.to_numpy()[:, None] != ids
-        query, row, score = top_rows(lowest, slices, _matrix(vectors, len(lowest)), allowed, k)
-        yield pa.record_batch({"query_id": query_ids.take(query), "vec_id": ids[row], "score": score})
+    query_ids, vectors = tile["queries"].values.flatten()
+    allowed = query_ids.to_numpy()[:, None] != ids
+    query, row, score = top_rows(lowest, slices, _matrix(vectors, len(lowest)), allowed, k)
+    return pa.record_batch({"query_id": query_ids.take(query), "vec_id": ids[row], "score": score})
