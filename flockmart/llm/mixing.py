@@ -81,7 +81,8 @@ def mix(
         max_sources: More sources than this is an error.
     """
     spark = docs.sparkSession
-    measured = named(source="CAST(source AS STRING)", size=F.size(words(F.col("text"))).cast("long"))
+    size = F.size(words(F.col("text"))).cast("long")
+    measured = named(source="CAST(source AS STRING)", size=size)
     sized = docs.select("doc_id", *measured, _preference().alias("preference"))
     sized = checkpoint(one_per_id(sized, F.col("preference")).drop("preference"))
 
@@ -99,12 +100,14 @@ def mix(
     )
     planned = sized.join(F.broadcast(plan), F.expr("source <=> name")).drop("source", "name")
     order = F.xxhash64("doc_id", F.lit(seed))
-    counted = _with_copies(checkpoint(running_total(planned, "stream", order, F.col("size"), "start")))
+    streams = checkpoint(running_total(planned, "stream", order, F.col("size"), "start"))
 
-    copies = counted.where("copies > 0").withColumn("copy", F.expr("explode(sequence(0, copies - 1))"))
+    each_copy = F.expr("explode(sequence(0, copies - 1))")
+    copies = _with_copies(streams).where("copies > 0").withColumn("copy", each_copy)
     block = F.expr(f"least((copy * source_size + start) div {block_words}, quota - 1)")
     dealt = _deal_blocks(spark, shards or max(64, math.ceil(total / 16e6)), quotas, seed)
-    draws = copies.withColumn("block", block).join(dealt, ["stream", "block"])
+    # The blocks grow with the corpus, but Spark would size them by the few shards and broadcast.
+    draws = copies.withColumn("block", block).join(dealt.hint("merge"), ["stream", "block"])
     sort_key = F.xxhash64("doc_id", "copy", F.lit(seed)).alias("sort_key")
     draws = checkpoint(draws.select("doc_id", "copy", "shard", sort_key))
 
@@ -186,16 +189,18 @@ def _with_copies(streams: DataFrame) -> DataFrame:
 
     def trim(near: pa.Table) -> pa.Table:
         near = near.sort_by("start")
-        starts, sizes, cut = near["start"].to_numpy(), near["size"].to_numpy(), near["cut"][0].as_py()
+        starts, sizes = near["start"].to_numpy(), near["size"].to_numpy()
+        cut = near["cut"][0].as_py()
         # The document that spans the cut is tried both in and out.
         goal = cut - starts[0]
         tries = [nearest_subset(sizes, ends <= cut, goal) for ends in (starts + sizes, starts + 1)]
         best = min(tries, key=lambda chosen: abs(goal - sizes[chosen].sum()))
         return pa.table({"doc_id": near["doc_id"], "in_last_pass": best})
 
-    with_words = streams.where("size > 0").withColumn("passes", F.expr("floor(target / source_size)"))
-    cut = with_words.withColumn("cut", F.expr("target - passes * source_size"))
-    near = cut.where(f"cut > 0 AND cut BETWEEN start - {_TRIM_WORDS} AND start + size + {_TRIM_WORDS}")
+    passes = named(passes="floor(target / source_size)", cut="target - passes * source_size")
+    cut = streams.where("size > 0").select("*", *passes)
+    within_reach = f"cut BETWEEN start - {_TRIM_WORDS} AND start + size + {_TRIM_WORDS}"
+    near = cut.where(f"cut > 0 AND {within_reach}")
     schema = near.select("doc_id", F.lit(True).alias("in_last_pass")).schema
     trimmed = near.groupBy("stream").applyInArrow(trim, schema)
     copies = F.expr("passes + CAST(coalesce(in_last_pass, start < cut) AS INT)")
@@ -214,4 +219,5 @@ def _deal_blocks(spark: SparkSession, shards: int, quotas: list[int], seed: int)
                 labels = np.full((len(blocks), 2), [stream, shard], np.int32).T.copy()
                 yield pa.record_batch({"stream": labels[0], "shard": labels[1], "block": blocks})
 
-    return spark.range(shards if quotas else 0).mapInArrow(deal, "stream int, shard int, block long")
+    leaves = spark.range(shards if quotas else 0)
+    return leaves.mapInArrow(deal, "stream int, shard int, block long")
