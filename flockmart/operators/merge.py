@@ -45,7 +45,7 @@ def untouched_rows(target: DataFrame, batch: DataFrame, keys: list[str], save: S
     """
     if is_small(batch):
         return _by_keys(target, batch, keys, "left_anti")
-    remaining = save(target.select(*keys).join(batch.select(*keys), keys, "left_anti"))
+    remaining = save(_by_keys(target.select(*keys), batch, keys, "left_anti"))
     return touched_rows(target, remaining, keys)
 
 
