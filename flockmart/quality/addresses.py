@@ -23,24 +23,25 @@ def address_fixes(tables: dict[str, DataFrame], save: Save) -> DataFrame:
     Each name is written in its commonest spelling, the smallest on a tie. Only distinct addresses
     are worked on, so a dominant town or country costs no more than another.
     """
-    person, fam = (rows.select(_address(PREFIXES[table])) for table, rows in tables.items())
-    addresses = save(person.union(fam).groupBy("address").agg(*named(uses="count(*)")))
-    each_place = ", ".join(f"'{place}', address.{place}" for place in PLACES)
+    person, fam = (rows.select(_parts(PREFIXES[table])) for table, rows in tables.items())
+    addresses = save(person.union(fam).groupBy("parts").agg(*named(uses="count(*)")))
+    each_place = ", ".join(f"'{place}', parts.{place}" for place in PLACES)
     name = F.when(~normalised("text").isin(*_NO_PLACE), normalised("text"))
     values = addresses.selectExpr("*", f"stack({len(PLACES)}, {each_place}) AS (place, text)")
-    reading = named(area="struct(place, address.zip)", spelling="trim(text)", name=name)
-    values = values.select("address", "uses", "place", *reading)
+    area = F.when(F.col("parts.zip").rlike(r"\A[0-9]+\z"), F.concat("place", "parts.zip"))
+    reading = named(area=area, spelling="trim(text)", name=name)
+    values = values.select(F.to_json("parts").alias("address"), "uses", "place", *reading)
 
     present = values.where("name IS NOT NULL")
-    votes = present.where(F.col("area.zip").rlike(r"\A[0-9]+\z")).groupBy("area", "name")
+    votes = present.where("area IS NOT NULL").groupBy("area", "name")
     majority = named(usual="if(2 * max(uses) > sum(uses), max_by(name, uses), NULL)")
     usual = save(votes.agg(*named(uses="sum(uses)")).groupBy("area").agg(*majority).dropna())
     counted = present.groupBy("place", "name", "spelling").agg(*named(uses="sum(uses)"))
     commonest = named(best="min(struct(-uses, spelling)).spelling")
-    spellings = save(counted.groupBy(*named(entry="struct(place, name)")).agg(*commonest))
+    spellings = save(counted.groupBy(*named(entry="place || ':' || name")).agg(*commonest))
 
     filled = lookup(values, usual, "area", "left", spread_by="address")
-    filled = filled.withColumn("entry", F.expr("struct(place, coalesce(name, usual) AS name)"))
+    filled = filled.withColumn("entry", F.expr("place || ':' || coalesce(name, usual)"))
     spelled = lookup(filled, spellings, "entry", "left", spread_by="address")
     repaired = named(**{place: f"max(if(place = '{place}', best, NULL))" for place in PLACES})
     return save(spelled.groupBy("address").agg(F.struct(*repaired).alias("repaired")))
@@ -48,18 +49,20 @@ def address_fixes(tables: dict[str, DataFrame], save: Save) -> DataFrame:
 
 def repair_addresses(rows: DataFrame, prefix: str, fixes: DataFrame) -> DataFrame:
     """``rows`` with repaired places, and how many were ``filled`` in and how many ``respelled``."""
-    joined = lookup(rows.select("*", _address(prefix)), fixes, "address", spread_by="id")
+    addressed = rows.withColumn("address", F.to_json(_parts(prefix)))
+    joined = lookup(addressed, fixes, "address", spread_by="id")
     filled = respelled = F.lit(0)
     for place in PLACES:
-        old, new = F.col("address")[place], F.col("repaired")[place]
+        old, new = F.col(prefix + place), F.col("repaired")[place]
         same_name = normalised(old).eqNullSafe(F.lower(new))
         filled += (new.isNotNull() & ~same_name).cast("int")
         respelled += (same_name & ~old.eqNullSafe(new)).cast("int")
-    repaired = joined.withColumns({prefix + place: F.col("repaired")[place] for place in PLACES})
-    return repaired.select(*rows.columns, *named(filled=filled, respelled=respelled))
+    counted = joined.select("*", *named(filled=filled, respelled=respelled))
+    repaired = counted.withColumns({prefix + place: F.col("repaired")[place] for place in PLACES})
+    return repaired.select(*rows.columns, "filled", "respelled")
 
 
-def _address(prefix: str) -> Column:
-    """As one struct, an address also matches where parts of it are null."""
+def _parts(prefix: str) -> Column:
+    """An address as a struct. Its JSON is a key that also matches where parts are null."""
     parts = (F.col(prefix + part).alias(part) for part in (*PLACES, "zip"))
-    return F.struct(*parts).alias("address")
+    return F.struct(*parts).alias("parts")
