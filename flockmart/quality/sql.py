@@ -176,7 +176,6 @@ DUPLICATE_CLUSTERS = f"""
     FROM masters JOIN person USING (id) WINDOW cluster AS (PARTITION BY master_id)"""
 
 
-
 def _validated_totals() -> str:
     def judged(rows: str, rules: dict[str, str]) -> str:
         broken = " + ".join(f"coalesce({test}, false)::INT" for test in rules.values())
