@@ -19,13 +19,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockmart.llm.arrays import (
-    binary_array,
-    flat_bytes,
-    rows_as_lists,
-    scramble,
-    smallest_reachable,
-)
+from flockmart.llm.arrays import binary_array, flat_bytes, rows_as_lists, smallest_reachable
 from flockmart.llm.shingles import minhashes
 from flockmart.scratch import Scratch
 

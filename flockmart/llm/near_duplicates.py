@@ -5,7 +5,8 @@
    a group of near duplicates, since candidates only have to look roughly alike.
 3. Within a family, exact similarities decide. A large family is cut into blocks that share one
    central *pivot*. Documents that connect with the pivot are settled; the others are compared with
-   every block. Tasks report only which groups they joined, never the pairs.
+   every block, unless they have too many shingles of their own for any link. Tasks report only
+   which groups they joined, never the pairs.
 """
 
 from collections.abc import Callable
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockmart.functions.columns import named
-from flockmart.llm.arrays import smallest_reachable, struct_array
+from flockmart.llm.arrays import list_array, smallest_reachable, struct_array
 from flockmart.llm.frames import one_per_id, split_by_ids, with_fields
 from flockmart.llm.lsh_forest import Forest, candidate_links, signatures
 from flockmart.llm.shingles import overlaps, shingle_sets
@@ -175,7 +176,8 @@ def _exact_components(members: DataFrame, similarity: Similarity, scratch: Scrat
     groups = in_block.where("block = 0 OR doc_id <> pivot")
     of_large = members.join(groups.where("pivot IS NOT NULL"), "doc_id")
     by_pivot = in_block.where("doc_id = pivot").select("pivot", "group")
-    links = by_pivot.union(_links_of_unsettled(scratch.save(of_large), similarity, scratch))
+    hopeful = _able_to_link(scratch.save(of_large), similarity, scratch)
+    links = by_pivot.union(_links_of_unsettled(hopeful, similarity, scratch))
 
     merged = scratch.save(_components(links, scratch))
     smallest = merged.groupBy("component").agg(*named(smallest="min(node)"))
@@ -184,6 +186,32 @@ def _exact_components(members: DataFrame, similarity: Similarity, scratch: Scrat
     return renamed.select("doc_id", F.coalesce("smallest", "group").alias("component_id"))
 
 
+def _able_to_link(members: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """The members that are not ruled out by their shingles that no other member has.
+
+    Such shingles add to every union and to no intersection. A pair can only be linked if their
+    ratios to the remaining shingles add up to little enough. So pages that fill one template with
+    different words are not compared, however many there are.
+    """
+
+    def listed(texts: pa.Array) -> pa.Array:
+        hashes, bounds = shingle_sets(texts, similarity.words)
+        return struct_array(size=np.diff(bounds), hashes=list_array(hashes.view(np.int64), bounds))
+
+    sets = with_fields(members, over_texts(listed, "text", "size long, hashes array<long>"))
+    uses = sets.select("doc_id", "size", F.explode("hashes").alias("shingle"))
+    holder = named(doc_id="min(doc_id)", size="min(size)")
+    holders = uses.groupBy("shingle").agg(F.count("*").alias("n"), *holder)
+    ratio = named(ratio="count(*) / greatest(min(size) - count(*), 1)")
+    ratios = holders.where("n = 1").groupBy("doc_id").agg(*ratio)
+    rated = scratch.save(members.join(ratios, "doc_id", "left").fillna({"ratio": 0.0}))
+
+    lowest = scratch.save(rated.groupBy("family").agg(*named(lowest="min(ratio)")))
+    allowed = 100 / similarity.percent - 1 + 1e-9
+    compared = lookup(rated, lowest, "family", spread_by="doc_id")
+    return compared.where(F.col("ratio") + F.col("lowest") <= allowed)
+
+
 def _links_of_unsettled(members: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Links between groups, from comparing each block of unsettled members with all blocks."""
 

@@ -16,7 +16,7 @@ SYLLABLES = {
 }
 
 # Null, empty, blank, one-word, oddly spaced and non-ASCII texts.
-ODD_TEXTS = [None, "", " \t\r\n", "word", " two\x0b\x0cwords\n", "a b   ü 漢字 😀 \x00", "#*$ 12"]
+ODD_TEXTS = [None, "", " \t\r\n", "word", " two\x0b\x0cwords\n", "a\u00a0b \u2003 ü 漢字 😀 \x00", "#*$ 12"]
 
 
 @cache

@@ -17,7 +17,7 @@ from flockmart.llm.texts import Words, as_text, slice_bounds
 from tests.llm.corpus import ODD_TEXTS, column, documents
 from tests.support import plan_of, rows_of
 
-TEXTS = st.lists(st.none() | st.text("ab é\t\n\x0b\x1c ", max_size=12), min_size=1)
+TEXTS = st.lists(st.none() | st.text("ab é\t\n\x0b\x1c\u00a0", max_size=12), min_size=1)
 
 
 @given(TEXTS, st.integers(0, 3))
@@ -36,7 +36,7 @@ def test_slices_hold_every_text_once(texts):
 
 def test_invalid_bytes_become_replacement_characters():
     # Deliberately corrupted text, made up for the test.
-    assert as_text(pa.array([b"a\xff", b"ok"])).to_pylist() == ["a�", "ok"]
+    assert as_text(pa.array([b"a\xff", b"ok"])).to_pylist() == ["a\ufffd", "ok"]
 
 
 @given(st.lists(st.tuples(st.integers(0, 19), st.integers(0, 19))))

@@ -73,6 +73,19 @@ def test_crowded_families_in_small_blocks_and_ranges(spark, as_if_large, monkeyp
         assert rows_of(near_duplicates(documents(spark, texts))) == brute_force(texts)
 
 
+def test_pages_of_one_template_are_not_compared_beyond_their_block(spark, monkeypatch):
+    compared, compare = [], module._links_of_unsettled
+
+    def counting(members, *arguments):
+        compared.append(members.count())
+        return compare(members, *arguments)
+
+    monkeypatch.setattr(module, "_links_of_unsettled", counting)
+    texts = [f"{prose('template', 100)} {edited(prose(n, 24), 24, n)}" for n in range(300)]
+    assert near_duplicates(documents(spark, texts)).where("NOT kept").isEmpty()
+    assert compared == [0]
+
+
 def test_two_tight_crowds_that_resemble_each_other_are_one_group(spark):
     original = prose("crowd", 20_000)
     texts = [f"{text} {n}" for text in (original, edited(original, 450, 1)) for n in range(30)]

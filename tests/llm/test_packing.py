@@ -17,7 +17,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
 TOKENIZERS = Path(os.environ["TOKENIZER_DIR"])
 BYTE_LEVEL = str(TOKENIZERS / jobs.TOKENIZER_FILE)
-PARTS = [*" \n\t\x1c\x85  　aBé'1.<漢😀", " ", " ", "the", "'s", "<|endoftext|>"]
+PARTS = [*" \n\t\x1c\x85\u00a0\u2003\u3000aBé'1.<漢😀", " ", " ", "the", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[jobs.TOKENIZER_FILE, "word_bpe_49k.json"])
