@@ -68,7 +68,7 @@ def running_total(rows: DataFrame, key: str, order: Column, value: Column, name:
         earlier = Window.partitionBy(*keys).orderBy(place).rowsBetween(Window.unboundedPreceding, 0)
         return F.sum(amount).over(earlier) - amount
 
-    bits = (4 * shuffle_partitions(rows.sparkSession)).bit_length()
+    bits = shuffle_partitions(rows.sparkSession).bit_length()
     stretch = [key, "_stretch"]
     cut = rows.withColumn("_stretch", F.shiftright(order, 64 - bits))
     totals = cut.groupBy(*stretch).agg(F.sum(value).alias("_total"))
