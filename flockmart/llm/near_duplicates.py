@@ -229,5 +229,7 @@ def _links_of_unsettled(members: DataFrame, similarity: Similarity, scratch: Scr
     met = F.expr("explode(sequence(0, if(settled, open, open + closed) - 1))")
     meetings = lookup(members, grids, "family", spread_by="doc_id").withColumn("met", met)
     corners = named(low=F.least(own, "met"), high=F.greatest(own, "met"))
-    tiles = meetings.where(own != F.col("met")).select("family", *corners, "group", "text")
+    # A tile also compares within its two blocks, so only a block without any other meets itself.
+    is_needed = (own != F.col("met")) | F.expr("open + closed = 1")
+    tiles = meetings.where(is_needed).select("family", *corners, "group", "text")
     return _per_tile(tiles, ["family", "low", "high"], join_groups, "left long, right long")

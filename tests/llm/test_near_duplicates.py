@@ -31,6 +31,11 @@ def shingles(text: str | None) -> set[tuple]:
     return {tuple(words[n : n + 5]) for n in range(max(len(words) - 4, 1))} - {()}
 
 
+def filled(passage: str, name: object, length: int) -> str:
+    """The passage, followed by made-up words that only the texts of this ``name`` have."""
+    return " ".join([passage, *(f"{name}x{place}" for place in range(length))])
+
+
 def brute_force(texts: list[str | None]) -> list[tuple]:
     sets, component = list(map(shingles, texts)), list(range(len(texts)))
     for (one, a), (other, b) in combinations(enumerate(sets), 2):
@@ -86,6 +91,15 @@ def test_pages_of_one_template_are_not_compared_beyond_their_block(spark, monkey
     assert compared == [0]
 
 
+def test_near_copies_meet_when_the_rest_of_their_family_is_ruled_out(spark):
+    template = prose("template", 100)
+    pages = [filled(template, n, 40) for n in range(400)]
+    texts = [*pages, *(filled(template, n, 39) for n in range(6))]
+    expected = brute_force(texts)
+    assert [component for _, _, component, kept in expected if not kept] == list(range(6))
+    assert rows_of(near_duplicates(documents(spark, texts))) == expected
+
+
 def test_two_tight_crowds_that_resemble_each_other_are_one_group(spark):
     original = prose("crowd", 20_000)
     texts = [f"{text} {n}" for text in (original, edited(original, 450, 1)) for n in range(30)]
