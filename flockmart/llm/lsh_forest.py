@@ -4,10 +4,11 @@ Each tree reads the signature from another starting point. Its first few labels
 ``root``; the others follow as the ``path``, with two bits each. Sorted by both, the documents are
 the tree's leaves from left to right, and those with the longest common prefix are neighbours.
 
-The depth adapts to the region: a document's candidates are those below the deepest node that it
-shares with a given number of others. In a sparse region that is everything under the root, and in
-a crowded one it is a small subtree, so the work per document is bounded. Regions under one root
-also meet at their borders, which connects two crowds that resemble each other.
+The depth adapts to the region: a document's sketch is compared with those below the deepest node
+that it shares with a given number of others. In a sparse region that is everything under the root,
+and the sketches decide who is a candidate. In a crowded one it is a small subtree, and a similar
+pair may lie far apart. All documents of such a root are therefore candidates of each other, and
+the sketches only tell how central each is.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,13 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockmart.llm.arrays import binary_array, flat_bytes, rows_as_lists, smallest_reachable
+from flockmart.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    rows_as_lists,
+    run_starts,
+    smallest_reachable,
+)
 from flockmart.llm.shingles import minhashes
 from flockmart.scratch import Scratch
 
@@ -73,9 +80,9 @@ def candidate_links(
     """Links from ``doc_id`` to ``other`` that connect all candidate pairs of ``signed``.
 
     A document has at most two links per tree, however many candidates it has; ``closeness``
-    sums its estimated similarity to them. The leaves are sorted into ranges, which splits
-    even a region that holds most documents. The leaves at both ends of each range are
-    scanned once more together, so that no neighbours are parted by a cut.
+    sums its estimated similarity to the neighbours that look alike. The leaves are sorted into
+    ranges, which splits even a region that holds most documents. The leaves at both ends of each
+    range are scanned once more together, so that no neighbours or crowds are parted by a cut.
     """
     agreeing = similarity + (1 - similarity) / 4
     deviation = (agreeing * (1 - agreeing) / forest.labels) ** 0.5
@@ -117,9 +124,15 @@ def _neighbour_links(leaves: pa.RecordBatch, reach: int, least_agreeing: float)
     in_company = np.append(same_root, False) | np.append(False, same_root)
     ids = leaves["doc_id"].to_numpy()[in_company]
     paths = flat_bytes(leaves["path"])[0].reshape(len(roots), -1)[in_company]
+    roots = roots[in_company]
 
-    lefts, rights, closeness = [np.zeros(0, int)], [np.zeros(0, int)], np.zeros(len(ids))
-    for left, right in _prefix_neighbours(roots[in_company], paths, reach):
+    # Not all leaves of a crowded root are neighbours, so all are chained, whatever their sketches.
+    sizes = np.diff(np.flatnonzero(run_starts(roots)), append=len(roots))
+    crowded = np.repeat(sizes > reach, sizes)
+    chained = np.flatnonzero(crowded & ~run_starts(roots))
+
+    lefts, rights, closeness = [chained - 1], [chained], np.zeros(len(ids))
+    for left, right in _prefix_neighbours(roots, paths, reach):
         changed = paths[left] ^ paths[right]
         agreeing = np.bitwise_count(~(changed | changed >> 1) & 0b01010101).sum(axis=1)
         alike = agreeing >= least_agreeing
@@ -129,7 +142,7 @@ def _neighbour_links(leaves: pa.RecordBatch, reach: int, least_agreeing: float)
             closeness[side] += agreeing[alike] / (paths.shape[1] * _LABELS_PER_BYTE)
 
     first = smallest_reachable(len(ids), np.concatenate(lefts), np.concatenate(rights))
-    linked = np.flatnonzero(closeness)
+    linked = np.flatnonzero(crowded | (closeness > 0))
     no_leaf = {name: pa.nulls(len(linked), leaves[name].type) for name in ("root", "path")}
     links = {"doc_id": ids[linked], "other": ids[first[linked]], "closeness": closeness[linked]}
     return pa.record_batch(no_leaf | links)

@@ -2,7 +2,8 @@
 
 1. Documents with equal sets are collapsed, so a text's copies cost one row each.
 2. The forest's candidates connect the remaining documents into *families*. A family is wider than
-   a group of near duplicates, since candidates only have to look roughly alike.
+   a group of near duplicates, since candidates only have to look roughly alike or share a crowded
+   root.
 3. Within a family, exact similarities decide. A large family is cut into blocks that share one
    central *pivot*. Documents that connect with the pivot are settled; the others are compared with
    every block, unless they have too many shingles of their own for any link. Tasks report only

@@ -1,18 +1,22 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
+import random
 import re
 from itertools import combinations
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
 from flockmart.llm import jobs, sql
 from flockmart.llm import near_duplicates as module
+from flockmart.llm.arrays import smallest_reachable
 from flockmart.llm.frames import WORD
 from flockmart.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from flockmart.llm.shingles import overlaps, shingle_sets
+from flockmart.scratch import Scratch
 from tests.llm.corpus import (
     DOCUMENTS,
     ODD_TEXTS,
@@ -100,6 +104,26 @@ def test_near_copies_meet_when_the_rest_of_their_family_is_ruled_out(spark):
     assert rows_of(near_duplicates(documents(spark, texts))) == expected
 
 
+def test_a_pair_meets_although_a_dissimilar_crowd_lies_between_its_leaves(spark):
+    passage = prose("passage", 100)
+    # These two share 96 of 128 shingles, and only roots that the crowd has as well.
+    pair = [filled(passage, name, 16) for name in ("short78", "short619")]
+    crowd = [filled(passage, n, 200) for n in range(3_000)]
+    dropped = near_duplicates(documents(spark, [*pair, *crowd])).where("NOT kept")
+    assert rows_of(dropped) == brute_force(pair)[1:] == [(1, 112, 0, False)]
+
+
+def test_a_crowded_root_is_connected_across_batches_and_ranges(spark):
+    # The sketches are random, so no two leaves look alike.
+    rows = [(n, random.Random(n).randbytes(32), [int(n < 25)]) for n in range(200)]
+    signed = spark.createDataFrame(rows, "doc_id long, sketch binary, roots array<long>")
+    small_batches = settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    with small_batches, Scratch(spark) as scratch:
+        links = module.candidate_links(signed, 0.75, module.Forest(), scratch)
+        ends = np.transpose(rows_of(links.select("doc_id", "other"))).reshape(2, -1).astype(int)
+    assert smallest_reachable(200, *ends).tolist() == [0] * 25 + [25] * 175
+
+
 def test_two_tight_crowds_that_resemble_each_other_are_one_group(spark):
     original = prose("crowd", 20_000)
     texts = [f"{text} {n}" for text in (original, edited(original, 450, 1)) for n in range(30)]
