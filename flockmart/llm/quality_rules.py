@@ -73,13 +73,12 @@ def learn_references(
     docs: DataFrame,
     *,
     common_words: int = 16,
-    max_word_chars: int = 4,
     min_words: int = 1_500,
     max_languages: int = 1_000,
 ) -> list[Reference]:
     """A reference for each ``lang`` with about ``min_words`` words, counted over all documents.
 
-    Its common words are function words: the commonest of at most ``max_word_chars`` characters.
+    Its common words are the commonest of all its words, however long.
     The texts are hashed into three parts and each count is the median of the parts. Copies of a
     text share a part, so however many there are, they do not become the norm. A null ``lang`` is
     a language of its own, and more than ``max_languages`` languages is an error.
@@ -93,14 +92,13 @@ def learn_references(
     per_class = [_median_sum(F.col("classes")[index]) for index in range(_CLASS_COUNT)]
     classes = sizes.groupBy(F.col("lang").alias("of")).agg(F.array(*per_class).alias("classes"))
 
-    # Longer words are counted together, and the rollup adds a row for all words of a language.
-    word = F.when(F.length("found") <= max_word_chars, F.col("found")).otherwise("")
-    found = parts.select("lang", "part", F.explode(words(text)).alias("found"))
-    counts = found.groupBy("lang", "part", word.alias("word")).count()
+    # The rollup adds a row for all words of a language.
+    found = parts.select("lang", "part", F.explode(words(text)).alias("word"))
+    counts = found.groupBy("lang", "part", "word").count()
     medians = counts.rollup("lang", "word").agg(*named(uses=_median_sum(F.col("count"))))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
     commonest = (
-        medians.where("grouping(lang) = 0 AND uses > 0 AND word IS DISTINCT FROM ''")
+        medians.where("grouping(lang) = 0 AND uses > 0")
         .withColumn("place", place)
         .where(F.col("place") <= common_words + 1)
         .groupBy("lang")

@@ -64,6 +64,14 @@ def test_only_the_base_rules_apply_without_a_reference_or_enough_text(spark, ref
     assert column(judge(short, references, Rules(min_words=1)), "kept") == [True]
 
 
+def test_common_words_may_have_any_length(spark):
+    frequent = ["nicht", "zwischen", "selbstverständlich"]
+    # Made-up prose, in which three long words are the commonest.
+    docs = documents(spark, [" ".join([prose(n), *frequent * 20]) for n in range(30)])
+    (reference,) = learn_references(docs)
+    assert set(reference.common_words[:3]) == set(frequent)
+
+
 def test_a_flood_of_copies_does_not_become_the_norm(spark, corpus):
     flooded = corpus.union(documents(spark, ["BUY NOW $$$ " * 100] * 300))
     assert passing(flooded, learn_references(flooded)).count() == corpus.count()
