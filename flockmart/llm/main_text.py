@@ -4,6 +4,8 @@ Blocks that share a root-to-leaf tag path play the same role in a page. Per path
 and the punctuation are summed and taken per block, and the four figures are fused into one score.
 Smoothing along the tree then lets headings, lists and short lines share in the score of the prose
 they stand in. The blocks whose smoothed score passes a threshold are the article.
+
+Furniture is left out first. All other blocks are scored; ``article`` and ``main`` only weight them.
 """
 
 import re
@@ -22,6 +24,9 @@ from flockmart.llm.texts import as_text, over_texts
 _OWN_SHARE = 0.25
 # What is left of a score that passes out of an element that only lays out the page.
 _DECAY = 0.25
+# What is left of a score outside the marked parts, and again if only they have a title.
+_UNMARKED_WEIGHT = 0.5
+_UNTITLED_WEIGHT = 0.1
 _LAYOUT_TAGS = {"div", "td", "center"}
 _GRID_TAGS = {"", "html", "body", "tr"}
 _MAX_LINKED_SHARE = 0.7
@@ -49,22 +54,25 @@ def main_text(html: str, threshold: float = 0.55) -> str:
     """The article of one page. ``threshold`` is a share of the best score in the page."""
     elements, blocks = read_page(html)
     blocks = _outside_furniture(elements, blocks)
-    fused = path_scores(blocks)
+    fused = _weighted(elements, blocks, path_scores(blocks))
     around = _smoothed(elements, blocks, fused)
 
-    # A heading shares the fate of the chosen text or the links that it introduces.
-    chosen, before_text, before_links = [], False, False
+    # A heading shares the fate of the chosen text or the links that it introduces, and a marked
+    # article without a title takes the nearest one above it.
+    chosen, before_text, before_links, has_title = [], False, False, False
     for block in reversed(blocks):
-        own, tag = fused[block.element.path], block.element.tag
+        own, tag = fused[block.element], block.element.tag
         is_links = own == 0 and block.linked_chars > 0
         score = _OWN_SHARE * own + (1 - _OWN_SHARE) * around[block.element]
         is_text = score >= threshold and not is_links
         if tag in HEADINGS:
             is_text = before_text or is_text and (tag == "h1" or not before_links)
+        if tag == "h1" and not has_title:
+            is_text = has_title = is_text or bool(chosen) and chosen[-1].element.in_article
         if is_text:
-            chosen.append(block.text)
+            chosen.append(block)
         before_text, before_links = is_text and tag != "h1", is_links
-    return "\n".join(reversed(chosen))
+    return "\n".join(block.text for block in reversed(chosen))
 
 
 def path_scores(blocks: list[Block]) -> dict[int, float]:
@@ -91,7 +99,7 @@ def _outside_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
     """The blocks that the markup does not itself rule out.
 
     What wraps the main element, a titled article, or a title with most of the page's prose is no
-    furniture, whatever it is called. Where an article with text is marked, only it counts.
+    furniture, whatever it is called.
     """
     prose = Counter()
     for block in blocks:
@@ -105,15 +113,34 @@ def _outside_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
 
     furniture = {element for element in elements if element.is_furniture}
     excluded = _with_descendants(elements, furniture - _with_ancestors(elements, cores))
-    remaining = [block for block in blocks if block.element not in excluded]
-    in_story = _with_descendants(elements, stories)
-    for marked in (
-        [block for block in remaining if block.element in in_story],
-        [block for block in remaining if block.element.in_article or block.element.tag == "h1"],
-    ):
-        if any(block.element.tag not in HEADINGS for block in marked):
-            return marked
-    return remaining
+    return [block for block in blocks if block.element not in excluded]
+
+
+def _weighted(
+    elements: list[Element], blocks: list[Block], fused: dict[int, float]
+) -> dict[Element, float]:
+    """For each element with text, its path's score weighted by the markup, as a share of the best.
+
+    Articles that repeat a path are cards in a list and mark nothing. The strongest mark is the
+    page's only article with a title; text under a title of its own still competes with that.
+    """
+    holders = {block.element for block in blocks}
+    with_text = _with_ancestors(elements, {e for e in holders if e.tag not in HEADINGS})
+    per_path = Counter(element.path for element in with_text if element.is_article)
+    marks = {e for e in with_text if e.is_article and per_path[e.path] == 1}
+    titles = {element for element in holders if element.tag == "h1"}
+    stories = {e for e in _with_ancestors(elements, titles) & with_text if e.tag == "article"}
+
+    scores = {element: fused[element.path] for element in holders}
+    if len(stories) == 1:
+        marks |= stories
+        rivals = {title.parent for title in titles} - _with_ancestors(elements, stories)
+        for element in holders - _with_descendants(elements, stories | rivals):
+            scores[element] *= _UNTITLED_WEIGHT
+    for element in holders - _with_descendants(elements, marks):
+        scores[element] *= _UNMARKED_WEIGHT
+    best = max(scores.values(), default=0) or 1
+    return {element: score / best for element, score in scores.items()}
 
 
 def _with_ancestors(elements: list[Element], some: set[Element]) -> set[Element]:
@@ -133,7 +160,7 @@ def _with_descendants(elements: list[Element], some: set[Element]) -> set[Elemen
 
 
 def _smoothed(
-    elements: list[Element], blocks: list[Block], fused: dict[int, float]
+    elements: list[Element], blocks: list[Block], fused: dict[Element, float]
 ) -> dict[Element, float]:
     """For each element, the best score that it or an ancestor gathers, as a share of the best.
 
@@ -146,7 +173,7 @@ def _smoothed(
         path_chars[block.element.path] += len(block.text)
     for block in blocks:
         path = block.element.path
-        gathered[block.element] += fused[path] * len(block.text) / path_chars[path]
+        gathered[block.element] += fused[block.element] * len(block.text) / path_chars[path]
         held[block.element] += 1
 
     in_story = _with_descendants(elements, {e for e in elements if e.tag == "article"})

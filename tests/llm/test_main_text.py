@@ -45,6 +45,18 @@ def test_only_the_article_is_left(layout):
     assert main_text(page).split("\n") == STORY
 
 
+@pytest.mark.parametrize("cards", [1, 3, 10])
+@pytest.mark.parametrize("heading", ["h1", "h3"])
+def test_a_plain_story_outscores_the_teaser_articles_beside_it(cards, heading):
+    teasers = f"<article><{heading}>Teaser</{heading}><p>{OTHER}</p></article>" * cards
+    assert main_text(f"<body><div>{BODY}</div><div>{teasers}</div>").split("\n") == STORY
+
+
+def test_a_title_above_the_marked_article_is_kept():
+    page = f"<body><h1>Title</h1><div>By someone</div><article><p>{STORY[1]}</article>"
+    assert main_text(page).split("\n") == ["Title", STORY[1]]
+
+
 def test_paragraphs_in_wrappers_of_their_own():
     wrapped = "".join(f"<div><p>{text}</p></div>" for text in STORY)
     assert main_text(f"<body><div>{wrapped}</div><div>{OTHER}</div>").split("\n") == STORY
