@@ -23,6 +23,10 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self.path.rstrip('/')}/{name}"
 
+    def address_of(self, name: str) -> str:
+        """The absolute path of an entry, with its file system."""
+        return self._files.makeQualified(self._location.suffix(f"/{name}")).toString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._location.suffix(f"/{name}"))
 

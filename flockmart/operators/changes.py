@@ -49,8 +49,13 @@ def overlay(base: DataFrame, changes: DataFrame, keys: list[str], *prefer: Colum
     The result has one row per key. If ``base`` repeats a key, ``prefer`` orders its rows.
     """
     versions = base.unionByName(changes, allowMissingColumns=True)
+    return surviving_versions(versions, keys, *prefer).select(*base.columns)
+
+
+def surviving_versions(versions: DataFrame, keys: list[str], *prefer: Column) -> DataFrame:
+    """Like :func:`overlay`, for base rows and changes that are in one table already."""
     winners = first_per_key(versions, keys, F.desc_nulls_last("change_id"), *prefer)
-    return winners.where("is_deleted IS NOT TRUE").select(*base.columns)
+    return winners.where("is_deleted IS NOT TRUE")
 
 
 def differences(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockmart.functions.columns import named
-from flockmart.scratch import checkpoint
+from flockmart.scratch import Scratch, checkpoint
 
 # Hot keys are spotted in a sample. A key that is missed costs time and never rows.
 SAMPLE_FRACTION = 0.01
@@ -18,18 +18,33 @@ MIN_SAMPLED_ROWS = 3
 # Where both sides repeat a key, the work grows with the square, so a task gets only so many rows.
 HOT_ROWS_IN_PAIRING = 2_000
 
+# The stored input per bucket: enough to be worth its files, and little enough to sort in memory.
+MIN_BUCKET_BYTES = 2**19
+MAX_BUCKET_BYTES = 2**25
+# Every task writes a file per bucket. For more buckets than this, the rows are shuffled first.
+MAX_BUCKETS_PER_TASK = 200
+
 _SALT = "_salt"
 
 
+def stored_size(rows: DataFrame) -> int:
+    """The bytes of all the input behind ``rows``; a huge number if they are unknown."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether all the input behind ``rows`` fits under the session's broadcast threshold.
 
     This goes by stored sizes, not by estimates of what filters and joins leave, and runs no job.
     Input of unknown size, such as a database table, is never small.
     """
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return stored_size(rows) <= broadcast_threshold(rows.sparkSession)
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The most bytes that the session broadcasts; negative if it is to broadcast nothing."""
+    return spark._jconf.autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -37,6 +52,37 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jconf.numShufflePartitions()
 
 
+class Layout:
+    """Scratch tables with the same buckets, sized for the largest of the given ``tables``.
+
+    Compressed columns take a fraction of the bytes of shuffled rows, and what is arranged once
+    can be grouped and joined on its keys any number of times. Without ``scratch``, and for small
+    tables, rows are left as they are.
+    """
+
+    def __init__(self, scratch: Scratch | None = None, *tables: DataFrame):
+        self._scratch = scratch
+        self._buckets = 1
+        if scratch and not all(map(is_small, tables)):
+            size = max(map(stored_size, tables))
+            cores = tables[0].sparkSession.sparkContext.defaultParallelism
+            self._buckets = max(min(cores, size // MIN_BUCKET_BYTES), size // MAX_BUCKET_BYTES + 1)
+
+    @property
+    def has_buckets(self) -> bool:
+        return self._buckets > 1
+
+    def arrange(self, rows: DataFrame, keys: list[str]) -> DataFrame:
+        """``rows`` in the buckets of their ``keys``, none of which should be hot."""
+        buckets = self._buckets
+        if not self.has_buckets:
+            return rows
+        if buckets > MAX_BUCKETS_PER_TASK:
+            buckets = max(shuffle_partitions(rows.sparkSession), MAX_BUCKETS_PER_TASK)
+            rows = rows.repartition(buckets, *keys)
+        return self._scratch.save_in_buckets(rows, keys, buckets)
+
+
 def hot_keys(rows: DataFrame, key: str, spread_by: str) -> list:
     """All values of ``key``, null included, with about half of a task's fair share or more.
 
@@ -66,23 +112,27 @@ def lookup(
     *,
     spread_by: str,
     hot: list | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has one row per ``key``.
 
     A small table is broadcast; otherwise the hot keys of ``rows`` are salted. ``how`` is
     ``inner``, ``left``, ``left_semi`` or ``left_anti``. A caller that joins the same rows many
-    times can find their ``hot`` keys once and pass them in.
+    times can find their ``hot`` keys once and pass them in. With ``scratch``, large sides meet in
+    a :class:`Layout` instead of a shuffle, so they should bring only the columns that are needed.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), key, how)
     if hot is None:
         hot = hot_keys(rows, key, spread_by)
-    if not hot:
-        return rows.join(table, key, how)
-    is_hot = F.coalesce(F.col(key).isin(hot), F.col(key).isNull() & (None in hot))
-    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
-    dealt = rows.withColumn(_SALT, _one_of(salts, spread_by))
-    return dealt.join(table.withColumn(_SALT, _each_of(salts)), [key, _SALT], how).drop(_SALT)
+    layout, keys = Layout(scratch, rows, table), [key]
+    if hot:
+        is_hot = F.coalesce(F.col(key).isin(hot), F.col(key).isNull() & (None in hot))
+        salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+        rows = rows.withColumn(_SALT, _one_of(salts, spread_by))
+        table = table.withColumn(_SALT, _each_of(salts))
+        keys.append(_SALT)
+    return layout.arrange(rows, keys).join(layout.arrange(table, keys), keys, how).drop(_SALT)
 
 
 def pair_up(

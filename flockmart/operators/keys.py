@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flockmart.errors import KeyViolationError
 from flockmart.functions.columns import named, quoted
+from flockmart.operators.joins import Layout, is_small
 from flockmart.scratch import Save, checkpoint
 
 # ``monotonically_increasing_id`` holds the partition above this many bits of row number.
@@ -92,15 +93,26 @@ def stable_keys(
     *,
     taken: int = 0,
     save: Save = checkpoint,
+    layout: Layout = Layout(),
 ) -> DataFrame:
     """``rows`` with a surrogate key: the stored one if there is one, otherwise a new one.
 
     Only the new natural keys are sorted and saved; the other columns are joined to them.
+
+    Args:
+        layout: The one in which ``rows`` are arranged by their natural key. Their surrogate keys
+            are brought to them there.
     """
-    key_map = new_keys(rows, natural_key, surrogate_key, stored, taken=taken, save=save)
     if stored is not None:
-        key_map = key_map.unionByName(stored.select(*natural_key, surrogate_key))
-    return rows.join(key_map, natural_key, "left")
+        stored = layout.arrange(stored.select(*natural_key, surrogate_key), natural_key)
+    fresh = new_keys(rows, natural_key, surrogate_key, stored, taken=taken, save=save)
+    fresh = fresh if is_small(fresh) else layout.arrange(fresh, natural_key)
+    keyed = rows.join(fresh, natural_key, "left")
+    if stored is None:
+        return keyed
+    keyed = keyed.join(stored.withColumnRenamed(surrogate_key, "_stored"), natural_key, "left")
+    either = F.coalesce("_stored", quoted(surrogate_key))
+    return keyed.withColumn(surrogate_key, either).drop("_stored")
 
 
 def _rows_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -20,6 +20,7 @@ from flockmart.operators.changes import first_per_key
 from flockmart.operators.conform import union_by_name
 from flockmart.operators.joins import lookup
 from flockmart.schemas import ASSIGNMENT_KEY
+from flockmart.scratch import Scratch
 
 # Source columns that the warehouse knows under another name.
 FAMILY_RENAMES = {"id": "fam_id", "last_name": "fam_name", "created_at": "fam_date_created"}
@@ -87,14 +88,18 @@ def with_user_type(person: DataFrame, user_type: DataFrame) -> DataFrame:
     return lookup(person, names, "user_type_id", spread_by="id")
 
 
-def loadable_people(person: DataFrame, user_type: DataFrame, families: DataFrame) -> DataFrame:
+def loadable_people(
+    person: DataFrame, user_type: DataFrame, families: DataFrame, scratch: Scratch | None = None
+) -> DataFrame:
     """The people of a known type and a known family.
 
     Args:
         families: One row per known ``fam_id``. Its other columns, such as ``fam_key``, are added
             to each member.
+        scratch: Where people and families meet if there are many of both.
     """
-    return lookup(with_user_type(person, user_type), families, "fam_id", spread_by="id")
+    typed = with_user_type(person, user_type)
+    return lookup(typed, families, "fam_id", spread_by="id", scratch=scratch)
 
 
 def cleaned_people(loadable: DataFrame, load_date: date) -> DataFrame:

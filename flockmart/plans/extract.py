@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockmart.errors import SchemaError
-from flockmart.operators.changes import overlay
-from flockmart.operators.conform import project
+from flockmart.operators.changes import newest_per_key, overlay, surviving_versions
+from flockmart.operators.conform import project, union_by_name
+from flockmart.operators.joins import Layout
 from flockmart.schemas import ASSIGNMENT_KEY, SOURCE_SCHEMAS
 from flockmart.scratch import Scratch
 from flockmart.sources.base import Source
@@ -22,13 +23,15 @@ class Extract:
 
     Args:
         scratch: Where to copy the tables of a live source. They are then fetched once, and what
-            a load has checked cannot change before it is written.
+            a load has checked cannot change before it is written. Large tables are also arranged
+            by their keys there.
     """
 
     def __init__(self, source: Source, scratch: Scratch | None = None):
         self.source = source
-        self._scratch = scratch if source.is_live else None
+        self._scratch = scratch
         self._tables: dict[str, DataFrame] = {}
+        self._layouts: dict[str, Layout] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Extract:
@@ -40,6 +43,12 @@ class Extract:
             self._tables[table] = self._read(table)
         return self._tables[table]
 
+    def layout(self, table: str) -> Layout:
+        """The buckets in which other rows can meet those of ``table`` on its key."""
+        if table not in self._layouts:
+            self._layouts[table] = Layout(self._scratch, *self._inputs(table))
+        return self._layouts[table]
+
     def current(self, through: date | None = None) -> Extract:
         """The same tables with their changes applied: all, or those extracted up to ``through``.
 
@@ -58,23 +67,46 @@ class Extract:
             rows = project(self.source.read(table), SOURCE_SCHEMAS[table])
         except SchemaError as error:
             raise SchemaError(f"source table {table}: {error}") from None
-        return self._scratch.save(rows) if self._scratch else rows
+        return self._scratch.save(rows) if self._scratch and self.source.is_live else rows
+
+    def _inputs(self, table: str) -> list[DataFrame]:
+        return [self[table]]
 
 
 class _CurrentExtract(Extract):
     def __init__(self, base: Extract, through: date | None):
-        super().__init__(base.source)
+        super().__init__(base.source, base._scratch)
         self._base = base
         self._through = through
 
     def _read(self, table: str) -> DataFrame:
-        rows, log = self._base[table], f"{table}_changes"
-        if log not in SOURCE_SCHEMAS or not self.source.exists(log):
-            return rows
-        changes = self._base[log]
-        if self._through is not None:
-            changes = changes.where(F.col("extract_date") <= self._through)
-        if table == "task_assignee":
-            # Of a pair that was entered several times, the loads want the smallest role.
-            return overlay(rows, changes, ASSIGNMENT_KEY, F.asc_nulls_last("followup_user_role"))
-        return overlay(rows, changes, ["id"])
+        if not self._has_changes(table):
+            return self._base[table]
+        rows, changes = self._inputs(table)
+        # Of a pair that was entered several times, the loads want the smallest role.
+        prefer = [F.asc_nulls_last("followup_user_role")] if table == "task_assignee" else []
+        arrived = F.col("extract_date") <= self._through if self._through else F.lit(True)
+        if not self.layout(table).has_buckets:
+            return overlay(rows, changes.where(arrived), _key(table), *prefer)
+        versions = self._history(table).where(F.col("_is_base") | arrived)
+        return surviving_versions(versions, _key(table), *prefer).select(*rows.columns)
+
+    def _history(self, table: str) -> DataFrame:
+        """The base rows and each key's last change of every extract, arranged by key."""
+        rows, changes = self._inputs(table)
+        changes = changes.select(*rows.columns, "change_id", "extract_date", "is_deleted")
+        daily = newest_per_key(changes, [*_key(table), "extract_date"])
+        versions = union_by_name(rows.withColumn("_is_base", F.lit(True)), daily)
+        return self.layout(table).arrange(versions, _key(table))
+
+    def _inputs(self, table: str) -> list[DataFrame]:
+        names = [table, f"{table}_changes"] if self._has_changes(table) else [table]
+        return [self._base[name] for name in names]
+
+    def _has_changes(self, table: str) -> bool:
+        log = f"{table}_changes"
+        return log in SOURCE_SCHEMAS and self.source.exists(log)
+
+
+def _key(table: str) -> list[str]:
+    return ASSIGNMENT_KEY if table == "task_assignee" else ["id"]

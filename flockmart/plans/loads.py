@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from flockmart.errors import FlockmartError, LoadError, RuleViolationError
 from flockmart.operators.conform import project
+from flockmart.operators.joins import Layout
 from flockmart.operators.keys import stable_keys
 from flockmart.plans.erasure import highest_retired_key, without_erased
 from flockmart.plans.extract import Extract
@@ -58,7 +59,7 @@ def initial_load(
     snapshot is taken afresh.
     """
     warehouse = target.within(namespace)
-    with Scratch(source.spark) as scratch:
+    with Scratch(source.spark, compact=True) as scratch:
         extract = Extract(source.within(namespace), scratch)
         load = Load(extract, warehouse, load_date, options)
         return _run(load, tables, warehouse.insert_missing)
@@ -79,7 +80,7 @@ def daily_load(
     Stored rows keep their keys, and those that have left the source stay as they are.
     """
     warehouse = target.within(namespace)
-    with Scratch(source.spark) as scratch:
+    with Scratch(source.spark, compact=True) as scratch:
         extract = Extract(source.within(namespace), scratch)
         load = Load(extract.current(through=load_date), warehouse, load_date, options)
         return _run(load, tables, warehouse.upsert)
@@ -103,7 +104,7 @@ def catch_up(
         raise ValueError("catching up needs church_fact, which records the finished days")
     warehouse = target.within(namespace)
     reports = {}
-    with Scratch(source.spark) as scratch:
+    with Scratch(source.spark, compact=True) as scratch:
         extract = Extract(source.within(namespace), scratch)
         for day in missed_days(warehouse, through):
             load = Load(extract.current(through=day), warehouse, day, options)
@@ -178,15 +179,17 @@ def _concurrently(spark: SparkSession, work: Callable, items: Sequence) -> None:
 def _load_table(load: Load, table: Table, write: KeyedWrite) -> WriteReport:
     warehouse = load.warehouse
     stored = warehouse.read(table.name) if warehouse.exists(table.name) else None
-    rows, key = table.build(load), table.natural_key
-    if table.person_column:
-        rows = without_erased(rows, table.person_column, warehouse, spread_by=key[0])
-    with Scratch(warehouse.spark) as scratch:
+    with Scratch(warehouse.spark, compact=True) as scratch:
+        load = replace(load, scratch=scratch)
+        rows, key = table.build(load), table.natural_key
+        layout = load.extract.layout(table.source) if table.source else Layout()
+        if table.person_column:
+            rows = without_erased(rows, table.person_column, warehouse, spread_by=key[0])
         if table.is_summary or table.widen:
-            rows = scratch.save(rows)
+            rows = layout.arrange(rows, key) if layout.has_buckets else scratch.save(rows)
         if table.surrogate_key:
             numbering = {"taken": highest_retired_key(warehouse, table.name), "save": scratch.save}
-            rows = stable_keys(rows, key, table.surrogate_key, stored, **numbering)
+            rows = stable_keys(rows, key, table.surrogate_key, stored, layout=layout, **numbering)
         if table.widen:
             rows = table.widen(load, rows)
         if table.schema:

@@ -14,6 +14,7 @@ from flockmart.plans import calendar, dimensions, facts, kpis
 from flockmart.plans.extract import Extract
 from flockmart.quality.constraints import Rule
 from flockmart.schemas import ASSIGNMENT_KEY
+from flockmart.scratch import Scratch
 from flockmart.sources.base import Store
 
 
@@ -50,6 +51,7 @@ class Load:
     warehouse: Store
     day: date
     options: LoadOptions
+    scratch: Scratch | None = None
 
 
 @dataclass(frozen=True)
@@ -66,6 +68,7 @@ class Table:
         widen: Adds the other columns, if ``build`` yields only those that decide which rows load.
             Lookups and keys are then settled on narrow rows, and the wide ones are joined once.
         person_column: The column that names a person, for leaving out those who were erased.
+        source: The source table that has the same key, in whose layout the keys are settled.
     """
 
     name: str
@@ -76,6 +79,7 @@ class Table:
     is_summary: bool = False
     widen: Callable[[Load, DataFrame], DataFrame] | None = None
     person_column: str | None = None
+    source: str | None = None
 
 
 def snapshot(warehouse: Store, day: date, options: LoadOptions) -> DataFrame:
@@ -106,7 +110,8 @@ def _fam_dim(load: Load) -> DataFrame:
 
 def _loadable_people(load: Load) -> DataFrame:
     source, fam_keys = load.extract, load.warehouse.read("fam_dim").select("fam_id", "fam_key")
-    loadable = dimensions.loadable_people(source["person"], source["user_type"], fam_keys)
+    people = source["person"].select("id", "user_type_id", "fam_id")
+    loadable = dimensions.loadable_people(people, source["user_type"], fam_keys, load.scratch)
     return loadable.select("id", "user_type", "fam_key")
 
 
@@ -150,7 +155,7 @@ GEOGRAPHY_DIM = Table(
 FAM_GEOGRAPHY_DIM = Table(
     "fam_geography_dim", ["fam_id"], _fam_geography_dim, schemas.FAM_GEOGRAPHY_DIM
 )
-FAM_DIM = Table("fam_dim", ["fam_id"], _fam_dim, schemas.FAM_DIM, "fam_key")
+FAM_DIM = Table("fam_dim", ["fam_id"], _fam_dim, schemas.FAM_DIM, "fam_key", source="fam")
 PERSON_DIM = Table(
     "person_dim",
     ["id"],
@@ -159,6 +164,7 @@ PERSON_DIM = Table(
     "person_key",
     widen=_person_dim,
     person_column="id",
+    source="person",
 )
 PROCESS_TASK_DIM = Table(
     "process_task_dim",
@@ -168,6 +174,7 @@ PROCESS_TASK_DIM = Table(
     "process_key",
     widen=_process_task_dim,
     person_column="followup_user",
+    source="task_assignee",
 )
 PERSON_FACT = Table("person_fact", ["person_key"], _person_fact, schemas.PERSON_FACT)
 CHURCH_FACT = Table("church_fact", ["date_key"], _church_fact, is_summary=True)

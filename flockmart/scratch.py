@@ -16,6 +16,9 @@ from flockmart.folders import Folder, OwnFolder
 # A way to compute rows once and read them back: ``checkpoint`` or ``Scratch.save``.
 Save = Callable[[DataFrame], DataFrame]
 
+# Text keys make up most of a table, and Spark's default codec hardly shrinks them.
+COMPRESSION = "zstd"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
@@ -50,9 +53,13 @@ class Scratch:
 
     Unlike a checkpoint, a saved table can be read column by column and has a known size, which
     lets later joins choose their strategy.
+
+    Args:
+        compact: Spend more time on compression than the session's own codec does.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, *, compact: bool = False):
+        self._compression = COMPRESSION if compact else None
         self._folder = new_folder(spark, "scratch")
         self._numbers = count(1)
 
@@ -65,9 +72,25 @@ class Scratch:
     def save(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return them as read from storage."""
         path = self._folder.path_of(f"table-{next(self._numbers)}")
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=self._compression)
         return self._folder.spark.read.schema(rows.schema).parquet(path)
 
+    def save_in_buckets(self, rows: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+        """Like :meth:`save`, for rows that Spark then joins and groups on ``keys`` in place.
+
+        Spark learns of buckets only from its catalog, so the files are listed there for a moment,
+        as an external table with a random name.
+        """
+        spark, number = rows.sparkSession, next(self._numbers)
+        name = f"{self._folder.name}_{number}".replace("-", "_")
+        path = self._folder.address_of(f"table-{number}")
+        writer = rows.write.bucketBy(buckets, *keys).sortBy(*keys)
+        writer.saveAsTable(name, format="parquet", path=path, compression=COMPRESSION)
+        try:
+            return spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
     def save_and_count(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """Like :meth:`save`, counting the rows in the same pass."""
         seen = Observation()

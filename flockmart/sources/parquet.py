@@ -15,7 +15,7 @@ from flockmart.functions.columns import named
 from flockmart.operators.conform import fill_unsupplied
 from flockmart.operators.joins import is_small, lookup
 from flockmart.operators.merge import OUTCOME, OUTCOMES, untouched_rows, upsert_with_outcome
-from flockmart.scratch import Scratch, new_folder
+from flockmart.scratch import COMPRESSION, Scratch, new_folder
 from flockmart.sources.base import Source, Store, WriteReport, plain_name
 from flockmart.sources.versions import VersionedFolder
 
@@ -92,7 +92,7 @@ class ParquetStore(Store):
     def upsert_and_delete(self, table: str, rows: DataFrame, keys: DataFrame) -> None:
         """Does both in one rewrite."""
         touched = keys.union(rows.select(keys.columns))
-        with Scratch(self.spark) as scratch:
+        with Scratch(self.spark, compact=True) as scratch:
             rest = untouched_rows(self.read(table), touched, keys.columns, scratch.save)
             self.replace(table, rest.unionByName(rows))
 
@@ -137,7 +137,7 @@ class ParquetStore(Store):
     def _upsert_whole_rows(self, table: str, rows: DataFrame, keys: list[str]) -> WriteReport:
         """Stage the batch as it is, then add the stored rows whose key is not among the staged."""
         stored = self.read(table)
-        with self.folder(table).staging() as version, Scratch(self.spark) as scratch:
+        with self.folder(table).staging() as version, Scratch(self.spark, compact=True) as scratch:
             supplied = _add_files(rows, version)
             staged = self.spark.read.schema(rows.schema).parquet(version.path)
             kept = _add_files(untouched_rows(stored, staged, keys, scratch.save), version)
@@ -159,7 +159,7 @@ class ParquetStore(Store):
         if adds:
             rows = fill_unsupplied(rows, self.schema(table))
         with self.folder(table).staging(adds=adds) as version:
-            rows.write.parquet(version.path)
+            rows.write.parquet(version.path, compression=COMPRESSION)
             report = WriteReport(table, **counts.get)
             if report.inserted or not adds:
                 self._publish(table, version, rows.schema, adds=adds)
@@ -182,7 +182,8 @@ def trial_store(spark: SparkSession) -> ParquetStore:
 
 def _add_files(rows: DataFrame, version: OwnFolder) -> int:
     counts = Observation()
-    rows.observe(counts, *named(rows="count(*)")).write.mode("append").parquet(version.path)
+    counted = rows.observe(counts, *named(rows="count(*)"))
+    counted.write.parquet(version.path, mode="append", compression=COMPRESSION)
     return counts.get["rows"]
 
 
