@@ -32,6 +32,8 @@ class Extract:
         self._scratch = scratch
         self._tables: dict[str, DataFrame] = {}
         self._layouts: dict[str, Layout] = {}
+        # The tables that are arranged together with their changes, for all days to share.
+        self._histories: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Extract:
@@ -60,6 +62,7 @@ class Extract:
         """The same source with other rows for some of its tables."""
         changed = copy.copy(self)
         changed._tables = self._tables | tables
+        changed._histories = {}
         return changed
 
     def _read(self, table: str) -> DataFrame:
@@ -88,7 +91,10 @@ class _CurrentExtract(Extract):
         arrived = F.col("extract_date") <= self._through if self._through else F.lit(True)
         if not self.layout(table).has_buckets:
             return overlay(rows, changes.where(arrived), _key(table), *prefer)
-        versions = self._history(table).where(F.col("_is_base") | arrived)
+        histories = self._base._histories
+        if table not in histories:
+            histories[table] = self._history(table)
+        versions = histories[table].where(F.col("_is_base") | arrived)
         return surviving_versions(versions, _key(table), *prefer).select(*rows.columns)
 
     def _history(self, table: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """How much the jobs move on large tables, and that the cheaper ways give the same rows."""
 
 import re
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from flockmart.defaults import BASE_DATE, LAST_EXTRACT_DATE
 from flockmart.operators import joins
 from flockmart.plans import loads, sql
+from flockmart.plans.tables import MEMBERSHIP
 from flockmart.scratch import Scratch
 from flockmart.sources.parquet import ParquetSource
 from tests.support import assert_matches_sql, like_a_huge_source, plan_of, rows_of, settings
@@ -81,3 +83,14 @@ def test_a_repeated_daily_load_shuffles_only_the_changed_people(source, store, m
     assert ["extract_date" in columns for columns in of_people] == [True]
     assert_matches_sql(store.read("fam_dim"), sql.REFRESHED_FAM_DIM, odd_folder)
     assert_matches_sql(store.read("person_dim"), sql.REFRESHED_PERSON_DIM, odd_folder)
+
+
+def test_catching_up_moves_the_source_people_once_for_all_days(source, store, moves, odd_folder):
+    loads.initial_load(source, store, "", BASE_DATE, tables=MEMBERSHIP)
+    moves.shuffled.clear()
+    moves.arranged.clear()
+    last = BASE_DATE + timedelta(2)
+    loads.catch_up(source, store, "", last, tables=MEMBERSHIP)
+    assert (times(moves.shuffled, "first_name"), times(moves.arranged, "first_name")) == (1, 1)
+    expected = f"FROM ({sql.DAILY_SNAPSHOTS}) WHERE load_date <= '{last}'"
+    assert_matches_sql(store.read("church_fact"), expected, odd_folder)
