@@ -13,7 +13,7 @@ from datetime import date, timedelta
 from threading import Event
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockmart.errors import FlockmartError, LoadError, RuleViolationError
@@ -159,14 +159,19 @@ def _screened(load: Load) -> tuple[Load, list[WriteReport]]:
         if table == "person":
             faulty = without_erased(faulty, "id", load.warehouse, spread_by="id")
         if not load.options.refuses_violations:
-            quarantine = f"{table}_quarantine"
-            reports.append(load.warehouse.insert_missing(quarantine, faulty, ["id", "load_date"]))
+            reports.append(_quarantine(load.warehouse, f"{table}_quarantine", faulty))
         elif first := faulty.select("id", "failed_rules").first():
             raise RuleViolationError(f"{table} {first.id} breaks {first.failed_rules}")
         accepted[table] = judged.where("failed_rules = ''").drop("failed_rules")
     return replace(load, extract=load.extract.replacing(accepted)), reports
 
 
+def _quarantine(warehouse: Store, table: str, faulty: DataFrame) -> WriteReport:
+    """The few faulty rows are saved, so that checking their keys takes no pass over the source."""
+    with Scratch(warehouse.spark, compact=True) as scratch:
+        return warehouse.insert_missing(table, scratch.save(faulty), ["id", "load_date"])
+
+
 def _concurrently(spark: SparkSession, work: Callable, items: Sequence) -> None:
     """Do ``work`` on each item in a thread of its own, wait for all, and raise the first error."""
     with ThreadPoolExecutor(len(items)) as pool:

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrameWriter
 from flockmart.defaults import BASE_DATE, LAST_EXTRACT_DATE
 from flockmart.operators import joins
 from flockmart.plans import loads, sql
-from flockmart.plans.tables import MEMBERSHIP
+from flockmart.plans.extract import Extract
+from flockmart.plans.tables import MEMBERSHIP, LoadOptions
+from flockmart.quality.constraints import PERSON_RULES, with_failed_rules
 from flockmart.scratch import Scratch
 from flockmart.sources.parquet import ParquetSource
 from tests.support import assert_matches_sql, like_a_huge_source, plan_of, rows_of, settings
@@ -94,3 +96,12 @@ def test_catching_up_moves_the_source_people_once_for_all_days(source, store, mo
     assert (times(moves.shuffled, "first_name"), times(moves.arranged, "first_name")) == (1, 1)
     expected = f"FROM ({sql.DAILY_SNAPSHOTS}) WHERE load_date <= '{last}'"
     assert_matches_sql(store.read("church_fact"), expected, odd_folder)
+
+
+def test_column_rules_add_no_shuffle_of_the_people(source, store, moves):
+    options = LoadOptions(rules={"person": PERSON_RULES})
+    loads.daily_load(source, store, "", LAST_EXTRACT_DATE, tables=PEOPLE, options=options)
+    assert times(moves.shuffled, "gender") == 1
+    judged = with_failed_rules(Extract(source).current(LAST_EXTRACT_DATE)["person"], PERSON_RULES)
+    held = store.read("person_quarantine").drop("load_date")
+    assert rows_of(held) == rows_of(judged.where("failed_rules <> ''")) != []
