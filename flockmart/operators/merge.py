@@ -3,14 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockmart.functions.columns import quoted
+from flockmart.functions.columns import named, quoted
 from flockmart.operators.conform import project_supplied
-from flockmart.operators.joins import broadcast_if_small, is_small
+from flockmart.operators.joins import broadcast_if_small, broadcast_threshold, is_small
 from flockmart.scratch import Save
 
 OUTCOME = "_outcome"
 OUTCOMES = ("inserted", "updated", "kept")
 
+# A Bloom filter has a 64-bit word for so many keys, which lets about 1 in 200 others through.
+# It stops growing at 8 MB of bits; beyond that more rows take the exact way.
+KEYS_PER_WORD = 4
+MAX_WORDS = 2**20
+# The types whose equal values are sure to have equal hashes.
+_HASHABLE = {"string", "int", "bigint", "date"}
+
 
 def upsert(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """``target`` with a batch merged in; both must have filled, unique ``keys``.
@@ -49,6 +56,26 @@ def untouched_rows(target: DataFrame, batch: DataFrame, keys: list[str], save: S
     return touched_rows(target, remaining, keys)
 
 
+def sifted(target: DataFrame, batch: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``target`` whose key cannot be in ``batch``, and those whose key may be.
+
+    A broadcast Bloom filter tells them apart, so only the second need an exact join. Both inputs
+    are read twice and should be stored. In a session that broadcasts nothing, every key may be.
+    """
+    names = list(map(quoted, keys))
+    types = target.select(names).dtypes
+    hashes_agree = types == batch.select(names).dtypes and {kind for _, kind in types} <= _HASHABLE
+    if not hashes_agree or broadcast_threshold(target.sparkSession) < 0:
+        return target.limit(0), target
+    words, key = min(batch.count() // KEYS_PER_WORD + 1, MAX_WORDS), ", ".join(names)
+    word = f"pmod(xxhash64({key}), {words})"
+    bits = " | ".join(f"shiftleft(1L, shiftright(hash({key}), {6 * n}) & 63)" for n in range(4))
+    marks = batch.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
+    marked = target.join(F.broadcast(marks), F.expr(f"_word = {word}"), "left")
+    may_match = F.expr(f"(({bits}) & ~coalesce(_bits, 0L)) = 0")
+    return tuple(marked.where(side).drop("_word", "_bits") for side in (~may_match, may_match))
+
+
 def _by_keys(target: DataFrame, batch: DataFrame, keys: list[str], how: str) -> DataFrame:
     same_key = " AND ".join(f"stored.{key} <=> batch.{key}" for key in map(quoted, keys))
     batch_keys = broadcast_if_small(batch.select(*keys)).alias("batch")

@@ -14,7 +14,7 @@ from flockmart.folders import Folder, OwnFolder
 from flockmart.functions.columns import named
 from flockmart.operators.conform import fill_unsupplied
 from flockmart.operators.joins import is_small, lookup
-from flockmart.operators.merge import OUTCOME, OUTCOMES, untouched_rows, upsert_with_outcome
+from flockmart.operators.merge import OUTCOME, OUTCOMES, sifted, untouched_rows, upsert_with_outcome
 from flockmart.scratch import COMPRESSION, Scratch, new_folder
 from flockmart.sources.base import Source, Store, WriteReport, plain_name
 from flockmart.sources.versions import VersionedFolder
@@ -148,8 +148,13 @@ class ParquetStore(Store):
     def _delete(self, table: str, values: DataFrame, column: str) -> WriteReport:
         stored = self.read(table)
         before = stored.count()
-        rest = lookup(stored, values, column, "left_anti", spread_by=stored.columns[0])
-        kept = self._create(table, rest.select(stored.columns), []).inserted
+        with Scratch(self.spark, compact=True) as scratch:
+            values = values if is_small(values) else scratch.save(values)
+            safe, doubtful = stored.limit(0), stored
+            if not is_small(values):
+                safe, doubtful = sifted(stored, values, [column])
+            rest = lookup(doubtful, values, column, "left_anti", spread_by=stored.columns[0])
+            kept = self._create(table, safe.unionByName(rest), []).inserted
         return WriteReport(table, kept=kept, deleted=before - kept)
 
     def _write(

@@ -9,14 +9,21 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from flockmart.defaults import BASE_DATE, LAST_EXTRACT_DATE
-from flockmart.operators import joins
+from flockmart.operators import joins, merge
 from flockmart.plans import loads, sql
 from flockmart.plans.extract import Extract
 from flockmart.plans.tables import MEMBERSHIP, LoadOptions
 from flockmart.quality.constraints import PERSON_RULES, with_failed_rules
 from flockmart.scratch import Scratch
 from flockmart.sources.parquet import ParquetSource
-from tests.support import assert_matches_sql, like_a_huge_source, plan_of, rows_of, settings
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    like_a_huge_source,
+    plan_of,
+    rows_of,
+    settings,
+)
 
 PEOPLE = ["fam_dim", "person_dim"]
 
@@ -57,6 +64,24 @@ def source(spark, odd_folder):
     return ParquetSource(spark, odd_folder)
 
 
+@pytest.fixture
+def shuffled_bytes(spark):
+    """Gives the bytes that all tasks of the session have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+
+    def total() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    return total
+
+
+@pytest.fixture
+def notes(spark):
+    """Made-up rows whose texts cannot be compressed much; shuffling all takes over 2 MB."""
+    return spark.range(20_000).selectExpr("string(id) AS id", "sha2(string(id), 512) AS note")
+
+
 def times(moved: list, column: str) -> int:
     return sum(column in columns for columns in moved)
 
@@ -105,3 +130,22 @@ def test_column_rules_add_no_shuffle_of_the_people(source, store, moves):
     judged = with_failed_rules(Extract(source).current(LAST_EXTRACT_DATE)["person"], PERSON_RULES)
     held = store.read("person_quarantine").drop("load_date")
     assert rows_of(held) == rows_of(judged.where("failed_rules <> ''")) != []
+
+
+def test_a_large_deletion_leaves_the_other_rows_unshuffled(store, notes, shuffled_bytes):
+    store.append("t", notes)
+    before = shuffled_bytes()
+    report = store.delete("t", notes.where("id % 20 = 0").select("id"))
+    assert 0 < shuffled_bytes() - before < 500_000
+    assert report.deleted == 1_000
+    assert rows_of(store.read("t")) == rows_of(notes.where("id % 20 > 0"))
+
+
+@pytest.mark.parametrize("words, kind", [(2**20, "bigint"), (1, "bigint"), (2**20, "int")])
+def test_sifting_loses_no_row_and_no_match(spark, monkeypatch, words, kind):
+    monkeypatch.setattr(merge, "MAX_WORDS", words)
+    target = spark.range(600).selectExpr("nullif(id % 300, 7) AS a", "nullif(id % 3, 1) AS `b.c`")
+    batch = target.where("a IS NULL OR a < 50").withColumn("a", target.a.cast(kind))
+    safe, doubtful = map(rows_of, merge.sifted(target, batch, ["a", "b.c"]))
+    assert_same_rows(safe + doubtful, rows_of(target))
+    assert not set(safe) & set(rows_of(batch))
