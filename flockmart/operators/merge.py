@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flockmart.functions.columns import named, quoted
 from flockmart.operators.conform import project_supplied
-from flockmart.operators.joins import broadcast_if_small, broadcast_threshold, is_small
+from flockmart.operators.joins import broadcast_threshold, is_small
 from flockmart.scratch import Save
 
 OUTCOME = "_outcome"
@@ -78,8 +78,9 @@ def sifted(target: DataFrame, batch: DataFrame, keys: list[str]) -> tuple[DataFr
 
 def _by_keys(target: DataFrame, batch: DataFrame, keys: list[str], how: str) -> DataFrame:
     same_key = " AND ".join(f"stored.{key} <=> batch.{key}" for key in map(quoted, keys))
-    batch_keys = broadcast_if_small(batch.select(*keys)).alias("batch")
-    return target.alias("stored").join(batch_keys, F.expr(same_key), how)
+    # Spark underrates one column of a wide table, and would broadcast millions of keys.
+    batch_keys = batch.select(*keys).hint("broadcast" if is_small(batch) else "merge")
+    return target.alias("stored").join(batch_keys.alias("batch"), F.expr(same_key), how)
 
 
 def _merge(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:

@@ -201,5 +201,8 @@ def _load_table(load: Load, table: Table, write: KeyedWrite) -> WriteReport:
             rows = project(rows, table.schema)
         if stored is not None:
             warehouse.add_columns(table.name, rows)
+        if table.surrogate_key and not warehouse.enforces_keys:
+            # Each natural key has its one number by now, which is far less to shuffle.
+            key = [table.surrogate_key]
         write = warehouse.upsert if table is CHURCH_FACT else write
         return write(table.name, rows, key, keys_checked=bool(table.surrogate_key))

@@ -88,6 +88,9 @@ class Store(Source):
     reads the batch once more; ``keys_checked`` skips it where the caller has just made it.
     """
 
+    # Whether the keys that a table is matched on also become a constraint of it.
+    enforces_keys = True
+
     def read_days(self, table: str, column: str, first: date, last: date) -> DataFrame:
         """The rows whose date ``column`` lies from ``first`` to ``last``."""
         return self.read(table).where(F.col(column).between(first, last))

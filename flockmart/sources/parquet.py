@@ -47,6 +47,8 @@ class ParquetStore(Store):
             If it raises, the write is abandoned and readers keep the old content.
     """
 
+    enforces_keys = False
+
     def __init__(self, spark: SparkSession, root: str, audit: Audit | None = None):
         super().__init__(spark)
         self._root = Folder(spark, root)

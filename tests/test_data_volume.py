@@ -4,6 +4,7 @@ import re
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -149,3 +150,12 @@ def test_sifting_loses_no_row_and_no_match(spark, monkeypatch, words, kind):
     safe, doubtful = map(rows_of, merge.sifted(target, batch, ["a", "b.c"]))
     assert_same_rows(safe + doubtful, rows_of(target))
     assert not set(safe) & set(rows_of(batch))
+
+
+def test_a_daily_load_finds_the_rows_that_stay_by_number(source, store, monkeypatch, odd_folder):
+    loads.initial_load(source, store, "", BASE_DATE, tables=["fam_dim"])
+    monkeypatch.setattr(store, "upsert", Mock(wraps=store.upsert))
+    (report,) = loads.daily_load(source, store, "", LAST_EXTRACT_DATE, tables=["fam_dim"])
+    assert store.upsert.call_args.args[2] == ["fam_key"]
+    assert report.kept == store.read("fam_dim").where(f"load_date = '{BASE_DATE}'").count()
+    assert_matches_sql(store.read("fam_dim"), sql.REFRESHED_FAM_DIM, odd_folder)
