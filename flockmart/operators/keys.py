@@ -1,5 +1,6 @@
 """Natural keys that are checked, and surrogate keys that are dense and never change."""
 
+from collections.abc import Callable
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -94,6 +95,7 @@ def stable_keys(
     taken: int = 0,
     save: Save = checkpoint,
     layout: Layout = Layout(),
+    complete: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """``rows`` with a surrogate key: the stored one if there is one, otherwise a new one.
 
@@ -102,9 +104,14 @@ def stable_keys(
     Args:
         layout: The one in which ``rows`` are arranged by their natural key. Their surrogate keys
             are brought to them there.
+        complete: Lookups on other keys, which may drop rows. The stored keys travel through them
+            and the new rows that remain are sorted whole, so no row has to come back for its key.
     """
     if stored is not None:
         stored = layout.arrange(stored.select(*natural_key, surrogate_key), natural_key)
+    if complete:
+        whole = complete(rows if stored is None else rows.join(stored, natural_key, "left"))
+        return _fill_keys(whole, natural_key, surrogate_key, stored, taken, save)
     fresh = new_keys(rows, natural_key, surrogate_key, stored, taken=taken, save=save)
     fresh = fresh if is_small(fresh) else layout.arrange(fresh, natural_key)
     keyed = rows.join(fresh, natural_key, "left")
@@ -115,6 +122,23 @@ def stable_keys(
     return keyed.withColumn(surrogate_key, either).drop("_stored")
 
 
+def _fill_keys(
+    rows: DataFrame,
+    natural_key: list[str],
+    surrogate_key: str,
+    stored: DataFrame | None,
+    taken: int,
+    save: Save,
+) -> DataFrame:
+    require_unique_keys(rows, natural_key)
+    if stored is None:
+        return number_rows(rows, natural_key, surrogate_key, start=taken + 1, save=save)
+    taken = max(taken, stored.agg(F.max(surrogate_key)).first()[0] or 0)
+    is_new = F.col(quoted(surrogate_key)).isNull()
+    fresh = number_rows(rows.where(is_new), natural_key, surrogate_key, start=taken + 1, save=save)
+    return rows.where(~is_new).unionByName(fresh)
+
+
 def _rows_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*named(_rows="count(*)"))
 

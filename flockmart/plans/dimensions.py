@@ -19,7 +19,7 @@ from flockmart.functions.text import full_name, title_case
 from flockmart.operators.changes import first_per_key
 from flockmart.operators.conform import union_by_name
 from flockmart.operators.joins import lookup
-from flockmart.schemas import ASSIGNMENT_KEY
+from flockmart.schemas import ASSIGNMENT_KEY, PROCESS_TASK_DIM
 from flockmart.scratch import Scratch
 
 # Source columns that the warehouse knows under another name.
@@ -152,12 +152,20 @@ def assignments(process: DataFrame, task: DataFrame, task_assignee: DataFrame) -
 
 
 def process_task_dim(
-    pairs: DataFrame, process: DataFrame, task: DataFrame, load_date: date
+    pairs: DataFrame,
+    process: DataFrame,
+    task: DataFrame,
+    load_date: date,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
-    """Keyed ``pairs`` of task and assignee, with the columns of process and task and the day."""
-    with_process = lookup(pairs, _processes(process), "process_id", spread_by="process_key")
-    tasks = _tasks(task).drop("process_id")
-    rows = lookup(with_process, tasks, "task_id", spread_by="followup_user")
+    """The ``pairs`` whose task and process are known, with the columns of both and the day."""
+    needed = {"process_id", *PROCESS_TASK_DIM.names}
+    tasks, processes = (
+        side.drop(*set(side.columns) - needed) for side in (_tasks(task), _processes(process))
+    )
+    tasks = lookup(tasks, processes, "process_id", spread_by="task_id", scratch=scratch)
+    tasks = tasks.drop("process_id")
+    rows = lookup(pairs, tasks, "task_id", spread_by="followup_user", scratch=scratch)
     return rows.withColumns(dict.fromkeys(["load_date", "updated_at"], F.lit(load_date)))
 
 

@@ -10,6 +10,7 @@ from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 from threading import Event
 
 from pyspark import inheritable_thread_target
@@ -194,6 +195,8 @@ def _load_table(load: Load, table: Table, write: KeyedWrite) -> WriteReport:
             rows = layout.arrange(rows, key) if layout.has_buckets else scratch.save(rows)
         if table.surrogate_key:
             numbering = {"taken": highest_retired_key(warehouse, table.name), "save": scratch.save}
+            if table.complete:
+                numbering["complete"] = partial(_completed, load, table, layout)
             rows = stable_keys(rows, key, table.surrogate_key, stored, layout=layout, **numbering)
         if table.widen:
             rows = table.widen(load, rows)
@@ -206,3 +209,9 @@ def _load_table(load: Load, table: Table, write: KeyedWrite) -> WriteReport:
             key = [table.surrogate_key]
         write = warehouse.upsert if table is CHURCH_FACT else write
         return write(table.name, rows, key, keys_checked=bool(table.surrogate_key))
+
+
+def _completed(load: Load, table: Table, layout: Layout, rows: DataFrame) -> DataFrame:
+    """The whole rows, which are read several times; without buckets that would repeat shuffles."""
+    whole = table.complete(load, rows)
+    return whole if layout.has_buckets else load.scratch.save(whole)

@@ -67,6 +67,8 @@ class Table:
             checked and written.
         widen: Adds the other columns, if ``build`` yields only those that decide which rows load.
             Lookups and keys are then settled on narrow rows, and the wide ones are joined once.
+        complete: Adds the other columns by lookups that also decide which rows load. Stored keys
+            are looked up before it, and new ones are given out after it.
         person_column: The column that names a person, for leaving out those who were erased.
         source: The source table that has the same key, in whose layout the keys are settled.
     """
@@ -78,6 +80,7 @@ class Table:
     surrogate_key: str | None = None
     is_summary: bool = False
     widen: Callable[[Load, DataFrame], DataFrame] | None = None
+    complete: Callable[[Load, DataFrame], DataFrame] | None = None
     person_column: str | None = None
     source: str | None = None
 
@@ -119,15 +122,13 @@ def _person_dim(load: Load, loadable: DataFrame) -> DataFrame:
     return dimensions.cleaned_people(load.extract["person"].join(loadable, "id"), load.day)
 
 
-def _loadable_assignments(load: Load) -> DataFrame:
-    source = load.extract
-    loadable = dimensions.assignments(source["process"], source["task"], source["task_assignee"])
-    return loadable.select(*ASSIGNMENT_KEY, "followup_user_role", "process_id")
+def _assigned_pairs(load: Load) -> DataFrame:
+    return dimensions.assigned_pairs(load.extract["task_assignee"])
 
 
 def _process_task_dim(load: Load, pairs: DataFrame) -> DataFrame:
-    source = load.extract
-    return dimensions.process_task_dim(pairs, source["process"], source["task"], load.day)
+    process, task = load.extract["process"], load.extract["task"]
+    return dimensions.process_task_dim(pairs, process, task, load.day, load.scratch)
 
 
 def _person_fact(load: Load) -> DataFrame:
@@ -169,10 +170,10 @@ PERSON_DIM = Table(
 PROCESS_TASK_DIM = Table(
     "process_task_dim",
     ASSIGNMENT_KEY,
-    _loadable_assignments,
+    _assigned_pairs,
     schemas.PROCESS_TASK_DIM,
     "process_key",
-    widen=_process_task_dim,
+    complete=_process_task_dim,
     person_column="followup_user",
     source="task_assignee",
 )

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from flockmart.defaults import BASE_DATE, LAST_EXTRACT_DATE
+from flockmart.errors import KeyViolationError, LoadError
 from flockmart.operators import joins, merge
 from flockmart.plans import loads, sql
 from flockmart.plans.extract import Extract
@@ -17,6 +18,7 @@ from flockmart.plans.tables import MEMBERSHIP, LoadOptions
 from flockmart.quality.constraints import PERSON_RULES, with_failed_rules
 from flockmart.scratch import Scratch
 from flockmart.sources.parquet import ParquetSource
+from tests import odd_source
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -159,3 +161,25 @@ def test_a_daily_load_finds_the_rows_that_stay_by_number(source, store, monkeypa
     assert store.upsert.call_args.args[2] == ["fam_key"]
     assert report.kept == store.read("fam_dim").where(f"load_date = '{BASE_DATE}'").count()
     assert_matches_sql(store.read("fam_dim"), sql.REFRESHED_FAM_DIM, odd_folder)
+
+
+def test_a_task_refresh_shuffles_only_changed_new_and_kept_pairs(source, store, moves, odd_folder):
+    table = "process_task_dim"
+    loads.initial_load(source, store, "", BASE_DATE, tables=[table])
+    moves.shuffled.clear()
+    loads.daily_load(source, store, "", LAST_EXTRACT_DATE, tables=[table])
+    assert times(moves.shuffled, "followup_user") == 3
+    assert_matches_sql(store.read(table), sql.REFRESHED_PROCESS_TASK_DIM, odd_folder)
+
+
+def test_a_repeated_task_stops_the_load(spark, store, tmp_path):
+    tables = {
+        "process": [{"id": "r"}],
+        "task": [{"id": "t", "process_id": "r"}] * 2,
+        "task_assignee": [{"task_id": "t", "followup_user": "a"}],
+    }
+    source = ParquetSource(spark, odd_source.write(tmp_path / "source", tables))
+    with pytest.raises(LoadError) as failure:
+        loads.initial_load(source, store, "", BASE_DATE, tables=["process_task_dim"])
+    assert isinstance(failure.value.__cause__, KeyViolationError)
+    assert not store.exists("process_task_dim")
