@@ -51,6 +51,10 @@ class Extract:
             self._layouts[table] = Layout(self._scratch, *self._inputs(table))
         return self._layouts[table]
 
+    def by_key(self, table: str) -> DataFrame:
+        """A table as arranged by its key in its :meth:`layout`."""
+        return self.layout(table).arrange(self[table], _key(table))
+
     def current(self, through: date | None = None) -> Extract:
         """The same tables with their changes applied: all, or those extracted up to ``through``.
 
@@ -82,6 +86,9 @@ class _CurrentExtract(Extract):
         self._base = base
         self._through = through
 
+    def by_key(self, table: str) -> DataFrame:
+        return self[table] if self._has_changes(table) else super().by_key(table)
+
     def _read(self, table: str) -> DataFrame:
         if not self._has_changes(table):
             return self._base[table]

@@ -119,11 +119,11 @@ def _loadable_people(load: Load) -> DataFrame:
 
 
 def _person_dim(load: Load, loadable: DataFrame) -> DataFrame:
-    return dimensions.cleaned_people(load.extract["person"].join(loadable, "id"), load.day)
+    return dimensions.cleaned_people(load.extract.by_key("person").join(loadable, "id"), load.day)
 
 
 def _assigned_pairs(load: Load) -> DataFrame:
-    return dimensions.assigned_pairs(load.extract["task_assignee"])
+    return dimensions.assigned_pairs(load.extract.by_key("task_assignee"))
 
 
 def _process_task_dim(load: Load, pairs: DataFrame) -> DataFrame:

@@ -183,3 +183,11 @@ def test_a_repeated_task_stops_the_load(spark, store, tmp_path):
         loads.initial_load(source, store, "", BASE_DATE, tables=["process_task_dim"])
     assert isinstance(failure.value.__cause__, KeyViolationError)
     assert not store.exists("process_task_dim")
+
+
+def test_a_restarted_first_load_shuffles_no_whole_people(source, store, moves, odd_folder):
+    loads.initial_load(source, store, "", BASE_DATE, tables=["fam_dim"])
+    loads.initial_load(source, store, "", BASE_DATE, tables=PEOPLE)
+    assert times(moves.shuffled, "spiritual_challenge") == 0
+    assert_matches_sql(store.read("fam_dim"), sql.FAM_DIM, odd_folder)
+    assert_matches_sql(store.read("person_dim"), sql.PERSON_DIM, odd_folder)
