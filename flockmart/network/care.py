@@ -37,7 +37,7 @@ def care_groups(assignments: DataFrame) -> DataFrame:
 
 def care_rank(assignments: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """How central each assignee is in the network of shared tasks. The scores add up to 1."""
-    with Scratch(assignments.sparkSession) as scratch:
+    with Scratch(assignments.sparkSession, compact=True) as scratch:
         ranks = member_rank(scratch.save(_task_ties(assignments)), scratch, iterations, damping)
         return checkpoint(ranks.selectExpr("member AS followup_user", "hubs AS tasks", "score"))
 

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from flockmart.functions.columns import named
 from flockmart.operators.conform import union_by_name
-from flockmart.operators.joins import is_small, lookup
+from flockmart.operators.joins import broadcast_threshold, is_small, lookup, shuffle_partitions
 from flockmart.scratch import Scratch
 
-# A node with more ties than this has them dealt over several tasks.
+# Where a node has more than a task's share of the ties, they are dealt out in slices of so many.
 TIES_PER_SLICE = 1_000
 _ITERATIONS_PER_SAVE = 5
+# What a tie takes in a broadcast; in a file it takes only a few bytes.
+_BYTES_PER_TIE = 64
 
 # So many edges fit into the memory of any task.
 FEW_EDGES = 500_000
@@ -143,8 +145,8 @@ def _numbered(ties: DataFrame, scratch: Scratch) -> tuple[DataFrame, int, DataFr
     """The members with numeric ids, their number, and the ties under the ids of both ends."""
     members, member_count = scratch.save_and_count(_numbered_nodes(ties, "member"))
     hubs = scratch.save(_numbered_nodes(ties, "hub"))
-    numbered = lookup(ties, members, "member", spread_by="hub")
-    numbered = lookup(numbered, hubs, "hub", spread_by="member")
+    numbered = lookup(ties, members, "member", spread_by="hub", scratch=scratch)
+    numbered = lookup(numbered, hubs, "hub", spread_by="member", scratch=scratch)
     return members, member_count, scratch.save(numbered.drop("member", "hub"))
 
 
@@ -168,24 +170,31 @@ def _slices(degree: str) -> str:
 
 
 def _outgoing(ties: DataFrame, start: str, end: str) -> DataFrame:
-    """The ties as seen from one side, ready to be joined on ``node`` and ``slice`` many times."""
+    """The ties as seen from one side, ready to be joined on ``node`` and ``slice`` many times.
+
+    A side without a hot node has no slices, so its nodes send from where they have received.
+    """
     sliced = ties.selectExpr(
         f"{start}_id AS node",
         f"pmod(xxhash64({end}_id), {_slices(f'{start}_degree')}) AS slice",
         f"{end}_id AS receiver",
         f"{end}_degree AS receiver_degree",
     )
-    if is_small(sliced):
+    count, most = ties.agg(F.count("*"), F.coalesce(F.max(f"{start}_degree"), F.lit(0))).first()
+    if count * _BYTES_PER_TIE <= broadcast_threshold(ties.sparkSession):
         return F.broadcast(sliced)
+    if most <= max(TIES_PER_SLICE, count // shuffle_partitions(ties.sparkSession)):
+        return sliced.drop("slice").repartition("node").sortWithinPartitions("node").persist()
     return sliced.repartition("node", "slice").sortWithinPartitions("node", "slice").persist()
 
 
 def _send(nodes: DataFrame, message: str, outgoing: DataFrame, combine: Callable) -> DataFrame:
     """Send a ``message`` along all ties of the nodes, and ``combine`` what each receiver gets."""
     every_slice = f"explode(sequence(0L, {_slices('degree')} - 1)) AS slice"
-    sent = nodes.selectExpr("node", every_slice, f"{message} AS message")
-    received = sent.join(outgoing, ["node", "slice"]).groupBy("receiver", "receiver_degree")
-    return received.agg(combine("message"))
+    places = ["node", every_slice] if "slice" in outgoing.columns else ["node"]
+    sent = nodes.selectExpr(*places, f"{message} AS message")
+    received = sent.join(outgoing, sent.columns[:-1]).groupBy("receiver")
+    return received.agg(F.max("receiver_degree"), combine("message"))
 
 
 def _pass_on(scores: DataFrame, outgoing: DataFrame) -> DataFrame:

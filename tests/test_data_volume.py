@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from flockmart.defaults import BASE_DATE, LAST_EXTRACT_DATE
 from flockmart.errors import KeyViolationError, LoadError
-from flockmart.operators import joins, merge
+from flockmart.operators import graph, joins, merge
 from flockmart.plans import loads, sql
 from flockmart.plans.extract import Extract
 from flockmart.plans.tables import MEMBERSHIP, LoadOptions
@@ -191,3 +191,11 @@ def test_a_restarted_first_load_shuffles_no_whole_people(source, store, moves, o
     assert times(moves.shuffled, "spiritual_challenge") == 0
     assert_matches_sql(store.read("fam_dim"), sql.FAM_DIM, odd_folder)
     assert_matches_sql(store.read("person_dim"), sql.PERSON_DIM, odd_folder)
+
+
+def test_ranking_never_shuffles_both_names_of_a_tie(spark, moves):
+    ties = spark.range(12).selectExpr("string(id % 3) AS member", "string(id div 2) AS hub")
+    with Scratch(spark) as scratch:
+        ranks = rows_of(graph.member_rank(scratch.save(ties), scratch, 1, 0.85))
+    assert not [columns for columns in moves.shuffled if "member#" in columns and "hub#" in columns]
+    assert_same_rows(ranks, [(member, 4, 1 / 3) for member in "012"])
