@@ -99,11 +99,6 @@ def hot_keys(rows: DataFrame, key: str, spread_by: str) -> list:
     return [row[key] for row in sorted(frequent.collect(), key=lambda row: -row["count"])]
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """``rows`` for a join that needs no shuffle if they are known to be small."""
-    return F.broadcast(rows) if is_small(rows) else rows
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -40,18 +40,26 @@ def upsert_with_outcome(target: DataFrame, batch: DataFrame, keys: list[str]) ->
 
 
 def touched_rows(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of ``target`` whose key is in ``batch``; a small batch causes no shuffle."""
+    """The rows of ``target`` whose key is in ``batch``.
+
+    A small batch causes no shuffle, and a large one of little more than these rows.
+    """
+    if not is_small(batch):
+        _, target = sifted(target, batch, keys)
     return _by_keys(target, batch, keys, "left_semi")
 
 
 def untouched_rows(target: DataFrame, batch: DataFrame, keys: list[str], save: Save) -> DataFrame:
     """The rows of ``target`` whose key is not in ``batch``.
 
-    Whole rows are shuffled only if both the batch and what it leaves are large: where a large
-    batch replaces nearly everything, the few keys that remain are worked out first.
+    Whole rows are shuffled only if both the batch and what it leaves are large, and then only the
+    lesser part: where a batch replaces most rows, the keys that remain are worked out first.
     """
     if is_small(batch):
         return _by_keys(target, batch, keys, "left_anti")
+    if 2 * batch.count() < target.count():
+        safe, doubtful = sifted(target, batch, keys)
+        return safe.unionByName(_by_keys(doubtful, batch, keys, "left_anti"))
     remaining = save(_by_keys(target.select(*keys), batch, keys, "left_anti"))
     return touched_rows(target, remaining, keys)
 

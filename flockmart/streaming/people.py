@@ -46,7 +46,7 @@ class PersonDimUpdater(StreamJob):
         loadable = dimensions.loadable_people(candidates, self.user_type, fam_keys)
         loadable = without_erased(loadable, "id", self.warehouse, spread_by="change_id")
         self.warehouse.create_if_absent(self.applied, batch.select("id", "change_id").limit(0))
-        with Scratch(self.warehouse.spark) as scratch:
+        with Scratch(self.warehouse.spark, compact=True) as scratch:
             applied = self.warehouse.read(self.applied)
             newer = effective_changes(loadable, applied, ["id"], scratch.save)
             if newer.isEmpty():

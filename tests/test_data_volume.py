@@ -199,3 +199,13 @@ def test_ranking_never_shuffles_both_names_of_a_tie(spark, moves):
         ranks = rows_of(graph.member_rank(scratch.save(ties), scratch, 1, 0.85))
     assert not [columns for columns in moves.shuffled if "member#" in columns and "hub#" in columns]
     assert_same_rows(ranks, [(member, 4, 1 / 3) for member in "012"])
+
+
+@pytest.mark.parametrize("edited", ["id % 20 = 0", "id % 20 > 0"])
+def test_a_large_upsert_shuffles_only_the_lesser_part(store, notes, shuffled_bytes, edited):
+    store.append("t", notes)
+    after = notes.selectExpr("id", f"if({edited}, 'edited', note) AS note")
+    before = shuffled_bytes()
+    store.upsert("t", after.where(edited), ["id"], keys_checked=True)
+    assert 0 < shuffled_bytes() - before < 1_000_000
+    assert rows_of(store.read("t")) == rows_of(after)
