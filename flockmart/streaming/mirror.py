@@ -41,7 +41,7 @@ class Mirror(StreamJob):
     def apply(self, batch: DataFrame, batch_name: str) -> None:
         store, keys = self.store, [self._key]
         known = union_by_name(*stored_tables(store, self.table, self._deleted))
-        with Scratch(store.spark) as scratch:
+        with Scratch(store.spark, compact=True) as scratch:
             changes = effective_changes(batch, known.select(*keys, "change_id"), keys, scratch.save)
             rows = project(without_deletions(changes), store.schema(self.table))
             deletions = changes.where("is_deleted").select(*keys, "change_id")

@@ -18,6 +18,7 @@ from flockmart.plans.tables import MEMBERSHIP, LoadOptions
 from flockmart.quality.constraints import PERSON_RULES, with_failed_rules
 from flockmart.scratch import Scratch
 from flockmart.sources.parquet import ParquetSource
+from flockmart.streaming.mirror import Mirror
 from tests import odd_source
 from tests.support import (
     assert_matches_sql,
@@ -209,3 +210,14 @@ def test_a_large_upsert_shuffles_only_the_lesser_part(store, notes, shuffled_byt
     store.upsert("t", after.where(edited), ["id"], keys_checked=True)
     assert 0 < shuffled_bytes() - before < 1_000_000
     assert rows_of(store.read("t")) == rows_of(after)
+
+
+def test_a_mirror_shuffles_little_more_than_a_large_batch(store, notes, shuffled_bytes):
+    mirror = Mirror(store, "t", "id")
+    mirror.start_from(notes)
+    edits = notes.where("id % 20 = 0").selectExpr("id", "'edited' AS note", "1L AS change_id")
+    before = shuffled_bytes()
+    mirror.apply(edits.selectExpr("*", "false AS is_deleted"), "batch")
+    assert 0 < shuffled_bytes() - before < 500_000
+    others = notes.where("id % 20 > 0").selectExpr("*", "NULL")
+    assert rows_of(mirror.result()) == rows_of(edits.union(others))
